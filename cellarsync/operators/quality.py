@@ -77,13 +77,22 @@ def join_checks(valid: DataFrame, erp: DataFrame, web: DataFrame, consolidated:
     return _checks(obs, {"valid_without_erp": ERROR, "valid_without_web": ERROR, "row_count_equal": ERROR})
 
 
+def premium_rule(columns: list[str]):
+    """The premium rule as it can be restated from a scored table's columns."""
+    if "upper_fence" in columns:
+        return (F.col("z_score") > 2) & (F.col("unit_price") > F.col("upper_fence"))
+    if "is_iqr_outlier" in columns:
+        return F.col("is_z_outlier") & F.col("is_iqr_outlier")
+    return F.col("z_score") > 2
+
+
 def score_checks(revenue: DataFrame, segments: DataFrame) -> DataFrame:
     rev = revenue.agg(F.count_if(F.col("revenue") < 0).alias("negative_revenue"), F.count("*").alias("_rows"))
     seg = segments.agg(
         F.count_if(F.col("segment").isin(PREMIUM, ORDINARY)).alias("_seg"),
         F.count_if(
             (F.col("segment") == PREMIUM)
-            & ~F.coalesce((F.col("z_score") > 2) & (F.col("unit_price") > F.col("upper_fence")), F.lit(False))
+            & ~F.coalesce(premium_rule(segments.columns), F.lit(False))
         ).alias("premium_rule"),
     )
     obs = rev.crossJoin(seg).withColumn("segments_complete", F.abs(F.col("_rows") - F.col("_seg")))

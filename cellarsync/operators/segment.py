@@ -76,6 +76,8 @@ def score(revenue: DataFrame, profile: Profile = RANKED, with_quartiles: bool =
         )
     rule = F.col("is_z_outlier")
     if profile.premium_needs_fence:
+        if not with_quartiles:
+            return scored
         rule = rule & F.col("is_iqr_outlier")
     return scored.withColumn("segment", F.when(rule, PREMIUM).otherwise(ORDINARY))
 
