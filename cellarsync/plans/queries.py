@@ -426,3 +426,48 @@ def profile_disagreements(spark: SparkSession, root: str) -> DataFrame:
     return joined.filter(~(a.eqNullSafe(b) & b.eqNullSafe(c))).select(
         "product_id", "segment_ranked", "segment_first_seen", "segment_audited")
 
+
+
+# --------------------------------------------------- sketches and graphs ---
+
+def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    from cellarsync.operators.sketches import approx_price_quartiles as run
+
+    return run(_run(spark, root).revenue)
+
+
+def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    from cellarsync.operators.sketches import approx_distinct_keys as run
+
+    return run(read_extracts(spark, root))
+
+
+def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
+    from cellarsync.operators.sketches import heavy_hitter_skus as run
+
+    return run(read_extracts(spark, root).shop)
+
+
+def link_components(spark: SparkSession, root: str) -> DataFrame:
+    from cellarsync.operators.components import link_components as run
+
+    return run(read_extracts(spark, root).links)
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    from cellarsync.operators.similarity import near_duplicate_titles as run
+
+    return run(_run(spark, root).web)
+
+
+# ------------------------------------------------------------- workbooks ---
+
+def export_workbook_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated catalog as workbooks written in parallel, ordered by product_id; the manifest."""
+    from cellarsync.operators.reconcile import CONSOLIDATED_COLUMNS
+    from cellarsync.session import run_folder
+    from cellarsync.sources.workbook import write_workbooks
+
+    catalog = _run(spark, root).consolidated
+    return write_workbooks(catalog, run_folder(spark, "catalog-workbooks"), CONSOLIDATED_COLUMNS,
+                           sheet="catalog", prefix="catalog", order_by=["product_id"])

@@ -62,3 +62,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (once per session).
+
+    Operators that run Python on executors (pandas UDFs, ``mapInArrow``) call
+    this; it zips the installed package and distributes it with ``addPyFile``.
+    """
+    if spark.conf.get("cellarsync.package.shipped", "false") == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="cellarsync-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "cellarsync"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("cellarsync.package.shipped", "true")
