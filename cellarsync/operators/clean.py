@@ -42,7 +42,7 @@ def _col_or_null(df: DataFrame, name: str) -> Column:
 
 # ---------------------------------------------------------------- typing ---
 
-def type_erp(raw: DataFrame, profile: Profile = RANKED) -> DataFrame:
+def type_erp(raw: DataFrame, profile: Profile = RANKED, keep: tuple[str, ...] = ()) -> DataFrame:
     r = profile.erp_text
     count = (lambda c: parse_double(c, r)) if profile.fractional_counts_erp else (lambda c: parse_whole(c, r))
     return raw.select(
@@ -52,10 +52,11 @@ def type_erp(raw: DataFrame, profile: Profile = RANKED) -> DataFrame:
         count(_col_or_null(raw, "stock_quantity")).alias("stock_quantity"),
         r.apply(_col_or_null(raw, "stock_status")).alias("stock_status"),
         *POSITION,
+        *keep,
     )
 
 
-def type_web(raw: DataFrame, profile: Profile = RANKED) -> DataFrame:
+def type_web(raw: DataFrame, profile: Profile = RANKED, keep: tuple[str, ...] = ()) -> DataFrame:
     o = profile.web_other_text
     sales = parse_double if profile.fractional_sales else parse_whole
     return raw.select(
@@ -68,15 +69,17 @@ def type_web(raw: DataFrame, profile: Profile = RANKED) -> DataFrame:
         parse_whole(_col_or_null(raw, "rating_count"), o).alias("rating_count"),
         *[_col_or_null(raw, c).alias(c) for c in WEB_PASSTHROUGH],
         *POSITION,
+        *keep,
     )
 
 
-def type_links(raw: DataFrame, profile: Profile = RANKED) -> DataFrame:
+def type_links(raw: DataFrame, profile: Profile = RANKED, keep: tuple[str, ...] = ()) -> DataFrame:
     r = profile.link_text
     return raw.select(
         parse_whole(_col_or_null(raw, "product_id"), r).alias("product_id"),
         r.apply(_col_or_null(raw, "id_web")).alias("id_web"),
         *POSITION,
+        *keep,
     )
 
 

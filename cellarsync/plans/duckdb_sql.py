@@ -58,7 +58,7 @@ RANKED_STAGES = f"""
 erp_typed AS (
   SELECT {_whole(_t('product_id'))} AS product_id, {_whole(_t('onsale_web'))} AS onsale_web,
          {_num(_t('price'))} AS price, {_whole(_t('stock_quantity'))} AS stock_quantity,
-         {_t('stock_status')} AS stock_status, source_file, source_row
+         {_t('stock_status')} AS stock_status, source_file, source_row, landed_at
   FROM erp_stock),
 erp_cand AS (SELECT * FROM erp_typed WHERE product_id IS NOT NULL AND onsale_web IS NOT NULL
              AND price IS NOT NULL AND stock_quantity IS NOT NULL AND stock_status IS NOT NULL),
@@ -68,15 +68,15 @@ web_typed AS (
   SELECT {_t('sku')} AS sku, {_t('post_title')} AS post_title, {_t('post_status')} AS post_status,
          {_t('post_type')} AS post_type, {_whole(_t('total_sales'))} AS total_sales,
          {_num(_t('average_rating'))} AS average_rating, {_whole(_t('rating_count'))} AS rating_count,
-         tax_status, tax_class, post_date, post_modified, post_name, source_file, source_row
+         tax_status, tax_class, post_date, post_modified, post_name, source_file, source_row, landed_at
   FROM shop_posts),
 web_cand AS (SELECT * FROM web_typed WHERE post_type = 'product' AND sku IS NOT NULL
               AND post_title IS NOT NULL AND total_sales IS NOT NULL),
 web_clean AS (SELECT {WEB_COLS} FROM web_cand
               QUALIFY row_number() OVER (PARTITION BY sku ORDER BY CASE WHEN post_status = 'publish' THEN 0 ELSE 1 END,
                                          total_sales DESC, source_file, source_row) = 1),
-links_typed AS (SELECT {_whole(_t('product_id'))} AS product_id, {_t('id_web')} AS id_web, source_file, source_row
-                FROM product_links),
+links_typed AS (SELECT {_whole(_t('product_id'))} AS product_id, {_t('id_web')} AS id_web, source_file, source_row,
+                       landed_at FROM product_links),
 links_cand AS (SELECT * FROM links_typed WHERE product_id IS NOT NULL AND id_web IS NOT NULL),
 links_clean AS (SELECT product_id, id_web FROM links_cand
                 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY source_file, source_row) = 1),
@@ -466,3 +466,18 @@ READ_WORKBOOK_DIRECTORY = """SELECT source_file, source_row, nullif(product_id,
 FROM erp_stock"""
 READ_CSV_EXTRACTS = ("SELECT shop_line_id, source_file, source_row, post_id, post_title, post_content, sku, total_sales "
                      "FROM shop_posts")
+
+STREAM_CLEAN_ERP = CLEAN_ERP
+STREAM_CLEAN_WEB = CLEAN_WEB
+STREAM_ORPHAN_LINK_ROWS = ORPHAN_LINK_ROWS
+STREAM_TOTAL_REVENUE = TOTAL_REVENUE
+STREAM_LANDING_METRICS = W.rstrip() + """, flags AS (
+  SELECT 'erp' AS source, landed_at, NOT (product_id IS NOT NULL AND onsale_web IS NOT NULL AND price IS NOT NULL
+         AND stock_quantity IS NOT NULL AND stock_status IS NOT NULL) AS invalid FROM erp_typed
+  UNION ALL
+  SELECT 'shop', landed_at, post_type = 'product' AND (sku IS NULL OR post_title IS NULL OR total_sales IS NULL) FROM web_typed
+  UNION ALL
+  SELECT 'links', landed_at, product_id IS NULL OR id_web IS NULL FROM links_typed)
+SELECT source, CAST(date_trunc('hour', landed_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+  count(*) AS rows, count_if(invalid) AS invalid_rows
+FROM flags GROUP BY ALL"""

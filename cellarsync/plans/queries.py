@@ -471,3 +471,48 @@ def export_workbook_shards(spark: SparkSession, root: str) -> DataFrame:
     catalog = _run(spark, root).consolidated
     return write_workbooks(catalog, run_folder(spark, "catalog-workbooks"), CONSOLIDATED_COLUMNS,
                            sheet="catalog", prefix="catalog", order_by=["product_id"])
+
+
+# ------------------------------------------------------------- streaming ---
+
+STREAM_STATE_VERSION = "v1"
+
+
+def _stream_state(spark: SparkSession, root: str) -> str:
+    return f"{default_stage_root(spark, root, RANKED)}/_streams/{STREAM_STATE_VERSION}"
+
+
+def stream_clean_erp(spark: SparkSession, root: str) -> DataFrame:
+    """The clean ERP table kept current from the landing stream of ERP files."""
+    from cellarsync.streaming.jobs import maintain_clean_table
+
+    return maintain_clean_table(spark, root, "erp", _stream_state(spark, root))
+
+
+def stream_clean_web(spark: SparkSession, root: str) -> DataFrame:
+    """The clean web table kept current from the landing stream of shop export files."""
+    from cellarsync.streaming.jobs import maintain_clean_table
+
+    return maintain_clean_table(spark, root, "web", _stream_state(spark, root))
+
+
+def stream_orphan_links(spark: SparkSession, root: str) -> DataFrame:
+    """Link rows missing a side, flagged as link files land."""
+    from cellarsync.streaming.jobs import stream_orphan_links as run
+
+    ex = read_extracts(spark, root, with_logs=False)
+    return run(spark, root, _stream_state(spark, root), ex.erp, ex.shop)
+
+
+def stream_landing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and invalid rows per source and landing hour, updated as files arrive."""
+    from cellarsync.streaming.jobs import stream_landing_metrics as run
+
+    return run(spark, root, _stream_state(spark, root))
+
+
+def stream_total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue kept current while the three extracts stream in."""
+    from cellarsync.streaming.jobs import stream_total_revenue as run
+
+    return run(spark, root, _stream_state(spark, root))
