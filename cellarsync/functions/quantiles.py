@@ -3,7 +3,9 @@
 Spark's ``percentile`` keeps a map of every distinct value in the single task
 that merges the aggregate.  Here the work is spread out instead:
 
-1. count each distinct value (partial aggregation before the shuffle);
+1. count each distinct value (partial aggregation before the shuffle) and
+   checkpoint that table, so the branches below read it instead of
+   recomputing the input;
 2. give each distinct value a bucket on a log-scaled, equal-width grid and
    total the rows per bucket (at most ``buckets`` rows);
 3. prefix-sum the bucket totals (a window over the bounded bucket table) to
@@ -36,6 +38,7 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float], names: l
         values.select(F.col(column).cast("double").alias("v"))
         .filter(F.col("v").isNotNull())
         .groupBy("v").agg(F.count("*").alias("c"))
+        .checkpoint(eager=True)
     )
     bounds = vc.agg(
         F.min(_log_scale(F.col("v"))).alias("lo"),

@@ -71,18 +71,26 @@ class Reconciliation:
     def revenue(self) -> DataFrame:
         return product_revenue(self.consolidated, self.profile)
 
+    @cached_property
+    def scoring_input(self) -> DataFrame:
+        """Revenue rows materialised once: statistics, quartiles and scores all read them."""
+        if self.__dict__.get("_revenue_is_staged"):
+            return self.revenue
+        return self.revenue.checkpoint(eager=True)
+
     @cached_property
     def stats(self) -> DataFrame:
-        return price_stats(self.revenue, self.profile)
+        return price_stats(self.scoring_input, self.profile)
 
     @cached_property
     def quartiles(self) -> DataFrame:
-        return price_quartiles(self.revenue, self.profile)
+        return price_quartiles(self.scoring_input, self.profile)
 
     @cached_property
     def scored(self) -> DataFrame:
         with_q = self.profile.premium_needs_fence
-        return score(self.revenue, self.profile, with_quartiles=with_q).select(*SCORED_COLUMNS[self.profile.name])
+        return score(self.scoring_input, self.profile, with_quartiles=with_q).select(
+            *SCORED_COLUMNS[self.profile.name])
 
     def stage_frames(self) -> dict:
         """Builders of each stage table, in run order."""
@@ -105,6 +113,8 @@ class Reconciliation:
             attr = {"erp_clean": "erp", "web_clean": "web", "links_clean": "links", "valid_links": "valid",
                     "consolidated": "consolidated", "revenue": "revenue", "scores": "scored"}[name]
             out.__dict__[attr] = frame
+            if attr == "revenue":
+                out.__dict__["_revenue_is_staged"] = True
             src = out
             if name == until:
                 break

@@ -214,8 +214,12 @@ def score_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every check of the run as rows; raises naming the failed error checks."""
-    report = _run(spark, root).quality_report()
+    """Every check of the run as rows; raises naming the failed error checks.
+
+    The checks read the run's stage tables (written once, replacing earlier
+    versions) rather than recomputing each stage for every check.
+    """
+    report = _run(spark, root).staged(_store(spark, root), resume=False).quality_report()
     quality.enforce(report)
     return report
 
@@ -340,7 +344,7 @@ def export_segment_csvs(spark: SparkSession, root: str) -> DataFrame:
 
 def export_results(spark: SparkSession, root: str) -> DataFrame:
     """Publish the four outputs after the gates pass; nothing is written on a failed gate."""
-    r = _run(spark, root)
+    r = _run(spark, root).staged(_store(spark, root), resume=False)
     quality.enforce(r.quality_report())
     return _export_results(r, _store(spark, root).path("_exports/results"))
 
