@@ -22,7 +22,7 @@ class QualityGateError(RuntimeError):
     """Raised when an error-severity check fails; names every failed check."""
 
 
-def _checks(observed: DataFrame, severities: dict[str, str]) -> DataFrame:
+def _as_check_rows(observed: DataFrame, severities: dict[str, str]) -> DataFrame:
     """Turn a one-row frame of observed counts into check rows."""
     stack = ", ".join(f"'{name}', '{sev}', CAST(`{name}` AS BIGINT)" for name, sev in severities.items())
     return observed.selectExpr(f"stack({len(severities)}, {stack}) AS (check_name, severity, observed)").withColumn(
@@ -42,7 +42,7 @@ def erp_checks(erp: DataFrame) -> DataFrame:
             F.count_if(F.col("price") < 0).alias("negative_price"),
         )
     )
-    return _checks(obs, {"unique_product_id": ERROR, "null_price": ERROR, "negative_price": WARNING})
+    return _as_check_rows(obs, {"unique_product_id": ERROR, "null_price": ERROR, "negative_price": WARNING})
 
 
 def web_checks(web: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def web_checks(web: DataFrame) -> DataFrame:
             F.count_if(F.col("sku").isNull() | (F.col("sku") == "")).alias("null_sku"),
         )
     )
-    return _checks(obs, {"unique_sku": ERROR, "non_product": ERROR, "null_sku": ERROR})
+    return _as_check_rows(obs, {"unique_sku": ERROR, "non_product": ERROR, "null_sku": ERROR})
 
 
 def link_checks(links: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def link_checks(links: DataFrame) -> DataFrame:
             ).alias("null_keys")
         )
     )
-    return _checks(obs, {"unique_product_id": ERROR, "null_keys": ERROR})
+    return _as_check_rows(obs, {"unique_product_id": ERROR, "null_keys": ERROR})
 
 
 def join_checks(valid: DataFrame, erp: DataFrame, web: DataFrame, consolidated: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def join_checks(valid: DataFrame, erp: DataFrame, web: DataFrame, consolidated:
     diff = consolidated.agg(F.count("*").alias("_c")).crossJoin(valid.agg(F.count("*").alias("_v"))).select(
         F.abs(F.col("_c") - F.col("_v")).alias("row_count_equal"))
     obs = no_erp.crossJoin(no_web).crossJoin(diff)
-    return _checks(obs, {"valid_without_erp": ERROR, "valid_without_web": ERROR, "row_count_equal": ERROR})
+    return _as_check_rows(obs, {"valid_without_erp": ERROR, "valid_without_web": ERROR, "row_count_equal": ERROR})
 
 
 def premium_rule(columns: list[str]):
@@ -96,7 +96,7 @@ def score_checks(revenue: DataFrame, segments: DataFrame) -> DataFrame:
         ).alias("premium_rule"),
     )
     obs = rev.crossJoin(seg).withColumn("segments_complete", F.abs(F.col("_rows") - F.col("_seg")))
-    return _checks(obs, {"negative_revenue": ERROR, "segments_complete": ERROR, "premium_rule": ERROR})
+    return _as_check_rows(obs, {"negative_revenue": ERROR, "segments_complete": ERROR, "premium_rule": ERROR})
 
 
 def quality_report(stages: dict[str, DataFrame]) -> DataFrame:
