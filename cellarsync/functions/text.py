@@ -47,13 +47,58 @@ PYTHON_STRIP = TextRule(trim=ANY_WHITESPACE, null_tokens=("",), null_tokens_any_
 RAW = TextRule(trim=None, null_tokens=())
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def column_ref(name: str) -> str:
+    """SQL reference to a column by name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
+    """SQL for a normalised text cell: trimmed, placeholder tokens as null."""
+    c = f"CAST({expr} AS STRING)"
+    if rule.trim is not None:
+        c = f"regexp_replace({c}, {sql_literal(rule.trim)}, '')"
+    conds = []
+    if rule.null_tokens:
+        conds.append(f"{c} IN ({', '.join(sql_literal(t) for t in rule.null_tokens)})")
+    if rule.null_tokens_any_case:
+        conds.append(f"lower({c}) IN ({', '.join(sql_literal(t.lower()) for t in rule.null_tokens_any_case)})")
+    if not conds:
+        return c
+    return f"CASE WHEN {' OR '.join(conds)} THEN NULL ELSE {c} END"
+
+
+def double_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
+    t = text_sql(expr, rule)
+    return f"CASE WHEN {t} RLIKE {sql_literal(NUMBER)} THEN try_cast({t} AS DOUBLE) END"
+
+
+def whole_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
+    t = text_sql(expr, rule)
+    return f"CASE WHEN {t} RLIKE {sql_literal(NUMBER)} THEN try_cast(try_cast({t} AS DECIMAL(38,0)) AS BIGINT) END"
+
+
+def unreadable_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
+    t = text_sql(expr, rule)
+    return f"({t} IS NOT NULL AND NOT ({t} RLIKE {sql_literal(NUMBER)}))"
+
+
+# Each helper below accepts a column name (built as one SQL expression, a single
+# call into the JVM) or a Column (built with the Column API).
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def normalize_text(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
     """Trim a text cell and map placeholder tokens to null."""
-    c = _col(col).cast("string")
+    if isinstance(col, str):
+        return F.expr(text_sql(column_ref(col), rule))
+    c = col.cast("string")
     if rule.trim is not None:
         c = F.regexp_replace(c, rule.trim, "")
     is_null = F.lit(False)
@@ -71,18 +116,24 @@ def is_number(text: Column) -> Column:
 
 def parse_double(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
     """Text to double; anything that is not a plain number becomes null."""
+    if isinstance(col, str):
+        return F.expr(double_sql(column_ref(col), rule))
     t = normalize_text(col, rule)
     return F.when(is_number(t), t).try_cast("double")
 
 
 def parse_whole(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
     """Text to bigint, rounding half away from zero ('4115.0' -> 4115, '3.5' -> 4)."""
+    if isinstance(col, str):
+        return F.expr(whole_sql(column_ref(col), rule))
     t = normalize_text(col, rule)
     return F.when(is_number(t), t).try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def unreadable_number(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
     """True when a cell holds text that is present but does not read as a number."""
+    if isinstance(col, str):
+        return F.expr(unreadable_sql(column_ref(col), rule))
     t = normalize_text(col, rule)
     return t.isNotNull() & ~is_number(t)
 

@@ -35,9 +35,9 @@ def _all_present(cols: list[str]) -> Column:
     return cond
 
 
-def _col_or_null(df: DataFrame, name: str) -> Column:
-    """A raw column, or a null text column when the extract lacks it."""
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+def _col_or_null(df: DataFrame, name: str) -> Column | str:
+    """A raw column by name, or a null text column when the extract lacks it."""
+    return name if name in df.columns else F.lit(None).cast("string")
 
 
 # ---------------------------------------------------------------- typing ---
@@ -67,7 +67,7 @@ def type_web(raw: DataFrame, profile: Profile = RANKED, keep: tuple[str, ...] =
         sales(_col_or_null(raw, "total_sales"), o).alias("total_sales"),
         parse_double(_col_or_null(raw, "average_rating"), o).alias("average_rating"),
         parse_whole(_col_or_null(raw, "rating_count"), o).alias("rating_count"),
-        *[_col_or_null(raw, c).alias(c) for c in WEB_PASSTHROUGH],
+        *[(F.col(c) if c in raw.columns else F.lit(None).cast("string")).alias(c) for c in WEB_PASSTHROUGH],
         *POSITION,
         *keep,
     )

@@ -105,7 +105,7 @@ def unreadable_cells(ex: Extracts) -> DataFrame:
         df = ex.by_source(source)
         cells = F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
-                     unreadable_number(F.col(c), SQL_TRIM).alias("bad"))
+                     unreadable_number(c, SQL_TRIM).alias("bad"))
             for c in cols
         ])
         rows = df.select(
@@ -134,8 +134,8 @@ def coercion_report(ex: Extracts, n: int = 10) -> DataFrame:
         df = ex.by_source(source)
         agg = df.agg(*[
             F.struct(
-                F.count_if(normalize_text(F.col(c), SQL_TRIM).isNotNull()).alias("present"),
-                F.count_if(unreadable_number(F.col(c), SQL_TRIM)).alias("failed"),
+                F.count_if(normalize_text(c, SQL_TRIM).isNotNull()).alias("present"),
+                F.count_if(unreadable_number(c, SQL_TRIM)).alias("failed"),
             ).alias(c)
             for c in cols
         ])

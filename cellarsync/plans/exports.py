@@ -42,11 +42,15 @@ def export_segment_csvs(scored: DataFrame, root: str, bom: bool = False) -> Data
 
 def export_results(run, root: str, bom: bool = False) -> DataFrame:
     """Write consolidated, revenue, premium and ordinary outputs; returns (output, rows)."""
+    from cellarsync.plans.pipeline import run_concurrently
+
     spark = run.consolidated.sparkSession
     root = root.rstrip("/")
-    run.consolidated.orderBy(*CONSOLIDATED_ORDER).write.mode("overwrite").parquet(f"{root}/consolidated")
-    run.revenue.orderBy(*revenue_order()).write.mode("overwrite").parquet(f"{root}/revenue")
-    seg = export_segment_csvs(run.scored, root, bom=bom)
+    _, _, seg = run_concurrently([
+        lambda: run.consolidated.orderBy(*CONSOLIDATED_ORDER).write.mode("overwrite").parquet(f"{root}/consolidated"),
+        lambda: run.revenue.orderBy(*revenue_order()).write.mode("overwrite").parquet(f"{root}/revenue"),
+        lambda: export_segment_csvs(run.scored, root, bom=bom),
+    ])
     counts = (
         spark.read.parquet(f"{root}/consolidated").agg(F.count("*").alias("rows"))
         .select(F.lit("consolidated").alias("output"), "rows")

@@ -38,6 +38,18 @@ SCORED_COLUMNS = {
 }
 
 STAGE_ORDER = ["erp_clean", "web_clean", "links_clean", "valid_links", "consolidated", "revenue", "scores"]
+STAGE_ATTR = {"erp_clean": "erp", "web_clean": "web", "links_clean": "links", "valid_links": "valid",
+              "consolidated": "consolidated", "revenue": "revenue", "scores": "scored"}
+
+
+def run_concurrently(tasks: list) -> list:
+    """Run independent driver-side actions as concurrent Spark jobs; results in order."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
 class Reconciliation:
@@ -80,17 +92,15 @@ class Reconciliation:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return price_stats(self.scoring_input, self.profile)
+        return price_stats(self.revenue, self.profile)
 
     @cached_property
     def quartiles(self) -> DataFrame:
-        return price_quartiles(self.scoring_input, self.profile)
+        return price_quartiles(self.revenue, self.profile)
 
     @cached_property
     def scored(self) -> DataFrame:
-        with_q = self.profile.premium_needs_fence
-        return score(self.scoring_input, self.profile, with_quartiles=with_q).select(
-            *SCORED_COLUMNS[self.profile.name])
+        return self.scored_from_revenue()
 
     def stage_frames(self) -> dict:
         """Builders of each stage table, in run order."""
@@ -105,21 +115,39 @@ class Reconciliation:
         }
 
     def staged(self, store: StageStore, resume: bool = True, until: str | None = None) -> "Reconciliation":
-        """A copy whose stages are read from ``store``, building the missing ones in order."""
+        """A copy whose stages are read from ``store``, building the missing ones in order.
+
+        The three clean tables are independent, so they are written as
+        concurrent Spark jobs; later stages read the written tables, and the
+        valid links are taken from the written consolidated table (one row
+        per valid link by construction) instead of joining the sources again.
+        """
         out = Reconciliation(self.ex, self.profile)
-        src = self
-        for name in STAGE_ORDER:
-            frame = store.reuse_or_build(name, src.stage_frames()[name], resume)
-            attr = {"erp_clean": "erp", "web_clean": "web", "links_clean": "links", "valid_links": "valid",
-                    "consolidated": "consolidated", "revenue": "revenue", "scores": "scored"}[name]
-            out.__dict__[attr] = frame
-            if attr == "revenue":
-                out.__dict__["_revenue_is_staged"] = True
-            src = out
-            if name == until:
-                break
+        names = STAGE_ORDER[: STAGE_ORDER.index(until) + 1] if until else STAGE_ORDER
+
+        def build(name: str, frame) -> DataFrame:
+            return store.reuse_or_build(name, frame, resume)
+
+        clean = [n for n in ("erp_clean", "web_clean", "links_clean") if n in names]
+        builders = {"erp_clean": lambda: self.erp, "web_clean": lambda: self.web, "links_clean": lambda: self.links}
+        for name, frame in zip(clean, run_concurrently([lambda n=n: build(n, builders[n]) for n in clean])):
+            out.__dict__[STAGE_ATTR[name]] = frame
+        if "consolidated" in names or "valid_links" in names:
+            consolidated = build("consolidated", lambda: consolidate(out.erp, out.links, out.web))
+            out.__dict__["consolidated"] = consolidated
+            out.__dict__["valid"] = build("valid_links", lambda: consolidated.select("product_id", "id_web"))
+        if "revenue" in names:
+            out.__dict__["revenue"] = build("revenue", lambda: product_revenue(out.consolidated, self.profile))
+            out.__dict__["_revenue_is_staged"] = True
+        if "scores" in names:
+            out.__dict__["scored"] = build("scores", lambda: out.scored_from_revenue())
         return out
 
+    def scored_from_revenue(self) -> DataFrame:
+        with_q = self.profile.premium_needs_fence
+        return score(self.scoring_input, self.profile, with_quartiles=with_q).select(
+            *SCORED_COLUMNS[self.profile.name])
+
     def quality_report(self) -> DataFrame:
         return quality.quality_report({
             "erp": quality.erp_checks(self.erp),
@@ -199,6 +227,9 @@ class RunResult:
     completed: list[str] = field(default_factory=list)
 
 
+REPORT_SCHEMA = "stage string, check_name string, severity string, observed bigint, passed boolean"
+
+
 class InputRejected(RuntimeError):
     """Raised when a source has no landed file with data rows and the required columns."""
 
@@ -239,9 +270,7 @@ def run(spark: SparkSession, ex: Extracts, profile: Profile = RANKED, stage_root
         return RunResult(staged, report=None, summary=None, completed=done)
     report = staged.quality_report()
     write_audit(report, f"{stage_root}/_audit/quality_report")
-    report = spark.read.schema(
-        "stage string, check_name string, severity string, observed bigint, passed boolean"
-    ).json(f"{stage_root}/_audit/quality_report")
+    report = spark.read.schema(REPORT_SCHEMA).json(f"{stage_root}/_audit/quality_report")
     if enforce_gates if enforce_gates is not None else profile is RANKED:
         quality.enforce(report)
     exports = export_results(staged, export_root) if export_root else None

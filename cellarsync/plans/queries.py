@@ -72,10 +72,8 @@ def valid_links(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidate_catalog(spark: SparkSession, root: str) -> DataFrame:
     """ERP, valid links and web joined into one catalog row per linked product; staged."""
-    r = _run(spark, root)
-    store = _store(spark, root)
-    store.write(r.valid, "valid_links")
-    return store.write(r.consolidated, "consolidated")
+    staged = _run(spark, root).staged(_store(spark, root), resume=False, until="consolidated")
+    return staged.consolidated
 
 
 # ----------------------------------------------------------------- joins ---
@@ -220,8 +218,10 @@ def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
     versions) rather than recomputing each stage for every check.
     """
     report = _run(spark, root).staged(_store(spark, root), resume=False).quality_report()
-    quality.enforce(report)
-    return report
+    rows = report.collect()
+    checked = spark.createDataFrame(rows, pipeline.REPORT_SCHEMA)
+    quality.enforce(checked)
+    return checked
 
 
 # ------------------------------------------------------------- profiling ---

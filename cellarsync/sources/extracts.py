@@ -8,7 +8,7 @@ survives wherever the rules say "first".
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,33 +33,73 @@ REQUIRED_COLUMNS = {
 }
 
 
+_LANDING = "source_file string, source_row bigint, landed_at timestamp"
+_SHOP_CELLS = [
+    "post_id", "post_author", "post_date", "post_date_gmt", "post_content", "post_title", "post_excerpt",
+    "post_status", "comment_status", "ping_status", "post_password", "post_name", "post_modified",
+    "post_modified_gmt", "post_parent", "guid", "menu_order", "post_type", "post_mime_type", "comment_count",
+    "sku", "virtual", "downloadable", "rating_count", "average_rating", "total_sales", "tax_status", "tax_class",
+]
+
+# Declared layout of each landed table: every business cell is text.  Declaring it
+# avoids schema inference when a job is planned, and a column missing from some
+# files reads as null instead of failing.
+SCHEMAS = {
+    ERP: f"erp_line_id bigint, {_LANDING}, product_id string, onsale_web string, price string, "
+         "stock_quantity string, stock_status string",
+    SHOP: f"shop_line_id bigint, {_LANDING}, " + ", ".join(f"{c} string" for c in _SHOP_CELLS),
+    LINKS: f"{_LANDING}, product_id string, id_web string",
+    LANDED_FILES: "file_name string, source string, landed_at timestamp, sheet_name string, byte_size bigint, "
+                  "header array<string>",
+    RUN_TARGETS: "metric string, expected double",
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Open ``root/<name>.parquet`` with its declared layout (inferred for other tables)."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class Extracts:
-    """The three raw extracts plus the landing log and business targets."""
+    """The three raw extracts plus the landing log and business targets.
+
+    Tables are opened on first use, so a job lists and reads only the files
+    it needs.  Without ``with_logs`` the landing log and targets are absent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, with_logs: bool = True):
+        self.spark = spark
+        self.root = root
+        self.with_logs = with_logs
+
+    @cached_property
+    def erp(self) -> DataFrame:
+        return read_table(self.spark, self.root, ERP)
+
+    @cached_property
+    def shop(self) -> DataFrame:
+        return read_table(self.spark, self.root, SHOP)
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return read_table(self.spark, self.root, LINKS)
+
+    @cached_property
+    def landed_files(self) -> DataFrame | None:
+        return read_table(self.spark, self.root, LANDED_FILES) if self.with_logs else None
 
-    erp: DataFrame
-    shop: DataFrame
-    links: DataFrame
-    landed_files: DataFrame | None = None
-    run_targets: DataFrame | None = None
+    @cached_property
+    def run_targets(self) -> DataFrame | None:
+        return read_table(self.spark, self.root, RUN_TARGETS) if self.with_logs else None
 
     def by_source(self, source: str) -> DataFrame:
         return {"erp": self.erp, "shop": self.shop, "links": self.links}[source]
 
 
 def read_extracts(spark: SparkSession, root: str, with_logs: bool = True) -> Extracts:
-    """Lazily open the raw extracts stored under ``root``."""
-    return Extracts(
-        erp=read_table(spark, root, ERP),
-        shop=read_table(spark, root, SHOP),
-        links=read_table(spark, root, LINKS),
-        landed_files=read_table(spark, root, LANDED_FILES) if with_logs else None,
-        run_targets=read_table(spark, root, RUN_TARGETS) if with_logs else None,
-    )
+    """Open the raw extracts stored under ``root`` (each table read on first use)."""
+    return Extracts(spark, root, with_logs)
 
 
 def business_columns(df: DataFrame) -> list[str]:

@@ -128,7 +128,10 @@ def stream_landing_metrics(spark: SparkSession, landing: str, state_root: str,
 def stream_total_revenue(spark: SparkSession, landing: str, state_root: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Keep the three clean tables current from their streams, then total the revenue they give."""
-    erp = maintain_clean_table(spark, landing, "erp", state_root, files_per_batch)
-    web = maintain_clean_table(spark, landing, "web", state_root, files_per_batch)
-    links = maintain_clean_table(spark, landing, "links", state_root, files_per_batch)
+    from cellarsync.plans.pipeline import run_concurrently
+
+    erp, web, links = run_concurrently([
+        lambda w=which: maintain_clean_table(spark, landing, w, state_root, files_per_batch)
+        for which in ("erp", "web", "links")
+    ])
     return total_revenue(product_revenue(consolidate(erp, links, web)))
