@@ -15,6 +15,10 @@ that merges the aggregate.  Here the work is spread out instead:
 
 The result equals linear interpolation between closest ranks (``percentile``
 and ``QUANTILE_CONT``); nothing larger than the bucket table is broadcast.
+
+When the number of distinct values is checked to be at most
+``single_task_limit`` (a few megabytes of (value, count) pairs), the distinct
+values are ranked by one window instead, which needs fewer stages.
 """
 
 from __future__ import annotations
@@ -27,8 +31,30 @@ def _log_scale(v: Column) -> Column:
     return F.signum(v) * F.log1p(F.abs(v))
 
 
+def _targets(spark, probs: list[float], n: DataFrame) -> DataFrame:
+    """For each probability, the two ranks around p(n-1) and the interpolation weight."""
+    targets = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "qi int, p double").crossJoin(n)
+    pos = F.col("p") * (F.col("n") - 1)
+    return targets.select(
+        "qi", (pos - F.floor(pos)).alias("frac"),
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("side"), F.floor(pos).cast("bigint").alias("r")),
+            F.struct(F.lit(1).alias("side"), F.ceil(pos).cast("bigint").alias("r")),
+        )).alias("t"),
+    ).select("qi", "frac", "t.side", "t.r")
+
+
+def _interpolate(picked: DataFrame, names: list[str]) -> DataFrame:
+    per_q = picked.groupBy("qi").agg(
+        F.first("frac").alias("frac"),
+        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v_hi"),
+    ).select("qi", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
+    return per_q.agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(n) for i, n in enumerate(names)])
+
+
 def exact_quantiles(values: DataFrame, column: str, probs: list[float], names: list[str],
-                    buckets: int = 4096) -> DataFrame:
+                    buckets: int = 4096, single_task_limit: int = 1_000_000) -> DataFrame:
     """One row: the exact quantile of ``column`` for each probability, named ``names``.
 
     Nulls are ignored.  Every output is null when there is no value.
@@ -40,6 +66,16 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float], names: l
         .groupBy("v").agg(F.count("*").alias("c"))
         .checkpoint(eager=True)
     )
+    if vc.count() <= single_task_limit:
+        ranked = vc.withColumn(
+            "vstart",
+            F.coalesce(F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        targets = _targets(spark, probs, vc.agg(F.sum("c").alias("n")))
+        picked = targets.join(
+            ranked, (F.col("r") >= F.col("vstart")) & (F.col("r") < F.col("vstart") + F.col("c"))
+        ).select("qi", "frac", "side", "v")
+        return _interpolate(picked, names)
     bounds = vc.agg(
         F.min(_log_scale(F.col("v"))).alias("lo"),
         F.max(_log_scale(F.col("v"))).alias("hi"),
@@ -58,17 +94,7 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float], names: l
         F.coalesce(F.sum("bc").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
 
-    targets = spark.createDataFrame(
-        [(i, float(p)) for i, p in enumerate(probs)], "qi int, p double"
-    ).crossJoin(bounds.select("n"))
-    pos = F.col("p") * (F.col("n") - 1)
-    targets = targets.select(
-        "qi", (pos - F.floor(pos)).alias("frac"),
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("side"), F.floor(pos).cast("bigint").alias("r")),
-            F.struct(F.lit(1).alias("side"), F.ceil(pos).cast("bigint").alias("r")),
-        )).alias("t"),
-    ).select("qi", "frac", "t.side", "t.r")
+    targets = _targets(spark, probs, bounds.select("n"))
 
     hit = targets.join(
         F.broadcast(prefix),
@@ -89,11 +115,5 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float], names: l
     picked = hit.join(
         inside,
         (F.col("vb") == F.col("b")) & (F.col("r") >= F.col("vstart")) & (F.col("r") < F.col("vstart") + F.col("c")),
-    ).groupBy("qi").agg(
-        F.first("frac").alias("frac"),
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v_hi"),
-    ).select("qi", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-
-    row = picked.agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(n) for i, n in enumerate(names)])
-    return row
+    ).select("qi", "frac", "side", "v")
+    return _interpolate(picked, names)

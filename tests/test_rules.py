@@ -135,3 +135,21 @@ def test_join_coverage_threshold(spark, unknown, pct, passed):
     web = spark.createDataFrame([(f"S{i}",) for i in range(18)], "sku string")
     row = join_coverage(links, erp, web).first()
     assert (row.pct_bad_web, row.passed) == (pct, passed)
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_quartiles_both_paths_agree_with_sorting(spark, limit):
+    import random
+
+    rng = random.Random(7)
+    prices = [round(rng.uniform(0.5, 400), 2) for _ in range(500)] + [12.5] * 40 + [1e6]
+    ordered = sorted(prices)
+
+    def exact(p):
+        pos = p * (len(ordered) - 1)
+        lo, hi = int(pos // 1), -int(-pos // 1)
+        return ordered[lo] + (pos - lo) * (ordered[hi] - ordered[lo])
+
+    row = exact_quantiles(_revenue(spark, prices), "unit_price", [0.25, 0.5, 0.75], ["a", "b", "c"],
+                          buckets=16, single_task_limit=limit).first()
+    assert [round(row.a, 9), round(row.b, 9), round(row.c, 9)] == [round(exact(p), 9) for p in (0.25, 0.5, 0.75)]
