@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
+
 
 def _log_scale(v: Column) -> Column:
     return F.signum(v) * F.log1p(F.abs(v))
@@ -33,7 +35,8 @@ def _log_scale(v: Column) -> Column:
 
 def _targets(spark, probs: list[float], n: DataFrame) -> DataFrame:
     """For each probability, the two ranks around p(n-1) and the interpolation weight."""
-    targets = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "qi int, p double").crossJoin(n)
+    targets = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "qi int, p double")
+    targets = targets.transform(with_row, n)
     pos = F.col("p") * (F.col("n") - 1)
     return targets.select(
         "qi", (pos - F.floor(pos)).alias("frac"),
@@ -86,7 +89,7 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float], names: l
         width > 0,
         F.least(F.floor((_log_scale(F.col("v")) - F.col("lo")) / width * buckets), F.lit(buckets - 1)),
     ).otherwise(F.lit(0)).cast("bigint")
-    vb = vc.crossJoin(F.broadcast(bounds)).withColumn("b", bucket).select("b", "v", "c")
+    vb = vc.transform(with_row, bounds).withColumn("b", bucket).select("b", "v", "c")
 
     per_bucket = vb.groupBy("b").agg(F.sum("c").alias("bc"))
     prefix = per_bucket.withColumn(

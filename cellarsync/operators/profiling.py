@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
 from cellarsync.functions.ranking import global_row_number
 from cellarsync.functions.text import SQL_TRIM, normalize_text, unreadable_number
 from cellarsync.operators.clean import (
@@ -51,6 +52,18 @@ def _shop_products_raw(shop: DataFrame) -> DataFrame:
     return shop.filter(F.col("post_type") == "product")
 
 
+def row_fingerprint(cols: list[str]) -> F.Column:
+    """SHA-256 of a row's business cells in a canonical JSON encoding.
+
+    Counting distinct fingerprints instead of distinct rows shuffles 32 bytes per
+    row rather than every cell (shop rows carry kilobytes of HTML).  Null cells
+    are omitted from the encoding and strings are quoted, so different rows
+    encode differently; a SHA-256 collision among even 10^12 rows has
+    probability below 10^-50.
+    """
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def raw_duplicate_rows(ex: Extracts) -> DataFrame:
     """Surplus rows per source: on the raw key, and over all business columns."""
     out = None
@@ -59,8 +72,8 @@ def raw_duplicate_rows(ex: Extracts) -> DataFrame:
         keyed = _shop_products_raw(df) if source == "shop" else df
         key_part = keyed.agg((F.count("*") - F.count_distinct(F.struct(key))).alias("key_surplus"))
         cols = business_columns(df)
-        row_part = df.agg((F.count("*") - F.count_distinct(F.struct(*cols))).alias("row_surplus"))
-        row = key_part.crossJoin(row_part).select(F.lit(source).alias("source"), "key_surplus", "row_surplus")
+        row_part = df.agg((F.count("*") - F.count_distinct(row_fingerprint(cols))).alias("row_surplus"))
+        row = key_part.transform(with_row, row_part).select(F.lit(source).alias("source"), "key_surplus", "row_surplus")
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -181,7 +194,7 @@ def negative_value_counts(erp: DataFrame, web: DataFrame) -> DataFrame:
     return erp.agg(
         F.count_if(F.col("price") < 0).alias("negative_price"),
         F.count_if(F.col("stock_quantity") < 0).alias("negative_stock"),
-    ).crossJoin(web.agg(F.count_if(F.col("total_sales") < 0).alias("negative_sales")))
+    ).transform(with_row, web.agg(F.count_if(F.col("total_sales") < 0).alias("negative_sales")))
 
 
 def _surplus(df: DataFrame, key: str) -> F.Column:
@@ -191,7 +204,7 @@ def _surplus(df: DataFrame, key: str) -> F.Column:
 def cleaning_metrics(ex: Extracts, erp: DataFrame, web: DataFrame, links: DataFrame,
                      valid: DataFrame, consolidated: DataFrame) -> DataFrame:
     """Per-stage audit figures as long ``(stage, metric, value)`` rows."""
-    erp_m = ex.erp.agg(F.count("*").alias("raw_rows")).crossJoin(erp.agg(
+    erp_m = ex.erp.agg(F.count("*").alias("raw_rows")).transform(with_row, erp.agg(
         F.count("*").alias("clean_rows"),
         _surplus(erp, "product_id").alias("duplicates_remaining"),
         sum((F.count_if(F.col(c).isNull()) for c in erp.columns), F.lit(0)).alias("null_critical"),
@@ -203,17 +216,17 @@ def cleaning_metrics(ex: Extracts, erp: DataFrame, web: DataFrame, links: DataFr
         F.count("*").alias("raw_rows"),
         F.count_if((F.col("post_type") == "product") & web_valid()).alias("products_rows_after_filter"),
         F.count_if(F.col("sku").isNull()).alias("sku_null_or_empty"),
-    ).crossJoin(web.agg(
+    ).transform(with_row, web.agg(
         F.count("*").alias("clean_rows_after_dedup"),
         _surplus(web, "sku").alias("duplicates_remaining"),
         F.count_if(F.col("post_type").isNull() | (F.col("post_type") != "product")).alias("non_product_rows_after_clean"),
     ))
-    link_m = ex.links.agg(F.count("*").alias("raw_rows")).crossJoin(links.agg(
+    link_m = ex.links.agg(F.count("*").alias("raw_rows")).transform(with_row, links.agg(
         F.count("*").alias("clean_rows"),
         _surplus(links, "product_id").alias("duplicates_remaining"),
         (F.count_if(F.col("product_id").isNull()) + F.count_if(F.col("id_web").isNull())).alias("null_keys"),
     ))
-    join_m = valid.agg(F.count("*").alias("valid_rows")).crossJoin(
+    join_m = valid.agg(F.count("*").alias("valid_rows")).transform(with_row, 
         consolidated.agg(F.count("*").alias("rows_final"))
     ).withColumn("columns", F.lit(len(consolidated.columns)))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
 from cellarsync.operators.segment import ORDINARY, PREMIUM
 
 CHECK_COLUMNS = ["check_name", "severity", "observed", "passed"]
@@ -36,7 +37,7 @@ def repeated_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
 
 
 def erp_checks(erp: DataFrame) -> DataFrame:
-    obs = repeated_keys(erp, "product_id", "unique_product_id").crossJoin(
+    obs = repeated_keys(erp, "product_id", "unique_product_id").transform(with_row, 
         erp.agg(
             F.count_if(F.col("price").isNull()).alias("null_price"),
             F.count_if(F.col("price") < 0).alias("negative_price"),
@@ -46,7 +47,7 @@ def erp_checks(erp: DataFrame) -> DataFrame:
 
 
 def web_checks(web: DataFrame) -> DataFrame:
-    obs = repeated_keys(web, "sku", "unique_sku").crossJoin(
+    obs = repeated_keys(web, "sku", "unique_sku").transform(with_row, 
         web.agg(
             F.count_if(F.col("post_type").isNotNull() & (F.col("post_type") != "product")).alias("non_product"),
             F.count_if(F.col("sku").isNull() | (F.col("sku") == "")).alias("null_sku"),
@@ -56,7 +57,7 @@ def web_checks(web: DataFrame) -> DataFrame:
 
 
 def link_checks(links: DataFrame) -> DataFrame:
-    obs = repeated_keys(links, "product_id", "unique_product_id").crossJoin(
+    obs = repeated_keys(links, "product_id", "unique_product_id").transform(with_row, 
         links.agg(
             F.count_if(
                 F.col("product_id").isNull() | F.col("id_web").isNull() | (F.col("id_web") == "")
@@ -71,9 +72,9 @@ def join_checks(valid: DataFrame, erp: DataFrame, web: DataFrame, consolidated:
         F.count("*").alias("valid_without_erp"))
     no_web = valid.join(web.select(F.col("sku").alias("id_web")).distinct(), "id_web", "left_anti").agg(
         F.count("*").alias("valid_without_web"))
-    diff = consolidated.agg(F.count("*").alias("_c")).crossJoin(valid.agg(F.count("*").alias("_v"))).select(
+    diff = consolidated.agg(F.count("*").alias("_c")).transform(with_row, valid.agg(F.count("*").alias("_v"))).select(
         F.abs(F.col("_c") - F.col("_v")).alias("row_count_equal"))
-    obs = no_erp.crossJoin(no_web).crossJoin(diff)
+    obs = no_erp.transform(with_row, no_web).transform(with_row, diff)
     return _as_check_rows(obs, {"valid_without_erp": ERROR, "valid_without_web": ERROR, "row_count_equal": ERROR})
 
 
@@ -95,7 +96,7 @@ def score_checks(revenue: DataFrame, segments: DataFrame) -> DataFrame:
             & ~F.coalesce(premium_rule(segments.columns), F.lit(False))
         ).alias("premium_rule"),
     )
-    obs = rev.crossJoin(seg).withColumn("segments_complete", F.abs(F.col("_rows") - F.col("_seg")))
+    obs = rev.transform(with_row, seg).withColumn("segments_complete", F.abs(F.col("_rows") - F.col("_seg")))
     return _as_check_rows(obs, {"negative_revenue": ERROR, "segments_complete": ERROR, "premium_rule": ERROR})
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
 from cellarsync.operators.clean import ERP_COLUMNS, LINK_COLUMNS, WEB_COLUMNS
 
 CONSOLIDATED_COLUMNS = ERP_COLUMNS + ["id_web"] + WEB_COLUMNS
@@ -88,7 +89,7 @@ def join_coverage(links: DataFrame, erp: DataFrame, web: DataFrame, max_web_pct:
     rows = links.agg(F.count("*").alias("link_rows"))
     pct = F.coalesce(F.round(F.try_divide(F.col("bad_join_web") * 100.0, F.col("link_rows")), 2), F.lit(0.0))
     return (
-        keys.crossJoin(rows)
+        keys.transform(with_row, rows)
         .withColumn("pct_bad_web", pct.cast("double"))
         .withColumn("passed", (F.col("bad_join_erp") == 0) & (F.col("pct_bad_web") <= max_web_pct))
         .select("bad_join_erp", "bad_join_web", "link_rows", "pct_bad_web", "passed")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
 from cellarsync.functions.ranking import global_row_number
 from cellarsync.operators.profiles import RANKED, Profile
 
@@ -94,7 +95,7 @@ def revenue_by_segment(segments: DataFrame) -> DataFrame:
         F.avg("unit_price").alias("mean_unit_price"),
     )
     total = segments.agg(F.sum("revenue").alias("_total"))
-    return per.crossJoin(F.broadcast(total)).select(
+    return per.transform(with_row, total).select(
         "segment", "products", "quantity", "revenue",
         F.when(F.col("_total") != 0, F.try_divide(F.col("revenue"), F.col("_total"))).alias("revenue_share"),
         "mean_unit_price",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
 from cellarsync.functions.quantiles import exact_quantiles
 from cellarsync.operators.profiles import RANKED, Profile
 from cellarsync.operators.revenue import REVENUE_COLUMNS
@@ -64,8 +65,8 @@ def score(revenue: DataFrame, profile: Profile = RANKED, with_quartiles: bool =
     """Attach statistics, z-score, fence, both outlier flags and the segment to each row."""
     stats = price_stats(revenue, profile).drop("n_prices")
     if with_quartiles:
-        stats = stats.crossJoin(price_quartiles(revenue, profile).drop("lower_fence"))
-    scored = revenue.crossJoin(F.broadcast(stats)).withColumn(
+        stats = stats.transform(with_row, price_quartiles(revenue, profile).drop("lower_fence"))
+    scored = revenue.transform(with_row, stats).withColumn(
         "z_score", zscore(F.col("unit_price"), F.col("mean_price"), F.col("std_price"))
     )
     z_flag = F.coalesce(F.col("z_score") > profile.z_threshold, F.lit(False))
@@ -88,7 +89,7 @@ def price_zscores(revenue: DataFrame, profile: Profile = RANKED) -> DataFrame:
 
 def iqr_outliers(revenue: DataFrame, profile: Profile = RANKED) -> DataFrame:
     fence = price_quartiles(revenue, profile).select("upper_fence")
-    return revenue.crossJoin(F.broadcast(fence)).select(
+    return revenue.transform(with_row, fence).select(
         "product_id", "unit_price", "upper_fence",
         F.coalesce(F.col("unit_price") > F.col("upper_fence"), F.lit(False)).alias("is_iqr_outlier"),
     )
@@ -108,7 +109,7 @@ def segment_metrics(scored: DataFrame, stats: DataFrame) -> DataFrame:
         F.count_if(F.col("z_score") > 2).alias("z_outlier_count"),
         F.count_if(F.col("unit_price") > F.col("upper_fence")).alias("iqr_outlier_count"),
     )
-    return counts.crossJoin(stats.select(
+    return counts.transform(with_row, stats.select(
         F.round("mean_price", 4).alias("mean_price"), F.round("std_price", 4).alias("std_price")
     ))
 

@@ -481,3 +481,23 @@ STREAM_LANDING_METRICS = W.rstrip() + """, flags AS (
 SELECT source, CAST(date_trunc('hour', landed_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
   count(*) AS rows, count_if(invalid) AS invalid_rows
 FROM flags GROUP BY ALL"""
+
+PRICE_BAND_REVENUE = W + """SELECT band, lower_price, upper_price, count(*) AS products, sum(quantity) AS quantity,
+  sum(revenue) AS revenue,
+  CASE WHEN (SELECT sum(revenue) FROM revenue) <> 0 THEN sum(revenue) / (SELECT sum(revenue) FROM revenue) END
+    AS revenue_share
+FROM (SELECT r.*, b.band, b.lower_price, b.upper_price FROM revenue r JOIN (VALUES
+    ('under_10', 0.0, 10.0), ('10_to_20', 10.0, 20.0), ('20_to_50', 20.0, 50.0), ('50_to_100', 50.0, 100.0),
+    ('100_and_over', 100.0, NULL)) b(band, lower_price, upper_price)
+  ON r.unit_price >= b.lower_price AND (b.upper_price IS NULL OR r.unit_price < b.upper_price))
+GROUP BY band, lower_price, upper_price"""
+STOCK_VALUE_BY_STATUS = W + """SELECT stock_status, count(*) AS products, sum(greatest(stock_quantity, 0)) AS units_in_stock,
+  sum(CASE WHEN price > 0 THEN price * greatest(stock_quantity, 0) ELSE 0.0 END) AS stock_value,
+  count_if(stock_quantity < 0) AS negative_stock_products
+FROM erp_clean GROUP BY stock_status"""
+STATUS_MISMATCH_PRODUCTS = W + """SELECT product_id, sku, stock_status, stock_quantity, onsale_web, post_status,
+  'published_out_of_stock' AS mismatch FROM consolidated
+WHERE post_status = 'publish' AND (stock_status = 'outofstock' OR stock_quantity <= 0)
+UNION ALL
+SELECT product_id, sku, stock_status, stock_quantity, onsale_web, post_status, 'on_sale_not_published'
+FROM consolidated WHERE onsale_web = 1 AND NOT coalesce(post_status = 'publish', false)"""

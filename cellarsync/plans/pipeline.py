@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
 from cellarsync.operators import profiling, quality
 from cellarsync.operators.clean import clean_erp, clean_links, clean_web, type_web, web_valid
 from cellarsync.operators.profiles import AUDITED, FIRST_SEEN, RANKED, Profile
@@ -164,11 +165,11 @@ class Reconciliation:
 
         return (
             n(self.erp, "clean_erp_rows")
-            .crossJoin(n(self.web, "clean_web_rows"))
-            .crossJoin(n(self.valid, "valid_link_rows"))
-            .crossJoin(n(self.consolidated, "consolidated_rows"))
-            .crossJoin(self.revenue.agg(money_sum("revenue").alias("total_revenue")))
-            .crossJoin(self.scored.agg(
+            .transform(with_row, n(self.web, "clean_web_rows"))
+            .transform(with_row, n(self.valid, "valid_link_rows"))
+            .transform(with_row, n(self.consolidated, "consolidated_rows"))
+            .transform(with_row, self.revenue.agg(money_sum("revenue").alias("total_revenue")))
+            .transform(with_row, self.scored.agg(
                 F.count_if(F.col("segment") == PREMIUM).alias("premium_count"),
                 F.count_if(F.col("segment") == ORDINARY).alias("ordinary_count"),
             ))
@@ -181,12 +182,12 @@ class Reconciliation:
         )
         one = (
             self.erp.agg(F.count("*").cast("double").alias("erp_after_dedup"))
-            .crossJoin(self.links.agg(F.count("*").cast("double").alias("liaison_after_dedup")))
-            .crossJoin(web_filtered.agg(F.count("*").cast("double").alias("web_after_cleaning")))
-            .crossJoin(self.web.agg(F.count("*").cast("double").alias("web_after_dedup")))
-            .crossJoin(self.consolidated.agg(F.count("*").cast("double").alias("merged_rows")))
-            .crossJoin(self.revenue.agg(F.round(money_sum("revenue"), 2).alias("ca_total")))
-            .crossJoin(self.scored.agg(
+            .transform(with_row, self.links.agg(F.count("*").cast("double").alias("liaison_after_dedup")))
+            .transform(with_row, web_filtered.agg(F.count("*").cast("double").alias("web_after_cleaning")))
+            .transform(with_row, self.web.agg(F.count("*").cast("double").alias("web_after_dedup")))
+            .transform(with_row, self.consolidated.agg(F.count("*").cast("double").alias("merged_rows")))
+            .transform(with_row, self.revenue.agg(F.round(money_sum("revenue"), 2).alias("ca_total")))
+            .transform(with_row, self.scored.agg(
                 F.count_if(F.col("segment") == PREMIUM).cast("double").alias("premium_count"),
                 F.count_if(F.col("segment") == ORDINARY).cast("double").alias("ordinary_count"),
             ))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
 from cellarsync.operators import profiling, quality
 from cellarsync.operators.profiles import AUDITED, FIRST_SEEN, RANKED
 from cellarsync.operators.reconcile import (
@@ -415,7 +416,7 @@ def cross_profile_summary(spark: SparkSession, root: str) -> DataFrame:
         row = r.scored.agg(
             F.count("*").alias("revenue_rows"), money_sum("revenue").alias("total_revenue"),
             F.count_if(F.col("segment") == PREMIUM).alias("premium_count"),
-        ).crossJoin(r.stats.select("mean_price", "std_price")).select(F.lit(profile.name).alias("profile"), "*")
+        ).transform(with_row, r.stats.select("mean_price", "std_price")).select(F.lit(profile.name).alias("profile"), "*")
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -520,3 +521,26 @@ def stream_total_revenue(spark: SparkSession, root: str) -> DataFrame:
     from cellarsync.streaming.jobs import stream_total_revenue as run
 
     return run(spark, root, _stream_state(spark, root))
+
+
+# ------------------------------------------------------- merchandising ---
+
+def price_band_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Products, units and revenue per unit-price band."""
+    from cellarsync.operators.catalog import price_band_revenue as run
+
+    return run(_run(spark, root).revenue)
+
+
+def stock_value_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Units on hand and their value per stock status of the clean ERP table."""
+    from cellarsync.operators.catalog import stock_value_by_status as run
+
+    return run(_run(spark, root).erp)
+
+
+def status_mismatch_products(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated products whose stock state and shop publication disagree."""
+    from cellarsync.operators.catalog import status_mismatch_products as run
+
+    return run(_run(spark, root).consolidated)
