@@ -51,3 +51,20 @@ def test_landing_metrics_count_every_row_once(spark, sf001):
     ex = read_extracts(spark, sf001, with_logs=False)
     assert total == ex.erp.count() + ex.shop.count() + ex.links.count()
     assert os.path.isdir(f"{state}/_checkpoints/landing_metrics")
+
+
+def test_compacted_table_reads_the_same(spark, sf001):
+    from cellarsync.streaming.upsert import UpsertTable
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    _land(sf001, "product_links", landing, 5, 0, 5)
+    links = maintain_clean_table(spark, landing, "links", state, files_per_batch=1).collect()
+    table = UpsertTable(spark, f"{state}/links_clean", ["product_id"])
+    before = table.read().collect()
+    table.compact()
+    assert table.snapshot() == max(table.batches())
+    assert_same_rows(table.read().collect(), before)
+    from cellarsync.operators.clean import clean_links
+
+    assert_same_rows(links, clean_links(read_extracts(spark, sf001, with_logs=False).links).collect())
