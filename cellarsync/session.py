@@ -14,13 +14,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that the jobs rely on: UTC timestamps and adaptive execution
-# (partition coalescing and skew-join splitting at run time).
+# Settings that the jobs rely on: UTC timestamps, adaptive execution (partition
+# coalescing and skew-join splitting at run time), per-key streaming state kept
+# in RocksDB rather than on the JVM heap, and checkpoint files removed once no
+# DataFrame refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
