@@ -21,6 +21,7 @@ from cellarsync.operators.clean import (
 from cellarsync.operators.profiles import RANKED
 from cellarsync.operators.reconcile import consolidate, orphan_link_rows
 from cellarsync.operators.revenue import product_revenue, total_revenue
+from cellarsync.sources.extracts import SCHEMAS
 from cellarsync.streaming.upsert import UpsertTable, run_upsert_stream
 
 
@@ -28,7 +29,7 @@ def landed_stream(spark: SparkSession, folder: str, table: str, glob: str | None
                   files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` landing under ``folder``."""
     glob = glob or f"{table}*.parquet"
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{glob}").schema
+    schema = SCHEMAS.get(table) or spark.read.parquet(f"{folder.rstrip('/')}/{glob}").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
