@@ -382,7 +382,7 @@ SELECT source, count_if(invalid) AS invalid_rows FROM invalid GROUP BY source
 UNION ALL SELECT 'revenue', count_if(price < 0 OR total_sales < 0) FROM consolidated"""
 SOURCE_FILE_QUALITY = W.rstrip() + INVALID_FLAGS + """,
 per_file AS (SELECT source, source_file, count(*) AS data_rows, count_if(invalid) AS invalid_rows FROM invalid GROUP BY ALL)
-SELECT f.file_name, f.source, f.landed_at, coalesce(p.data_rows, 0) AS data_rows, coalesce(p.invalid_rows, 0) AS invalid_rows,
+SELECT f.file_name, f.source, f.landed_at AT TIME ZONE 'UTC' AS landed_at, coalesce(p.data_rows, 0) AS data_rows, coalesce(p.invalid_rows, 0) AS invalid_rows,
   CASE WHEN coalesce(p.data_rows, 0) > 0 THEN p.invalid_rows / p.data_rows END AS invalid_share
 FROM landed_files f LEFT JOIN per_file p ON f.file_name = p.source_file AND f.source = p.source"""
 VALIDATE_INPUTS = """WITH per_file AS (
@@ -402,7 +402,8 @@ INPUT_MANIFEST = ("SELECT 'erp' AS source, count(*) AS rows, 5 AS columns, "
                   + "[" + ", ".join(f"'{c}'" for c in ERP_BUSINESS) + "] AS column_names FROM erp_stock\n"
                   + "UNION ALL SELECT 'shop', count(*), 28, [" + ", ".join(f"'{c}'" for c in SHOP_BUSINESS)
                   + "] FROM shop_posts\nUNION ALL SELECT 'links', count(*), 2, ['product_id', 'id_web'] FROM product_links")
-DISTINCT_ROWS = "SELECT DISTINCT source_file, source_row, landed_at, product_id, id_web FROM product_links"
+DISTINCT_ROWS = ("SELECT DISTINCT source_file, source_row, landed_at AT TIME ZONE 'UTC' AS landed_at, product_id, id_web "
+                 "FROM product_links")
 CLEANING_METRICS = W + """SELECT 'erp' AS stage, 'raw_rows' AS metric, (SELECT count(*) FROM erp_stock) AS value
 UNION ALL SELECT 'erp', 'clean_rows', (SELECT count(*) FROM erp_clean)
 UNION ALL SELECT 'erp', 'duplicates_remaining', (SELECT count(*) - count(DISTINCT product_id) FROM erp_clean)
