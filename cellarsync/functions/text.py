@@ -141,3 +141,15 @@ def unreadable_number(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
 def half_away_round(col: Column | str, digits: int) -> Column:
     """Round half away from zero (Spark's ``round`` uses HALF_UP)."""
     return F.round(_col(col), digits)
+
+
+# Timestamp layouts accepted besides ISO: the shop's local "dd/MM/yyyy HH:mm" exports.
+TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm")
+
+
+def parse_timestamp(col: Column | str, rule: TextRule = SQL_TRIM,
+                    formats: tuple[str, ...] = TIMESTAMP_FORMATS) -> Column:
+    """Text to timestamp without zone; unreadable text (e.g. '0000-00-00 00:00:00') becomes null."""
+    t = normalize_text(col, rule)
+    parsed = [t.try_cast("timestamp_ntz")] + [F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(*parsed)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.functions.text import parse_double, parse_whole
+from cellarsync.functions.text import parse_double, parse_timestamp, parse_whole
 from cellarsync.operators.dedup import keep_first, published_first
 from cellarsync.operators.profiles import RANKED, Profile
 
@@ -67,7 +67,7 @@ def type_web(raw: DataFrame, profile: Profile = RANKED, keep: tuple[str, ...] =
         sales(_col_or_null(raw, "total_sales"), o).alias("total_sales"),
         parse_double(_col_or_null(raw, "average_rating"), o).alias("average_rating"),
         parse_whole(_col_or_null(raw, "rating_count"), o).alias("rating_count"),
-        *[(F.col(c) if c in raw.columns else F.lit(None).cast("string")).alias(c) for c in WEB_PASSTHROUGH],
+        *[_web_passthrough(raw, c, profile) for c in WEB_PASSTHROUGH],
         *POSITION,
         *keep,
     )
@@ -83,6 +83,15 @@ def type_links(raw: DataFrame, profile: Profile = RANKED, keep: tuple[str, ...]
     )
 
 
+def _web_passthrough(raw: DataFrame, name: str, profile: Profile) -> Column:
+    """Web cells kept as raw text, except dates when the profile coerces them."""
+    if name not in raw.columns:
+        return F.lit(None).cast("string").alias(name)
+    if profile.coerce_dates and name in ("post_date", "post_modified"):
+        return parse_timestamp(name, profile.web_other_text).alias(name)
+    return F.col(name).alias(name)
+
+
 # ------------------------------------------------------------ validation ---
 
 def erp_valid() -> Column:

@@ -43,6 +43,7 @@ class Profile:
     stats_prices: str = "positive"  # positive | non_negative | any
     ddof: int = 0
     premium_needs_fence: bool = True
+    coerce_dates: bool = False  # post_date and post_modified read as timestamps
     z_threshold: float = 2.0
     iqr_k: float = 1.5
 
@@ -62,6 +63,7 @@ FIRST_SEEN = Profile(
     fractional_counts_erp=True,
     fractional_sales=True,
     stats_prices="non_negative",
+    coerce_dates=True,
 )
 
 # Placeholder tokens that the orchestrated run treats as a missing SKU or title.

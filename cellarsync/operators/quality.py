@@ -100,10 +100,31 @@ def score_checks(revenue: DataFrame, segments: DataFrame) -> DataFrame:
     return _as_check_rows(obs, {"negative_revenue": ERROR, "segments_complete": ERROR, "premium_rule": ERROR})
 
 
+def table_shape_checks(df: DataFrame, columns: list[str], min_rows: int = 1) -> DataFrame:
+    """A stage holds at least ``min_rows`` rows and every expected column."""
+    missing = len([c for c in columns if c not in df.columns])
+    obs = df.agg(
+        F.when(F.count("*") < min_rows, F.lit(min_rows) - F.count("*")).otherwise(0).alias("min_rows"),
+        F.lit(missing).alias("expected_columns"),
+    )
+    return _as_check_rows(obs, {"min_rows": ERROR, "expected_columns": ERROR})
+
+
+def dispersion_check(stats: DataFrame) -> DataFrame:
+    """The price deviation used for z-scores is neither null nor zero."""
+    obs = stats.select(F.when(F.coalesce(F.col("std_price"), F.lit(0.0)) == 0, 1).otherwise(0).alias("std_not_zero"))
+    return _as_check_rows(obs, {"std_not_zero": ERROR})
+
+
 def quality_report(stages: dict[str, DataFrame]) -> DataFrame:
     """Union the check rows of several stages, tagged with the stage name."""
     out = None
     for stage, checks in stages.items():
+        if isinstance(checks, (list, tuple)):
+            merged = checks[0]
+            for extra in checks[1:]:
+                merged = merged.unionByName(extra)
+            checks = merged
         tagged = checks.select(F.lit(stage).alias("stage"), *CHECK_COLUMNS)
         out = tagged if out is None else out.unionByName(tagged)
     return out

@@ -20,7 +20,7 @@ from cellarsync.functions.frames import with_row
 from cellarsync.operators import profiling, quality
 from cellarsync.operators.clean import clean_erp, clean_links, clean_web, type_web, web_valid
 from cellarsync.operators.profiles import AUDITED, FIRST_SEEN, RANKED, Profile
-from cellarsync.operators.reconcile import consolidate, valid_links
+from cellarsync.operators.reconcile import CONSOLIDATED_COLUMNS, consolidate, valid_links
 from cellarsync.operators.revenue import money_sum, product_revenue
 from cellarsync.operators.segment import ORDINARY, PREMIUM, price_quartiles, price_stats, score
 from cellarsync.session import ensure_checkpoint_dir
@@ -150,13 +150,23 @@ class Reconciliation:
             *SCORED_COLUMNS[self.profile.name])
 
     def quality_report(self) -> DataFrame:
-        return quality.quality_report({
-            "erp": quality.erp_checks(self.erp),
-            "web": quality.web_checks(self.web),
-            "links": quality.link_checks(self.links),
-            "join": quality.join_checks(self.valid, self.erp, self.web, self.consolidated),
-            "scores": quality.score_checks(self.revenue, self.scored),
-        })
+        """Every gate of the run as check rows.
+
+        The orchestrated rules add the shape of each published table and a
+        non-zero price deviation to the checks every rule set runs.
+        """
+        stages = {
+            "erp": [quality.erp_checks(self.erp)],
+            "web": [quality.web_checks(self.web)],
+            "links": [quality.link_checks(self.links)],
+            "join": [quality.join_checks(self.valid, self.erp, self.web, self.consolidated)],
+            "scores": [quality.score_checks(self.revenue, self.scored)],
+        }
+        if self.profile is AUDITED:
+            stages["join"].append(quality.table_shape_checks(self.consolidated, CONSOLIDATED_COLUMNS))
+            stages["scores"].append(quality.table_shape_checks(self.scored, SCORED_COLUMNS["audited"]))
+            stages["scores"].append(quality.dispersion_check(self.stats))
+        return quality.quality_report(stages)
 
     def summary(self) -> DataFrame:
         """The seven headline figures of the run, as one row."""

@@ -153,3 +153,22 @@ def test_quartiles_both_paths_agree_with_sorting(spark, limit):
     row = exact_quantiles(_revenue(spark, prices), "unit_price", [0.25, 0.5, 0.75], ["a", "b", "c"],
                           buckets=16, single_task_limit=limit).first()
     assert [round(row.a, 9), round(row.b, 9), round(row.c, 9)] == [round(exact(p), 9) for p in (0.25, 0.5, 0.75)]
+
+
+def test_timestamps_coerced(spark):
+    from cellarsync.functions.text import parse_timestamp
+
+    df = spark.createDataFrame([("2024-03-26 22:23:37",), ("26/03/2024 22:23",), ("0000-00-00 00:00:00",), ("",)],
+                               "s string")
+    got = [r[0] for r in df.select(parse_timestamp("s")).collect()]
+    assert [g.isoformat() if g else None for g in got] == ["2024-03-26T22:23:37", "2024-03-26T22:23:00", None, None]
+
+
+def test_shape_and_dispersion_gates(spark):
+    empty = spark.createDataFrame([], "product_id bigint")
+    rows = {r.check_name: r for r in quality.table_shape_checks(empty, ["product_id", "sku"]).collect()}
+    assert rows["min_rows"].observed == 1 and rows["expected_columns"].observed == 1
+    flat = spark.createDataFrame([(10.0, 0.0)], "mean_price double, std_price double")
+    assert not quality.dispersion_check(flat).first().passed
+    spread = spark.createDataFrame([(10.0, 2.0)], "mean_price double, std_price double")
+    assert quality.dispersion_check(spread).first().passed
