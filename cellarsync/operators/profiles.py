@@ -66,7 +66,7 @@ FIRST_SEEN = Profile(
     coerce_dates=True,
 )
 
-# Placeholder tokens that the orchestrated run treats as a missing SKU or title.
+# Placeholder tokens that the audited rules treat as a missing SKU or title.
 AUDITED_KEY_TOKENS = ("", "nan", "None", "<NA>")
 
 AUDITED = Profile(

@@ -462,11 +462,7 @@ WHERE NOT (r.segment IS NOT DISTINCT FROM f.segment AND f.segment IS NOT DISTINC
 HEAVY_HITTER_SKUS = f"""WITH s AS (SELECT {_t('sku')} AS sku FROM shop_posts), n AS (SELECT count(*) AS n FROM s)
 SELECT sku, count(*) AS est_rows FROM s WHERE sku IS NOT NULL GROUP BY sku
 HAVING count(*) >= 0.01 * (SELECT n FROM n)"""
-READ_WORKBOOK_DIRECTORY = """SELECT source_file, source_row, nullif(product_id, '') AS product_id, nullif(onsale_web, '') AS onsale_web,
-  nullif(price, '') AS price, nullif(stock_quantity, '') AS stock_quantity, nullif(stock_status, '') AS stock_status
-FROM erp_stock"""
-READ_CSV_EXTRACTS = ("SELECT shop_line_id, source_file, source_row, post_id, post_title, post_content, sku, total_sales "
-                     "FROM shop_posts")
+
 
 STREAM_CLEAN_ERP = CLEAN_ERP
 STREAM_CLEAN_WEB = CLEAN_WEB

@@ -152,7 +152,7 @@ class Reconciliation:
     def quality_report(self) -> DataFrame:
         """Every gate of the run as check rows.
 
-        The orchestrated rules add the shape of each published table and a
+        The audited rules add the shape of each published table and a
         non-zero price deviation to the checks every rule set runs.
         """
         stages = {

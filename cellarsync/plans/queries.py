@@ -179,7 +179,7 @@ def segment_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audited_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Segments under the orchestrated rules: sample deviation, negatives kept, z-score only."""
+    """Segments under the audited rules: sample deviation, negatives kept, z-score only."""
     return _run(spark, root, AUDITED).scored
 
 
@@ -387,7 +387,7 @@ def reconcile_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_audited(spark: SparkSession, root: str) -> DataFrame:
-    """The orchestrated run: gates reported, dashboard and outputs published; returns the dashboard."""
+    """The run under the audited rules: gates reported, dashboard and segment files published; returns the scores."""
     ex = read_extracts(spark, root)
     store_root = default_stage_root(spark, root, AUDITED)
     result = pipeline.run(spark, ex, AUDITED, stage_root=store_root, resume=False, enforce_gates=False)

@@ -54,7 +54,7 @@ cells = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-.eE ,\t x",
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=cells)
-def test_number_rules_match_reference(spark, values):
+def test_number_rules_match_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = df.select(parse_whole("s").alias("w"), parse_double("s").alias("d")).collect()
     for v, row in zip(values, got):
