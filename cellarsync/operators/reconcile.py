@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.functions.frames import with_row
+from cellarsync.functions.text import ANY_WHITESPACE
 from cellarsync.operators.clean import ERP_COLUMNS, LINK_COLUMNS, WEB_COLUMNS
 
 CONSOLIDATED_COLUMNS = ERP_COLUMNS + ["id_web"] + WEB_COLUMNS
+ANY_WS = ANY_WHITESPACE
 
 
 def _erp_keys(erp: DataFrame) -> DataFrame:
@@ -155,3 +157,25 @@ def shared_sku_links(valid: DataFrame, web: DataFrame, revenue: DataFrame) -> Da
         grouped.join(web.select(F.col("sku").alias("id_web"), F.col("total_sales").alias("quantity")), "id_web", "left")
         .select("id_web", "products", "product_ids", "quantity", "revenue_counted")
     )
+
+
+def _loose_key(col: str) -> F.Column:
+    """A SKU with surrounding whitespace of any kind and a trailing '.0' removed."""
+    return F.regexp_replace(F.regexp_replace(F.col(col), ANY_WHITESPACE, ""), r"\.0$", "")
+
+
+def link_key_repairs(links: DataFrame, web: DataFrame) -> DataFrame:
+    """Links whose SKU matches no web SKU exactly but matches one once formatting is undone.
+
+    Keys compare exactly elsewhere; this lists the near misses (padding, a spreadsheet's
+    trailing '.0') with the web SKU they were meant for, so the link table can be fixed.
+    """
+    orphans = links.select(*LINK_COLUMNS).join(_web_keys(web), "id_web", "left_anti")
+    web_keys = web.select(F.col("sku").alias("matching_sku")).distinct().withColumn("_k", _loose_key("matching_sku"))
+    matched = orphans.withColumn("_k", _loose_key("id_web")).join(web_keys, "_k")
+    spaced = (F.regexp_replace("id_web", ANY_WS, "") != F.col("id_web")) | (
+        F.regexp_replace("matching_sku", ANY_WS, "") != F.col("matching_sku"))
+    decimal = F.col("id_web").rlike(r"\.0\s*$") | F.col("matching_sku").rlike(r"\.0\s*$")
+    repair = (F.when(spaced & decimal, "whitespace_and_decimal").when(spaced, "whitespace")
+              .otherwise("trailing_decimal"))
+    return matched.select("product_id", "id_web", "matching_sku", repair.alias("repair"))

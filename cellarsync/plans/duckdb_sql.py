@@ -498,3 +498,17 @@ WHERE post_status = 'publish' AND (stock_status = 'outofstock' OR stock_quantity
 UNION ALL
 SELECT product_id, sku, stock_status, stock_quantity, onsale_web, post_status, 'on_sale_not_published'
 FROM consolidated WHERE onsale_web = 1 AND NOT coalesce(post_status = 'publish', false)"""
+
+
+def _loose(c: str) -> str:
+    return f"regexp_replace(regexp_replace({c}, {WS_TRIM}, '', 'g'), '\\.0$', '')"
+
+
+LINK_KEY_REPAIRS = W + f"""SELECT l.product_id, l.id_web, w.sku AS matching_sku,
+  CASE WHEN (regexp_replace(l.id_web, {WS_TRIM}, '', 'g') <> l.id_web OR regexp_replace(w.sku, {WS_TRIM}, '', 'g') <> w.sku)
+        AND (regexp_matches(l.id_web, '\\.0\\s*$') OR regexp_matches(w.sku, '\\.0\\s*$')) THEN 'whitespace_and_decimal'
+       WHEN regexp_replace(l.id_web, {WS_TRIM}, '', 'g') <> l.id_web OR regexp_replace(w.sku, {WS_TRIM}, '', 'g') <> w.sku
+         THEN 'whitespace'
+       ELSE 'trailing_decimal' END AS repair
+FROM links_clean l JOIN (SELECT DISTINCT sku FROM web_clean) w ON {_loose('l.id_web')} = {_loose('w.sku')}
+WHERE l.id_web NOT IN (SELECT sku FROM web_clean)"""

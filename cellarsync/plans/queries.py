@@ -544,3 +544,11 @@ def status_mismatch_products(spark: SparkSession, root: str) -> DataFrame:
     from cellarsync.operators.catalog import status_mismatch_products as run
 
     return run(_run(spark, root).consolidated)
+
+
+def link_key_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Links that miss their web SKU only through key formatting, with the SKU they meant."""
+    from cellarsync.operators.reconcile import link_key_repairs as run
+
+    r = _run(spark, root)
+    return run(r.links, r.web)
