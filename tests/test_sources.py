@@ -56,3 +56,44 @@ def test_audit_and_stage_round_trip(spark):
     store.write(df, "t")
     store.write(df, "t")
     assert store.is_complete("t") and store.read("t").count() == 2
+
+
+def _shared_strings_workbook(path: str) -> None:
+    """A workbook as spreadsheet tools write it: shared strings, rich-text runs, gaps, a boolean."""
+    import zipfile
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    strings = ["product_id", "price", "stock_status", "instock", "out", "of stock", " 42 "]
+    sst = "".join(f"<si><t xml:space=\"preserve\">{s}</t></si>" for s in strings[:4])
+    sst += "<si><r><t>out</t></r><r><t xml:space=\"preserve\"> of stock</t></r></si>"
+    sst += "<si><t xml:space=\"preserve\"> 42 </t></si>"
+    sheet = (
+        f'<worksheet {ns}><sheetData>'
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
+        '<row r="2"><c r="A2"><v>4115</v></c><c r="B2"><v>12.5</v></c><c r="C2" t="s"><v>3</v></c></row>'
+        '<row r="5"><c r="A5" t="s"><v>5</v></c><c r="C5" t="s"><v>4</v></c></row>'
+        '<row r="6"><c r="A6" t="b"><v>1</v></c><c r="B6" t="str"><v>N/A</v></c></row>'
+        '</sheetData></worksheet>'
+    )
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", "<Types/>")
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="Feuil1" sheetId="1" r:id="rId7"/>'
+                                      '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId7" Type="worksheet" Target="worksheets/data.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{sst}</sst>")
+        z.writestr("xl/worksheets/data.xml", sheet)
+
+
+def test_workbook_reader_handles_shared_strings_and_gaps(spark):
+    folder = tempfile.mkdtemp(prefix="wb-")
+    _shared_strings_workbook(f"{folder}/erp_001.xlsx")
+    rows = read_workbooks(spark, folder, ["product_id", "price", "stock_status"]).collect()
+    got = sorted((r.source_file, r.source_row, r.product_id, r.price, r.stock_status) for r in rows)
+    assert got == [
+        ("erp_001.xlsx", 2, "4115", "12.5", "instock"),
+        ("erp_001.xlsx", 5, " 42 ", None, "out of stock"),
+        ("erp_001.xlsx", 6, "1", "N/A", None),
+    ]
