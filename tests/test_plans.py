@@ -27,3 +27,17 @@ def test_core_path_has_no_python_and_no_single_partition(spark, sf001):
     plan = _plan(r.revenue)
     for marker in ("PythonUDF", "ArrowEvalPython", "MapInArrow", "SinglePartition"):
         assert marker not in plan
+
+
+def test_join_chain_shuffles_four_times_without_broadcasts(spark, sf001):
+    """At scale no side is broadcast: the dedup windows' partitioning is reused by the joins."""
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(Reconciliation(read_extracts(spark, sf001, with_logs=False)).revenue)
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
