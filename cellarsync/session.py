@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on: UTC timestamps, adaptive execution (partition
 # coalescing and skew-join splitting at run time), per-key streaming state kept
@@ -69,6 +69,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new shared folder and read it back.
+
+    Cuts the lineage: later uses read files that survive a lost executor, Spark knows
+    their size when it plans joins, and the rows no longer carry a partitioning that
+    would keep adaptive execution from splitting a skewed join.
+    """
+    path = f"{run_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers (once per session).
 
