@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.llm import language, minhash, vector_dedup
+from cellarsync.llm import language, minhash, quality, toxicity, vector_dedup
+
+# Words that tell kinds of abuse apart in documents labelled as toxic.
+INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
+CONTEMPT = ["disgusting", "pathetic", "scum", "trash", "worthless"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +37,26 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     found = vector_dedup.near_vectors(_table(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four of five folds."""
+    held_out = fold("doc_id", 5) == 0
+    found = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Insults, contempt and toxicity at large of every document, learned from the labels of four of five folds.
+
+    Labels say only whether a document is toxic; the two kinds before it in the chain are toxic
+    documents with such words.
+    """
+    held_out = fold("doc_id", 5) == 0
+    toxic = F.col("toxic") == 1
+    kinds = {name: toxic & F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b")
+             for name, words in (("insult", INSULTS), ("contempt", CONTEMPT))}
+    labels = _table(spark, folder, "labels").where(~held_out).where("toxic IS NOT NULL").select("doc_id", "toxic")
+    found = toxicity.score_toxicity(_table(spark, folder, "documents"), labels, kinds | {"score": toxic})
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                        "insult", "contempt")

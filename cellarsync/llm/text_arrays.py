@@ -77,8 +77,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and for each text the index of its first word (and one more)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, places: bool = False) -> tuple[np.ndarray, ...]:
+    """64-bit hashes of all words in order, and for each text the index of its first word (and one more).
+
+    With ``places``, also the byte at which each word starts.
+    """
     inside = (codes != 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -94,7 +97,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tup
         at = starts[i:j] - low
         hashes[i:j] = np.add.reduceat(codes[data[low:high]] * power[:high - low], at) * inverse[at]
         i = j
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return (mix(hashes), np.searchsorted(starts, offsets), *([starts] if places else []))
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
