@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.llm import language, minhash, quality, toxicity, vector_dedup
+from cellarsync.llm import language, minhash, mixing, quality, secrets, toxicity, vector_dedup
 
 # Words that tell kinds of abuse apart in documents labelled as toxic.
 INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
@@ -60,3 +60,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity.score_toxicity(_table(spark, folder, "documents"), labels, kinds | {"score": toxic})
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                         "insult", "contempt")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of the patterns' spans, and all spans."""
+    found = secrets.scan_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_literal")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus with small sources read up to twice: one row for each reading of a document."""
+    return mixing.mix_sources(_table(spark, folder, "documents")).select(
+        "doc_id", "source", "mix_weight", "mix_pass", "mix_block", "mix_order")
