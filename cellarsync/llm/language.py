@@ -79,20 +79,31 @@ def learn(texts: DataFrame, text: str, language: str, rows: int = 20_000) -> tup
     return [str(n) for n in names], model
 
 
-def _predict(names: list[str], model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(names: list[str], model, column: int = 1):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
         table = np.ascontiguousarray(model.value.T)
-        for batch in T.slices(batches, 1, 2 << 20):
-            grams, bounds, letters = ngram_buckets(batch.column(1))
+        for batch in T.slices(batches, column, 2 << 20):
+            grams, bounds, letters = ngram_buckets(batch.column(column))
             known = T.per_text(np.logical_or, letters, bounds, False) & bool(names)
             scores = np.stack([row[-1] + sum(T.per_text(np.add, row[g], bounds, 0.0) for g in grams) for row in table] or
                               [np.zeros(batch.num_rows)], axis=1)
             best = scores.argmax(axis=1)  # of equals, the first in alphabetical order
             share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-            yield pa.record_batch({
-                **dict(zip(batch.schema.names[2:], batch.columns[2:])), "row_id": batch.column(0),
-                "lang_pred": [names[b] if k else UNKNOWN for b, k in zip(best, known)],
-                "score": np.where(known, share, 0.0)})
+            yield batch, [names[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, share, 0.0)
+    return run
+
+
+def _report(predict):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, language, score in predict(batches):
+            yield pa.record_batch({"row_id": batch.column(0), "lang_pred": language, "score": score})
+    return run
+
+
+def _select(predict, least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, score in predict(batches):
+            yield batch.filter(pa.array(score >= least))
     return run
 
 
@@ -107,4 +118,16 @@ def identify(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "te
     names, model = learn(docs.where(train), text, language, rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     chosen = docs.select(F.col(id).cast("long"), F.col(text).cast("string"))
-    return chosen.mapInArrow(_predict(names, shared), "row_id long, lang_pred string, score double").withColumnRenamed("row_id", id)
+    return chosen.mapInArrow(_report(_predict(names, shared)), "row_id long, lang_pred string, score double").withColumnRenamed("row_id", id)
+
+
+def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang", least: float = 0.5, rows: int = 20_000) -> DataFrame:
+    """The documents whose language is told with a probability of ``least`` or more, with all their columns.
+
+    Learns from the documents' own languages.  Texts that are null or have no letter go.
+    """
+    ship_package(docs.sparkSession)
+    docs = docs.withColumn(text, F.col(text).cast("string"))
+    names, model = learn(docs, text, language, rows)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(_select(_predict(names, shared, docs.columns.index(text)), least), docs.schema)

@@ -124,3 +124,17 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     linked = link_all(items, rough, sets, _similar(percent), 128, 1 << 20)
     return label_rows(rows.select("row_id", "item", F.col("size").alias("n_shingles")), items, linked).select(
         F.col("row_id").alias(id), "n_shingles", "component_id", "kept", "n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns; others stay as they are.
+
+    Rows are told apart by id and text, so rows that repeat an id with another text aren't lost,
+    and of rows that repeat both, one stays.
+    """
+    key = "near_duplicate_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.xxhash64(id, text))
+    found = near_duplicates(keyed, key, text, shingle, percent).where("kept").select(key)
+    return keyed.join(found, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.llm import language, minhash, mixing, quality, secrets, toxicity, vector_dedup
+from cellarsync.llm import (
+    language, language_model, minhash, mixing, packing, quality, secrets, toxicity, vector_dedup, vector_search,
+)
 
 # Words that tell kinds of abuse apart in documents labelled as toxic.
 INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
@@ -72,3 +76,27 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with small sources read up to twice: one row for each reading of a document."""
     return mixing.mix_sources(_table(spark, folder, "documents")).select(
         "doc_id", "source", "mix_weight", "mix_pass", "mix_block", "mix_order")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens; token ids as a checksum."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), path)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings of highest inner product with every fiftieth one, in whole steps of 1/256."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.transform(
+        F.col("embedding").cast("array<double>"), lambda x: F.floor(256 * x).cast("double")).alias("embedding"))
+    queries = vectors.where("vec_id % 50 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
+    found = vector_search.top_k(queries, vectors, k=5)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model of six of seven folds."""
+    held_out = fold("doc_id", 7) == 2
+    found = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

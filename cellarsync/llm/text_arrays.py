@@ -7,7 +7,7 @@ neighbouring bytes and hashed by one multiplication and one addition per byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +77,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, code: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """64-bit hashes of the runs of values that begin at ``starts``; what has code 0 doesn't count."""
+    hashes = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(starts, starts[i] + _PIECE)))
+        low, high = starts[i], starts[j] if j < len(starts) else len(values)
+        power, inverse = _power_tables(high - low)
+        at = starts[i:j] - low
+        hashes[i:j] = np.add.reduceat(code(values[low:high]) * power[:high - low], at) * inverse[at]
+        i = j
+    return mix(hashes)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, places: bool = False) -> tuple[np.ndarray, ...]:
     """64-bit hashes of all words in order, and for each text the index of its first word (and one more).
 
@@ -88,16 +102,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, places
     begins = offsets[:-1][offsets[:-1] < len(data)]
     first[begins] = inside[begins]
     starts = np.flatnonzero(first)
-    hashes = np.empty(len(starts), np.uint64)
-    i = 0
-    while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(starts, starts[i] + _PIECE)))
-        low, high = starts[i], starts[j] if j < len(starts) else len(data)
-        power, inverse = _power_tables(high - low)
-        at = starts[i:j] - low
-        hashes[i:j] = np.add.reduceat(codes[data[low:high]] * power[:high - low], at) * inverse[at]
-        i = j
-    return (mix(hashes), np.searchsorted(starts, offsets), *([starts] if places else []))
+    hashes = run_hashes(data, starts, lambda part: codes[part])
+    return (hashes, np.searchsorted(starts, offsets), *([starts] if places else []))
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
