@@ -22,12 +22,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading/trailing Unicode space separators (space, no-break space, ...).
-SPACE_SEPARATORS = r"^\p{Zs}+|\p{Zs}+$"
+SPACE_SEPARATORS = r"^\p{Zs}+|\p{Zs}+\z"
 # Leading/trailing Unicode whitespace of any kind, tabs and line breaks included,
 # plus the information separators that Python's str.strip also removes.
-ANY_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-# Optional sign, digits, optional fraction, optional exponent.
-NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+ANY_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# Optional sign, digits, optional fraction, optional exponent; nothing after them, not even a line break.
+NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,8 @@ def text_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
 
 def double_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
     t = text_sql(expr, rule)
-    return f"CASE WHEN {t} RLIKE {sql_literal(NUMBER)} THEN try_cast({t} AS DOUBLE) END"
+    number = f"CASE WHEN {t} RLIKE {sql_literal(NUMBER)} THEN try_cast({t} AS DOUBLE) END"
+    return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
 
 
 def whole_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
@@ -115,11 +116,12 @@ def is_number(text: Column) -> Column:
 
 
 def parse_double(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
-    """Text to double; anything that is not a plain number becomes null."""
+    """Text to double; anything that is not a plain number, or beyond a double's range, becomes null."""
     if isinstance(col, str):
         return F.expr(double_sql(column_ref(col), rule))
     t = normalize_text(col, rule)
-    return F.when(is_number(t), t).try_cast("double")
+    number = F.when(is_number(t), t).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_whole(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:

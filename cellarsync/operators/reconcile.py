@@ -161,7 +161,7 @@ def shared_sku_links(valid: DataFrame, web: DataFrame, revenue: DataFrame) -> Da
 
 def _loose_key(col: str) -> F.Column:
     """A SKU with surrounding whitespace of any kind and a trailing '.0' removed."""
-    return F.regexp_replace(F.regexp_replace(F.col(col), ANY_WHITESPACE, ""), r"\.0$", "")
+    return F.regexp_replace(F.regexp_replace(F.col(col), ANY_WHITESPACE, ""), r"\.0\z", "")
 
 
 def link_key_repairs(links: DataFrame, web: DataFrame) -> DataFrame:

@@ -119,24 +119,29 @@ class Reconciliation:
         """A copy whose stages are read from ``store``, building the missing ones in order.
 
         The three clean tables are independent, so they are written as
-        concurrent Spark jobs; later stages read the written tables, and the
-        valid links are taken from the written consolidated table (one row
-        per valid link by construction) instead of joining the sources again.
+        concurrent Spark jobs; later stages read the written tables.  The
+        valid links don't come from the consolidated table, which is checked
+        against them.  Once a stage is built anew, so are all after it.
         """
         out = Reconciliation(self.ex, self.profile)
         names = STAGE_ORDER[: STAGE_ORDER.index(until) + 1] if until else STAGE_ORDER
 
+        clean = [n for n in ("erp_clean", "web_clean", "links_clean") if n in names]
+        reuse = [resume]
+
         def build(name: str, frame) -> DataFrame:
-            return store.reuse_or_build(name, frame, resume)
+            if name not in clean:
+                reuse[0] = reuse[0] and store.is_complete(name)
+            return store.reuse_or_build(name, frame, reuse[0])
 
-        clean = [n for n in ("erp_clean", "web_clean", "links_clean") if n in names]
+        whole = all(store.is_complete(n) for n in clean)
         builders = {"erp_clean": lambda: self.erp, "web_clean": lambda: self.web, "links_clean": lambda: self.links}
         for name, frame in zip(clean, run_concurrently([lambda n=n: build(n, builders[n]) for n in clean])):
             out.__dict__[STAGE_ATTR[name]] = frame
+        reuse[0] = resume and whole
         if "consolidated" in names or "valid_links" in names:
-            consolidated = build("consolidated", lambda: consolidate(out.erp, out.links, out.web))
-            out.__dict__["consolidated"] = consolidated
-            out.__dict__["valid"] = build("valid_links", lambda: consolidated.select("product_id", "id_web"))
+            out.__dict__["valid"] = build("valid_links", lambda: valid_links(out.links, out.erp, out.web))
+            out.__dict__["consolidated"] = build("consolidated", lambda: consolidate(out.erp, out.links, out.web))
         if "revenue" in names:
             out.__dict__["revenue"] = build("revenue", lambda: product_revenue(out.consolidated, self.profile))
             out.__dict__["_revenue_is_staged"] = True
@@ -219,6 +224,17 @@ def expected_vs_actual(targets: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def input_files(spark: SparkSession, ex: Extracts) -> str:
+    """A digest of the names, sizes and times of all files that a run reads."""
+    conf, path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    seen = []
+    for name in sorted({f for df in (ex.erp, ex.shop, ex.links) for f in df.inputFiles()}):
+        file = path(name)
+        status = file.getFileSystem(conf).getFileStatus(file)
+        seen.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()
+
+
 def input_fingerprint(root: str, profile: Profile) -> str:
     return hashlib.sha1(f"{root}|{profile.name}".encode()).hexdigest()[:16]
 
@@ -275,6 +291,10 @@ def run(spark: SparkSession, ex: Extracts, profile: Profile = RANKED, stage_root
     store = StageStore(spark, stage_root)
     if ex.landed_files is not None:
         check_inputs(ex, f"{stage_root}/_audit")
+    files = input_files(spark, ex)
+    resume = resume and store.is_complete("_inputs") and store.read("_inputs").first()[0] == files
+    if not resume:
+        store.write(spark.createDataFrame([(files,)], "files string"), "_inputs")
     staged = Reconciliation(ex, profile).staged(store, resume=resume, until=until)
     done = [n for n in STAGE_ORDER if store.is_complete(n)]
     if until is not None and until != STAGE_ORDER[-1]:

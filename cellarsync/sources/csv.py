@@ -48,10 +48,13 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None, bom: bool
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
-    """Read CSV with a declared schema; header names are not trusted, so a BOM is harmless."""
+    """Read CSV with a declared schema; header names are not trusted, so a BOM is harmless.
+
+    A record that doesn't fit the schema stops the read.
+    """
     # An unquoted empty field reads as null; a sentinel null marker keeps a quoted "" as empty text.
     reader = spark.read.options(**DIALECT).option("multiLine", str(multiline).lower()).option("nullValue", "\u0000")
-    reader = reader.option("enforceSchema", "true").option("mode", "PERMISSIVE")
+    reader = reader.option("enforceSchema", "true").option("mode", "FAILFAST")
     df = reader.schema(schema).csv(path)
     first = df.columns[0]
     if df.schema[first].dataType.simpleString() == "string":

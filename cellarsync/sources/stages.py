@@ -1,21 +1,24 @@
-"""Named stage tables that replace their previous version.
+"""Named stage tables, of which the latest complete version counts.
 
-A stage is a Parquet folder written in overwrite mode.  The folder counts as
-complete only once the job commit has written its ``_SUCCESS`` marker, so a
-stage interrupted half way is never reused: a rerun rebuilds it, replacing
-the partial files.  Paths may be on any Hadoop-compatible file system.
+Each write makes a new Parquet folder under the stage's name, so results that were
+returned earlier stay readable.  A version is complete once the job commit has written
+its ``_SUCCESS`` marker; one that was interrupted half way is never read.  Paths may be on
+any Hadoop-compatible file system.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions under ``path``, oldest first."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    found = jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    marks = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return sorted(str(m.getPath().getParent()) for m in marks or [])
 
 
 class StageStore:
@@ -29,16 +32,17 @@ class StageStore:
         return f"{self.root}/{name}"
 
     def is_complete(self, name: str) -> bool:
-        return _fs_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return bool(_complete_versions(self.spark, self.path(name)))
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as stage ``name``, replacing any previous version, and read it back."""
+        """Write ``df`` as the latest version of stage ``name`` and read it back."""
         self.spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        path = f"{self.path(name)}/version-{time.time_ns():020d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(_complete_versions(self.spark, self.path(name))[-1])
 
     def reuse_or_build(self, name: str, build, resume: bool = True) -> DataFrame:
         """Reuse a complete stage when resuming, else build and write it."""

@@ -27,13 +27,16 @@ from cellarsync.streaming.upsert import UpsertTable, run_upsert_stream
 
 def landed_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` landing under ``folder``."""
-    glob = glob or f"{table}*.parquet"
-    schema = SCHEMAS.get(table) or spark.read.parquet(f"{folder.rstrip('/')}/{glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream the Parquet files of ``table`` landing under ``folder``, be they files or folders of part files.
+
+    Fails if there is none at the start.
+    """
+    path = f"{folder.rstrip('/')}/{glob or f'{table}*.parquet'}"
+    there = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(SCHEMAS.get(table) or there)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _best_per_key(cands: DataFrame, key: str, order: list, payload: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -53,8 +54,31 @@ def test_resume_rebuilds_incomplete_stage(spark, sf001):
     ex = read_extracts(spark, sf001)
     root = tempfile.mkdtemp(prefix="resume-")
     pipeline.run(spark, ex, RANKED, stage_root=root, resume=False, until="consolidated")
-    os.remove(f"{root}/consolidated/_SUCCESS")  # as if the stop hit while this stage was being written
+    os.remove(glob.glob(f"{root}/consolidated/*/_SUCCESS")[0])  # as if the stop hit while this stage was being written
     resumed = pipeline.run(spark, ex, RANKED, stage_root=root, resume=True)
     fresh = pipeline.run(spark, ex, RANKED, stage_root=tempfile.mkdtemp(prefix="fresh-"), resume=False)
     assert_same_rows(resumed.run.scored.collect(), fresh.run.scored.collect())
     assert "consolidated" in resumed.completed and "scores" in resumed.completed
+
+
+def test_changed_input_is_not_answered_from_old_stages(spark, sf001):
+    folder, stages = tempfile.mkdtemp(prefix="input-"), tempfile.mkdtemp(prefix="stages-")
+    for table in ("erp_stock", "shop_posts", "product_links", "landed_files", "run_targets"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    before = pipeline.run(spark, read_extracts(spark, folder), RANKED, stage_root=stages).run.scored
+    n = before.count()
+    half = spark.read.parquet(f"{sf001}/erp_stock.parquet").where("erp_line_id % 2 = 0")
+    half.write.mode("overwrite").parquet(f"{folder}/erp_stock.parquet")
+    after = pipeline.run(spark, read_extracts(spark, folder), RANKED, stage_root=stages).run.scored
+    fresh = pipeline.run(spark, read_extracts(spark, folder), RANKED, stage_root=tempfile.mkdtemp(prefix="fresh-")).run.scored
+    assert_same_rows(after.collect(), fresh.collect())
+    assert before.count() == n > after.count()  # the earlier result stays readable
+
+
+def test_doubled_catalog_rows_fail_the_staged_gate(spark, monkeypatch):
+    real = pipeline.consolidate
+    monkeypatch.setattr(pipeline, "consolidate", lambda *tables: real(*tables).unionByName(real(*tables)))
+    root = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(QualityGateError, match="row_count_equal"):
+        pipeline.run(spark, _tiny(spark, "7.5"), RANKED, stage_root=f"{root}/stages", export_root=f"{root}/exports")
+    assert not os.path.exists(f"{root}/exports")

@@ -137,12 +137,12 @@ def test_join_coverage_threshold(spark, unknown, pct, passed):
     assert (row.pct_bad_web, row.passed) == (pct, passed)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_quartiles_both_paths_agree_with_sorting(spark, limit):
+@pytest.mark.parametrize("most", [[], [12.5 + i / 1e6 for i in range(3000)]])
+def test_quartiles_agree_with_sorting(spark, most):
     import random
 
     rng = random.Random(7)
-    prices = [round(rng.uniform(0.5, 400), 2) for _ in range(500)] + [12.5] * 40 + [1e6]
+    prices = [round(rng.uniform(0.5, 400), 2) for _ in range(500)] + [12.5] * 40 + [1e6] + most
     ordered = sorted(prices)
 
     def exact(p):
@@ -151,7 +151,7 @@ def test_quartiles_both_paths_agree_with_sorting(spark, limit):
         return ordered[lo] + (pos - lo) * (ordered[hi] - ordered[lo])
 
     row = exact_quantiles(_revenue(spark, prices), "unit_price", [0.25, 0.5, 0.75], ["a", "b", "c"],
-                          buckets=16, single_task_limit=limit).first()
+                          buckets=16).first()
     assert [round(row.a, 9), round(row.b, 9), round(row.c, 9)] == [round(exact(p), 9) for p in (0.25, 0.5, 0.75)]
 
 
@@ -172,3 +172,12 @@ def test_shape_and_dispersion_gates(spark):
     assert not quality.dispersion_check(flat).first().passed
     spread = spark.createDataFrame([(10.0, 2.0)], "mean_price double, std_price double")
     assert quality.dispersion_check(spread).first().passed
+
+
+def test_line_breaks_and_numbers_out_of_range_are_not_read(spark):
+    from cellarsync.functions.text import normalize_text, parse_double, parse_whole
+
+    rows = spark.createDataFrame([("12\n",), ("A \n",), ("1e999",), ("-1e999",), (" 7 ",)], "c string")
+    got = [tuple(r) for r in rows.select(normalize_text("c"), parse_double("c"), parse_whole("c")).collect()]
+    assert got == [("12\n", None, None), ("A \n", None, None), ("1e999", None, None), ("-1e999", None, None), ("7", 7.0, 7)]
+    assert [r[0] for r in rows.select(parse_double(rows.c)).collect()] == [None] * 4 + [7.0]

@@ -68,3 +68,16 @@ def test_compacted_table_reads_the_same(spark, sf001):
     from cellarsync.operators.clean import clean_links
 
     assert_same_rows(links, clean_links(read_extracts(spark, sf001, with_logs=False).links).collect())
+
+
+def test_streams_read_tables_that_are_folders(spark, sf001):
+    import tempfile
+
+    from cellarsync.streaming.jobs import maintain_clean_table
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    raw = spark.read.parquet(f"{sf001}/erp_stock.parquet")
+    raw.repartition(3).write.parquet(f"{landing}/erp_stock.parquet")
+    whole, parts = (maintain_clean_table(spark, folder, "erp", state_root=tempfile.mkdtemp(prefix="state-")).count()
+                    for folder in (sf001, landing))
+    assert whole == parts > 0
