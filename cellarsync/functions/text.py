@@ -4,9 +4,9 @@ Cells arrive as text exactly as typed.  These helpers turn them into typed
 columns with JVM-side expressions only, so they stay inside whole-stage
 codegen:
 
-* trimming by regular expression, either of Unicode space separators only
-  (SQL ``TRIM`` style: space and no-break space go, tabs stay) or of every
-  Unicode whitespace character (Python ``str.strip`` style);
+* trimming either of Unicode space separators only (SQL ``TRIM`` style: space
+  and no-break space go, tabs stay) or of every Unicode whitespace character
+  (Python ``str.strip`` style);
 * placeholder tokens (``''``, ``'nan'``, ...) mapped to null, exactly or
   ignoring case;
 * numbers accepted only in plain decimal or scientific notation, so
@@ -21,8 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing Unicode space separators (space, no-break space, ...).
-SPACE_SEPARATORS = r"^\p{Zs}+|\p{Zs}+\z"
+# Unicode space separators (space, no-break space, ...).
+SPACE_SEPARATORS = "\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
+# Unicode whitespace of any kind: tabs, line breaks and the information separators besides.
+WHITESPACE = SPACE_SEPARATORS + "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\u2028\u2029"
 # Leading/trailing Unicode whitespace of any kind, tabs and line breaks included,
 # plus the information separators that Python's str.strip also removes.
 ANY_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
@@ -32,7 +34,10 @@ NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 @dataclass(frozen=True)
 class TextRule:
-    """How one text cell is normalised: what is trimmed and what counts as null."""
+    """How one text cell is normalised: which characters are trimmed and what counts as null.
+
+    Null tokens are no numbers, so number cells needn't be compared with them.
+    """
 
     trim: str | None = SPACE_SEPARATORS
     null_tokens: tuple[str, ...] = ("",)
@@ -43,7 +48,7 @@ class TextRule:
 
 
 SQL_TRIM = TextRule()
-PYTHON_STRIP = TextRule(trim=ANY_WHITESPACE, null_tokens=("",), null_tokens_any_case=("nan",))
+PYTHON_STRIP = TextRule(trim=WHITESPACE, null_tokens=("",), null_tokens_any_case=("nan",))
 RAW = TextRule(trim=None, null_tokens=())
 
 
@@ -57,35 +62,38 @@ def column_ref(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def trim_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
+    c = f"CAST({expr} AS STRING)"
+    return c if rule.trim is None else f"trim(BOTH {sql_literal(rule.trim)} FROM {c})"
+
+
 def text_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
     """SQL for a normalised text cell: trimmed, placeholder tokens as null."""
-    c = f"CAST({expr} AS STRING)"
-    if rule.trim is not None:
-        c = f"regexp_replace({c}, {sql_literal(rule.trim)}, '')"
-    conds = []
-    if rule.null_tokens:
-        conds.append(f"{c} IN ({', '.join(sql_literal(t) for t in rule.null_tokens)})")
+    c = trim_sql(expr, rule)
     if rule.null_tokens_any_case:
-        conds.append(f"lower({c}) IN ({', '.join(sql_literal(t.lower()) for t in rule.null_tokens_any_case)})")
-    if not conds:
-        return c
-    return f"CASE WHEN {' OR '.join(conds)} THEN NULL ELSE {c} END"
+        listed = ", ".join(sql_literal(t.lower()) for t in rule.null_tokens_any_case)
+        c = f"CASE WHEN lower({c}) NOT IN ({listed}) THEN {c} END"
+    for token in rule.null_tokens:
+        c = f"nullif({c}, {sql_literal(token)})"
+    return c
+
+
+def number_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
+    """SQL for the text of a number cell, empty when the cell is no plain number."""
+    return f"regexp_extract({trim_sql(expr, rule)}, {sql_literal(NUMBER)}, 0)"
 
 
 def double_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
-    t = text_sql(expr, rule)
-    number = f"CASE WHEN {t} RLIKE {sql_literal(NUMBER)} THEN try_cast({t} AS DOUBLE) END"
+    number = f"try_cast({number_sql(expr, rule)} AS DOUBLE)"
     return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
 
 
 def whole_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
-    t = text_sql(expr, rule)
-    return f"CASE WHEN {t} RLIKE {sql_literal(NUMBER)} THEN try_cast(try_cast({t} AS DECIMAL(38,0)) AS BIGINT) END"
+    return f"try_cast(try_cast({number_sql(expr, rule)} AS DECIMAL(38,0)) AS BIGINT)"
 
 
 def unreadable_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
-    t = text_sql(expr, rule)
-    return f"({t} IS NOT NULL AND NOT ({t} RLIKE {sql_literal(NUMBER)}))"
+    return f"coalesce(NOT ({text_sql(expr, rule)} RLIKE {sql_literal(NUMBER)}), FALSE)"
 
 
 # Each helper below accepts a column name (built as one SQL expression, a single
@@ -101,7 +109,7 @@ def normalize_text(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
         return F.expr(text_sql(column_ref(col), rule))
     c = col.cast("string")
     if rule.trim is not None:
-        c = F.regexp_replace(c, rule.trim, "")
+        c = F.trim(c, F.lit(rule.trim))
     is_null = F.lit(False)
     if rule.null_tokens:
         is_null = is_null | c.isin(list(rule.null_tokens))

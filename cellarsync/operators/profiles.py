@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from cellarsync.functions.text import ANY_WHITESPACE, PYTHON_STRIP, RAW, SQL_TRIM, TextRule
+from cellarsync.functions.text import PYTHON_STRIP, RAW, SQL_TRIM, WHITESPACE, TextRule
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,8 @@ AUDITED_KEY_TOKENS = ("", "nan", "None", "<NA>")
 
 AUDITED = Profile(
     name="audited",
-    web_key_text=TextRule(trim=ANY_WHITESPACE, null_tokens=AUDITED_KEY_TOKENS),
-    web_type_text=TextRule(trim=ANY_WHITESPACE, null_tokens=("",)),
+    web_key_text=TextRule(trim=WHITESPACE, null_tokens=AUDITED_KEY_TOKENS),
+    web_type_text=TextRule(trim=WHITESPACE, null_tokens=("",)),
     web_status_text=RAW,
     fractional_sales=True,
     keep_negative_revenue=True,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.functions.frames import with_row
+from cellarsync.operators.reconcile import join_coverage
 from cellarsync.operators.segment import ORDINARY, PREMIUM
 
 CHECK_COLUMNS = ["check_name", "severity", "observed", "passed"]
@@ -116,6 +117,52 @@ def dispersion_check(stats: DataFrame) -> DataFrame:
     return _as_check_rows(obs, {"std_not_zero": ERROR})
 
 
+def coverage_check(coverage: DataFrame) -> DataFrame:
+    """Link keys without a counterpart, as ``join_coverage`` counts them; passes while it does."""
+    return coverage.select(
+        F.lit("join_coverage").alias("check_name"), F.lit(ERROR).alias("severity"),
+        (F.col("bad_join_erp") + F.col("bad_join_web")).alias("observed"), "passed")
+
+
+def audited_gates(run, inputs: DataFrame) -> DataFrame:
+    """One row ``(check_name, observed, passed)`` per gate of an audited run.
+
+    ``inputs`` are the checked landed files; ``run`` has the run's tables.  Counts of faults
+    must be 0, row counts above 0, the share of web keys without a product 5% at most, and
+    the price deviation neither null nor 0.
+    """
+    def keys(df: DataFrame, key: str, *required: str) -> DataFrame:
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in required), F.lit(0))
+        return df.agg((F.count("*") - F.count_distinct(key)).alias("surplus"), nulls.alias("nulls"))
+
+    clean = (keys(run.erp, "product_id", "product_id", "price", "stock_quantity")
+             .unionByName(keys(run.web, "sku", "sku", "post_title", "total_sales"))
+             .unionByName(keys(run.links, "product_id", "product_id", "id_web")))
+    usable = F.count_distinct(F.when(F.col("accepted") & F.col("source").isin("erp", "shop", "links"), F.col("source")))
+    one = (
+        inputs.agg((F.lit(3) - usable).alias("inputs"))
+        .transform(with_row, clean.agg(F.sum("surplus").alias("duplicate_keys"), F.sum("nulls").alias("missing_values")))
+        .transform(with_row, join_coverage(run.links, run.erp, run.web).select(
+            F.col("bad_join_erp").alias("erp_orphans"), F.col("pct_bad_web").alias("web_orphan_pct")))
+        .transform(with_row, run.valid.agg(F.count("*").alias("valid_links")))
+        .transform(with_row, run.consolidated.agg(F.count("*").alias("joined_rows")))
+        .transform(with_row, run.revenue.agg(
+            F.count("*").alias("revenue_rows"), F.count_if(F.col("revenue") < 0).alias("negative_revenue")))
+        .transform(with_row, run.stats.select("std_price"))
+        .transform(with_row, run.scored.agg(F.count_if(F.col("segment").isin(PREMIUM, ORDINARY)).alias("_segmented")))
+        .withColumn("segments_complete", F.abs(F.col("revenue_rows") - F.col("_segmented")))
+    )
+    observed = F.col("observed")
+    rules = {"web_orphan_pct": observed <= 5, "valid_links": observed > 0, "joined_rows": observed > 0,
+             "revenue_rows": observed > 0, "std_price": F.coalesce(observed != 0, F.lit(False))}
+    names = [c for c in one.columns if c != "_segmented"]
+    body = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in names)
+    passed = observed == 0
+    for name, rule in rules.items():
+        passed = F.when(F.col("check_name") == name, rule).otherwise(passed)
+    return one.selectExpr(f"stack({len(names)}, {body}) AS (check_name, observed)").withColumn("passed", passed)
+
+
 def quality_report(stages: dict[str, DataFrame]) -> DataFrame:
     """Union the check rows of several stages, tagged with the stage name."""
     out = None

@@ -2,8 +2,10 @@
 
 All joins are single-column equi-joins on ``product_id`` or ``id_web = sku``.
 SKUs compare as exact text.  Semi and anti joins are written as such so the
-planner never builds an outer join just to test for a match; adaptive
-execution picks the join algorithm and splits skewed keys at run time.
+planner never builds an outer join just to test for a match.  Adaptive
+execution picks the join algorithm at run time.  It splits frequent keys where
+the joined tables are read from files, as in staged runs; tables straight from
+deduplication keep their partitioning, which saves a shuffle but isn't split.
 """
 
 from __future__ import annotations
@@ -179,3 +181,21 @@ def link_key_repairs(links: DataFrame, web: DataFrame) -> DataFrame:
     repair = (F.when(spaced & decimal, "whitespace_and_decimal").when(spaced, "whitespace")
               .otherwise("trailing_decimal"))
     return matched.select("product_id", "id_web", "matching_sku", repair.alias("repair"))
+
+
+def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Products whose set of web keys differs between two landings of the link table.
+
+    Both take clean candidate links (product_id, id_web), in which rows can repeat.
+    """
+    def pairs(links: DataFrame, old: int) -> DataFrame:
+        return links.select(*LINK_COLUMNS, F.lit(old).alias("_old"), F.lit(1 - old).alias("_new"))
+
+    changed = pairs(before, 1).unionByName(pairs(after, 0)).groupBy(*LINK_COLUMNS).agg(
+        F.max("_old").alias("_old"), F.max("_new").alias("_new")).where("_old != _new")
+    listed = changed.groupBy("product_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("_old") == 1, F.col("id_web")))).alias("removed_ids"),
+        F.array_sort(F.collect_list(F.when(F.col("_new") == 1, F.col("id_web")))).alias("added_ids"))
+    change = (F.when(F.size("removed_ids") == 0, "added").when(F.size("added_ids") == 0, "removed")
+              .otherwise("re-pointed"))
+    return listed.select("product_id", change.alias("change"), "removed_ids", "added_ids")

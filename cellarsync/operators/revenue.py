@@ -73,6 +73,27 @@ def top_revenue_products(revenue: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def core_revenue_products(revenue: DataFrame, share: float = 0.8, block: int = 100_000) -> DataFrame:
+    """The fewest best sellers that bring in ``share`` of all revenue.
+
+    Revenue is summed per block of ranks first; only blocks that begin below the share are
+    then summed row by row, each in a task of its own.
+    """
+    from pyspark.sql import Window
+
+    ranked = revenue_ranking(revenue).select("revenue_rank", "product_id", "revenue").withColumns({
+        "_block": F.floor((F.col("revenue_rank") - 1) / block), "_money": F.col("revenue").cast(MONEY)})
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    sums = ranked.groupBy("_block").agg(F.sum("_money").alias("_sum"))
+    sums = sums.withColumn("_above", F.coalesce(F.sum("_sum").over(before), F.lit(0).cast(MONEY)))
+    sums = sums.transform(with_row, sums.agg(F.sum("_sum").cast("double").alias("_total")))
+    sums = sums.where(F.col("_above") < share * F.col("_total")).drop("_sum")
+    within = Window.partitionBy("_block").orderBy("revenue_rank")
+    taken = ranked.join(sums, "_block").withColumn("_upto", F.col("_above") + F.sum("_money").over(within))
+    return taken.where((F.col("_upto") - F.col("_money")).cast("double") < share * F.col("_total")).select(
+        "revenue_rank", "product_id", "revenue", (F.col("_upto").cast("double") / F.col("_total")).alias("cumulative_share"))
+
+
 def revenue_by_product_grouped(revenue: DataFrame) -> DataFrame:
     """Group by (product_id, post_title): first price, summed units and revenue."""
     return (

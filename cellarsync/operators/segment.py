@@ -117,3 +117,15 @@ def segment_metrics(scored: DataFrame, stats: DataFrame) -> DataFrame:
 def split_segments(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The premium and ordinary rows as two tables."""
     return scored.filter(F.col("segment") == PREMIUM), scored.filter(F.col("segment") == ORDINARY)
+
+
+def score_changes(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Products whose presence, revenue or segment differs between two runs' scored rows."""
+    def side(scored: DataFrame, name: str) -> DataFrame:
+        return scored.select("product_id", F.col("revenue").alias(f"{name}_revenue"),
+                             F.col("segment").alias(f"{name}_segment"))
+
+    both = side(first, "first").join(side(final, "final"), "product_id", "full")
+    same = (F.col("first_revenue").eqNullSafe(F.col("final_revenue"))
+            & F.col("first_segment").eqNullSafe(F.col("final_segment")))
+    return both.where(~same).select("product_id", "first_revenue", "first_segment", "final_revenue", "final_segment")

@@ -3,17 +3,26 @@
 Consolidated and revenue tables are written as Parquet sorted across files;
 premium and ordinary segments as CSV sorted by price.  Every output replaces
 the previous run's, and the returned manifest counts rows from the written
-files, not from the plan.
+files, not from the plan.  An audited run publishes its catalog as workbooks and a
+dashboard besides, each time in a new folder that its manifest names.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.functions.frames import with_row
+from cellarsync.operators.reconcile import CONSOLIDATED_COLUMNS
 from cellarsync.operators.revenue import revenue_order
 from cellarsync.operators.segment import ORDINARY, PREMIUM
+from cellarsync.session import materialize
+from cellarsync.sources.audit import write_audit
 from cellarsync.sources.csv import read_csv, write_csv
+from cellarsync.sources.stages import StageStore
+from cellarsync.sources.workbook import write_workbooks
 
 CONSOLIDATED_ORDER = ["product_id"]
 
@@ -60,3 +69,38 @@ def export_results(run, root: str, bom: bool = False) -> DataFrame:
                                 F.col("rows_written").alias("rows")))
     )
     return counts
+
+
+def publish_audited(run, targets: DataFrame, gates: DataFrame, store: StageStore) -> DataFrame:
+    """Publish a run's six outputs and its gate report; returns (output, rows, path).
+
+    Consolidated rows become workbooks; revenue, both segments and the dashboard CSV with a
+    header; the summary one JSON record.  The manifest is the last to be written, so the
+    previous run's outputs count until all new ones are complete.
+    """
+    from cellarsync.plans.pipeline import expected_vs_actual
+
+    spark, root = store.spark, store.path(f"_exports/published-{time.time_ns():020d}")
+    books = write_workbooks(run.consolidated, f"{root}/consolidated", CONSOLIDATED_COLUMNS, sheet="catalog",
+                            prefix="catalog", order_by=CONSOLIDATED_ORDER)
+    write_csv(run.revenue, f"{root}/revenue", order_by=revenue_order())
+    segments = export_segment_csvs(run.scored, root)
+    figures = materialize(run.actual_figures(), "figures")
+    dashboard = materialize(expected_vs_actual(targets, figures), "dashboard")
+    write_csv(dashboard, f"{root}/dashboard", order_by=["metric"])
+    write_audit(dashboard.agg(F.collect_list(F.struct("*")).alias("dashboard")).transform(
+        with_row, figures.agg(F.collect_list(F.struct("*")).alias("actual_figures"))), f"{root}/summary")
+    write_audit(gates, f"{root}/gates")
+
+    def line(output: str, rows: DataFrame, count=F.count("*")) -> DataFrame:
+        return rows.agg(F.coalesce(count, F.lit(0)).cast("bigint").alias("rows")).select(F.lit(output).alias("output"), "rows")
+
+    manifest = (
+        line("consolidated", books, F.sum("rows"))
+        .unionByName(line("revenue", read_csv(spark, f"{root}/revenue", ddl(run.revenue))))
+        .unionByName(segments.select(F.when(F.col("segment") == PREMIUM, "premium").otherwise("ordinary").alias("output"),
+                                     F.col("rows_written").alias("rows")))
+        .unionByName(line("dashboard", read_csv(spark, f"{root}/dashboard", ddl(dashboard))))
+        .unionByName(line("summary", spark.read.text(f"{root}/summary")))
+    )
+    return store.write(manifest.withColumn("path", F.concat(F.lit(f"{root}/"), "output")), "published")

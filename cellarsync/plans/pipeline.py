@@ -2,25 +2,29 @@
 
 :class:`Reconciliation` holds the lazy DataFrame of every stage of one run
 under one profile, so Catalyst can plan any subset of them.  :func:`run`
-executes the run the way a scheduled job does: check the landed files, stage
-each table (reusing stages a stopped run already completed), gate, and only
-then export.  A failed error gate raises before anything is exported.
+executes the run the way a scheduled job does: check the landed files, then take
+stage after stage: write its tables (or reuse those that a stopped run completed)
+and run its gates before the next stage starts.  A failed error gate ends the run
+there, and only a run that passed them all is exported.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsync.functions.frames import with_row
 from cellarsync.operators import profiling, quality
 from cellarsync.operators.clean import clean_erp, clean_links, clean_web, type_web, web_valid
 from cellarsync.operators.profiles import AUDITED, FIRST_SEEN, RANKED, Profile
-from cellarsync.operators.reconcile import CONSOLIDATED_COLUMNS, consolidate, valid_links
+from cellarsync.operators.reconcile import CONSOLIDATED_COLUMNS, consolidate, join_coverage, valid_links
 from cellarsync.operators.revenue import money_sum, product_revenue
 from cellarsync.operators.segment import ORDINARY, PREMIUM, price_quartiles, price_stats, score
 from cellarsync.session import ensure_checkpoint_dir
@@ -38,9 +42,14 @@ SCORED_COLUMNS = {
                 "std_price", "z_score", "segment"],
 }
 
-STAGE_ORDER = ["erp_clean", "web_clean", "links_clean", "valid_links", "consolidated", "revenue", "scores"]
+# Tables of a run in the order they are written, with the attribute that holds each.
 STAGE_ATTR = {"erp_clean": "erp", "web_clean": "web", "links_clean": "links", "valid_links": "valid",
               "consolidated": "consolidated", "revenue": "revenue", "scores": "scored"}
+STAGE_ORDER = list(STAGE_ATTR)
+CLEAN_TABLES = STAGE_ORDER[:3]
+# Stages with gates of their own, by the last table that each writes.
+GATED_STAGES = {"erp_clean": "erp", "web_clean": "web", "links_clean": "links", "consolidated": "join",
+                "scores": "scores"}
 
 
 def run_concurrently(tasks: list) -> list:
@@ -103,75 +112,69 @@ class Reconciliation:
     def scored(self) -> DataFrame:
         return self.scored_from_revenue()
 
-    def stage_frames(self) -> dict:
-        """Builders of each stage table, in run order."""
-        return {
-            "erp_clean": lambda: self.erp,
-            "web_clean": lambda: self.web,
-            "links_clean": lambda: self.links,
-            "valid_links": lambda: self.valid,
-            "consolidated": lambda: self.consolidated,
-            "revenue": lambda: self.revenue,
-            "scores": lambda: self.scored,
-        }
+    def _write_table(self, store: StageStore, name: str, reuse: bool) -> None:
+        """Read table ``name`` from ``store`` from now on, after writing it unless it may be reused."""
+        attr = STAGE_ATTR[name]
+        self.__dict__[attr] = store.reuse_or_build(name, lambda: getattr(self, attr), reuse)
+        if name == "revenue":
+            self.__dict__["_revenue_is_staged"] = True
 
     def staged(self, store: StageStore, resume: bool = True, until: str | None = None) -> "Reconciliation":
-        """A copy whose stages are read from ``store``, building the missing ones in order.
+        """A copy whose tables are read from ``store``, building the missing ones in order.
 
         The three clean tables are independent, so they are written as
-        concurrent Spark jobs; later stages read the written tables.  The
-        valid links don't come from the consolidated table, which is checked
-        against them.  Once a stage is built anew, so are all after it.
+        concurrent Spark jobs; later tables come from the written ones, which
+        Spark can split where a join key is frequent.  The valid links don't
+        come from the consolidated table, which is checked against them.  Once
+        a table is built anew, so are all after it.
         """
         out = Reconciliation(self.ex, self.profile)
         names = STAGE_ORDER[: STAGE_ORDER.index(until) + 1] if until else STAGE_ORDER
-
-        clean = [n for n in ("erp_clean", "web_clean", "links_clean") if n in names]
-        reuse = [resume]
-
-        def build(name: str, frame) -> DataFrame:
-            if name not in clean:
-                reuse[0] = reuse[0] and store.is_complete(name)
-            return store.reuse_or_build(name, frame, reuse[0])
-
-        whole = all(store.is_complete(n) for n in clean)
-        builders = {"erp_clean": lambda: self.erp, "web_clean": lambda: self.web, "links_clean": lambda: self.links}
-        for name, frame in zip(clean, run_concurrently([lambda n=n: build(n, builders[n]) for n in clean])):
-            out.__dict__[STAGE_ATTR[name]] = frame
-        reuse[0] = resume and whole
-        if "consolidated" in names or "valid_links" in names:
-            out.__dict__["valid"] = build("valid_links", lambda: valid_links(out.links, out.erp, out.web))
-            out.__dict__["consolidated"] = build("consolidated", lambda: consolidate(out.erp, out.links, out.web))
-        if "revenue" in names:
-            out.__dict__["revenue"] = build("revenue", lambda: product_revenue(out.consolidated, self.profile))
-            out.__dict__["_revenue_is_staged"] = True
-        if "scores" in names:
-            out.__dict__["scored"] = build("scores", lambda: out.scored_from_revenue())
+        clean = [n for n in names if n in CLEAN_TABLES]
+        reuse = resume and all(store.is_complete(n) for n in clean)
+        run_concurrently([lambda n=n: out._write_table(store, n, resume) for n in clean])
+        for name in names[len(clean):]:
+            reuse = reuse and store.is_complete(name)
+            out._write_table(store, name, reuse)
         return out
 
+    def write_stages(self, store: StageStore, resume: bool = False, until: str | None = None) -> Iterator[str]:
+        """Write the run's tables in order; yield each gated stage once it is written, before the next starts."""
+        for name in STAGE_ORDER[: STAGE_ORDER.index(until or STAGE_ORDER[-1]) + 1]:
+            resume = resume and store.is_complete(name)
+            self._write_table(store, name, resume)
+            if name in GATED_STAGES:
+                yield GATED_STAGES[name]
+
     def scored_from_revenue(self) -> DataFrame:
         with_q = self.profile.premium_needs_fence
         return score(self.scoring_input, self.profile, with_quartiles=with_q).select(
             *SCORED_COLUMNS[self.profile.name])
 
-    def quality_report(self) -> DataFrame:
-        """Every gate of the run as check rows.
+    def stage_checks(self, stage: str) -> DataFrame:
+        """The check rows of one stage.
 
-        The audited rules add the shape of each published table and a
+        The audited rules add join coverage, the shape of each published table and a
         non-zero price deviation to the checks every rule set runs.
         """
-        stages = {
-            "erp": [quality.erp_checks(self.erp)],
-            "web": [quality.web_checks(self.web)],
-            "links": [quality.link_checks(self.links)],
-            "join": [quality.join_checks(self.valid, self.erp, self.web, self.consolidated)],
-            "scores": [quality.score_checks(self.revenue, self.scored)],
-        }
-        if self.profile is AUDITED:
-            stages["join"].append(quality.table_shape_checks(self.consolidated, CONSOLIDATED_COLUMNS))
-            stages["scores"].append(quality.table_shape_checks(self.scored, SCORED_COLUMNS["audited"]))
-            stages["scores"].append(quality.dispersion_check(self.stats))
-        return quality.quality_report(stages)
+        audited = self.profile is AUDITED
+        if stage == "erp":
+            checks = [quality.erp_checks(self.erp)]
+        elif stage == "web":
+            checks = [quality.web_checks(self.web)]
+        elif stage == "links":
+            checks = [quality.link_checks(self.links)]
+        elif stage == "join":
+            checks = [quality.join_checks(self.valid, self.erp, self.web, self.consolidated)]
+            if audited:
+                checks += [quality.coverage_check(join_coverage(self.links, self.erp, self.web)),
+                           quality.table_shape_checks(self.consolidated, CONSOLIDATED_COLUMNS)]
+        else:
+            checks = [quality.score_checks(self.revenue, self.scored)]
+            if audited:
+                checks += [quality.table_shape_checks(self.scored, SCORED_COLUMNS["audited"]),
+                           quality.dispersion_check(self.stats)]
+        return quality.quality_report({stage: checks})
 
     def summary(self) -> DataFrame:
         """The seven headline figures of the run, as one row."""
@@ -225,13 +228,19 @@ def expected_vs_actual(targets: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def input_files(spark: SparkSession, ex: Extracts) -> str:
-    """A digest of the names, sizes and times of all files that a run reads."""
+    """A digest of what a run reads: names, sizes and times of the files, and how rows are chosen from them.
+
+    Tables that don't come from files get another digest each time.
+    """
     conf, path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     seen = []
-    for name in sorted({f for df in (ex.erp, ex.shop, ex.links) for f in df.inputFiles()}):
-        file = path(name)
-        status = file.getFileSystem(conf).getFileStatus(file)
-        seen.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    for df in (ex.erp, ex.shop, ex.links):
+        files = sorted(df.inputFiles())
+        seen.append(re.sub(r"#\d+L?", "", df._jdf.queryExecution().optimizedPlan().toString()) if files else uuid.uuid4().hex)
+        for name in files:
+            file = path(name)
+            status = file.getFileSystem(conf).getFileStatus(file)
+            seen.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha256("\n".join(seen).encode()).hexdigest()
 
 
@@ -249,7 +258,7 @@ def default_stage_root(spark: SparkSession, root: str, profile: Profile) -> str:
 class RunResult:
     run: Reconciliation
     report: DataFrame
-    summary: DataFrame
+    summary: DataFrame | None
     exports: DataFrame | None = None
     completed: list[str] = field(default_factory=list)
 
@@ -275,35 +284,51 @@ def check_inputs(ex: Extracts, audit_root: str | None = None) -> DataFrame:
     return checked
 
 
+def gate_stages(run: Reconciliation, store: StageStore, resume: bool = False, until: str | None = None,
+                enforce: bool = True) -> DataFrame:
+    """Write a run's stages, each followed by its gates; return all check rows, which are also written.
+
+    With ``enforce``, a failed error check ends the run before the next stage starts.
+    """
+    spark, rows, path = store.spark, [], store.path("_audit/quality_report")
+
+    def report(found: list[Row]) -> DataFrame:
+        return spark.createDataFrame(found, REPORT_SCHEMA)
+
+    for stage in run.write_stages(store, resume, until):
+        checks = run.stage_checks(stage).collect()  # a handful of counts
+        rows += checks
+        if enforce and any(r["severity"] == quality.ERROR and not r["passed"] for r in checks):
+            write_audit(report(rows), path)
+            quality.enforce(report(checks))
+    write_audit(report(rows), path)
+    return report(rows)
+
+
 def run(spark: SparkSession, ex: Extracts, profile: Profile = RANKED, stage_root: str | None = None,
         export_root: str | None = None, resume: bool = True, until: str | None = None,
-        enforce_gates: bool | None = None) -> RunResult:
+        enforce_gates: bool | None = None, store: StageStore | None = None) -> RunResult:
     """Execute one reconciliation run.
 
-    Stages are written under ``stage_root`` and reused when a stopped run is
-    restarted with ``resume``.  ``until`` stops after the named stage.  Error
-    gates stop the run before export (by default for ``ranked`` only; the
-    other profiles report their gates).
+    Stages are written under ``stage_root``, or to ``store``, and reused when a stopped run is
+    restarted with ``resume`` over unchanged input.  ``until`` stops after the
+    named table.  A failed error gate ends the run right after its stage (by
+    default for ``ranked`` only; the other profiles report their gates).
     """
     from cellarsync.plans.exports import export_results
 
-    stage_root = stage_root or default_stage_root(spark, "adhoc", profile)
-    store = StageStore(spark, stage_root)
+    store = store or StageStore(spark, stage_root or default_stage_root(spark, "adhoc", profile))
     if ex.landed_files is not None:
-        check_inputs(ex, f"{stage_root}/_audit")
+        check_inputs(ex, store.path("_audit"))
     files = input_files(spark, ex)
     resume = resume and store.is_complete("_inputs") and store.read("_inputs").first()[0] == files
     if not resume:
         store.write(spark.createDataFrame([(files,)], "files string"), "_inputs")
-    staged = Reconciliation(ex, profile).staged(store, resume=resume, until=until)
+    staged = Reconciliation(ex, profile)
+    report = gate_stages(staged, store, resume, until, profile is RANKED if enforce_gates is None else enforce_gates)
     done = [n for n in STAGE_ORDER if store.is_complete(n)]
     if until is not None and until != STAGE_ORDER[-1]:
-        return RunResult(staged, report=None, summary=None, completed=done)
-    report = staged.quality_report()
-    write_audit(report, f"{stage_root}/_audit/quality_report")
-    report = spark.read.schema(REPORT_SCHEMA).json(f"{stage_root}/_audit/quality_report")
-    if enforce_gates if enforce_gates is not None else profile is RANKED:
-        quality.enforce(report)
+        return RunResult(staged, report, summary=None, completed=done)
     exports = export_results(staged, export_root) if export_root else None
     return RunResult(staged, report, staged.summary(), exports, done)
 

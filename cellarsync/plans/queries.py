@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.frames import with_row
 from cellarsync.operators import profiling, quality
+from cellarsync.operators.clean import candidates_links
 from cellarsync.operators.profiles import AUDITED, FIRST_SEEN, RANKED
+from cellarsync.operators.quarantine import rejected_rows
 from cellarsync.operators.reconcile import (
-    join_coverage as _join_coverage, key_presence_matrix as _key_presence_matrix,
+    join_coverage as _join_coverage, key_presence_matrix as _key_presence_matrix, link_changes as _link_changes,
     orphan_link_keys as _orphan_link_keys, orphan_link_rows as _orphan_link_rows,
     shared_sku_links as _shared_sku_links, unlinked_web_products as _unlinked_web_products,
     unmatched_erp_products as _unmatched_erp_products,
 )
 from cellarsync.operators.revenue import (
-    money_sum, negative_revenue_products as _negative_revenue_products,
+    core_revenue_products as _core_revenue_products, money_sum, negative_revenue_products as _negative_revenue_products,
     revenue_by_product_grouped as _revenue_by_product_grouped, revenue_by_segment as _revenue_by_segment,
     revenue_ranking as _revenue_ranking, top_revenue_products as _top_revenue_products,
     total_revenue as _total_revenue,
@@ -35,9 +37,10 @@ from cellarsync.operators.segment import (
 from cellarsync.plans import pipeline
 from cellarsync.plans.exports import export_results as _export_results
 from cellarsync.plans.exports import export_segment_csvs as _export_segment_csvs
+from cellarsync.plans.exports import publish_audited
 from cellarsync.plans.pipeline import Reconciliation, default_stage_root
 from cellarsync.sources.audit import read_audit, write_audit
-from cellarsync.sources.extracts import read_extracts
+from cellarsync.sources.extracts import LINKS, PREVIOUS_LINKS, read_extracts, read_table
 from cellarsync.sources.stages import StageStore
 
 
@@ -49,6 +52,14 @@ def _store(spark: SparkSession, root: str, profile=RANKED) -> StageStore:
     return StageStore(spark, default_stage_root(spark, root, profile))
 
 
+def _staged(spark: SparkSession, root: str, until: str = "links_clean", profile=RANKED) -> Reconciliation:
+    """A run whose tables up to ``until`` are written first, so several steps can read them.
+
+    Joins over written tables are split where a key is frequent.
+    """
+    return _run(spark, root, profile).staged(_store(spark, root, profile), resume=False, until=until)
+
+
 # ------------------------------------------------------------ clean stages ---
 
 def clean_erp(spark: SparkSession, root: str) -> DataFrame:
@@ -68,49 +79,48 @@ def clean_links(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_links(spark: SparkSession, root: str) -> DataFrame:
     """Clean links matching a clean ERP product and a clean web SKU."""
-    return _run(spark, root).valid
+    return _staged(spark, root).valid
 
 
 def consolidate_catalog(spark: SparkSession, root: str) -> DataFrame:
     """ERP, valid links and web joined into one catalog row per linked product; staged."""
-    staged = _run(spark, root).staged(_store(spark, root), resume=False, until="consolidated")
-    return staged.consolidated
+    return _staged(spark, root, "consolidated").consolidated
 
 
 # ----------------------------------------------------------------- joins ---
 
 def orphan_link_rows(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root)
     return _orphan_link_rows(r.links, r.erp, r.web)
 
 
 def orphan_link_keys(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root)
     return _orphan_link_keys(r.links, r.erp, r.web)
 
 
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root)
     return _join_coverage(r.links, r.erp, r.web)
 
 
 def key_presence_matrix(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root)
     return _key_presence_matrix(r.erp, r.links, r.web)
 
 
 def unmatched_erp_products(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root, "valid_links")
     return _unmatched_erp_products(r.erp, r.links, r.valid)
 
 
 def unlinked_web_products(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root)
     return _unlinked_web_products(r.web, r.links)
 
 
 def shared_sku_links(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root, "revenue")
     return _shared_sku_links(r.valid, r.web, r.revenue)
 
 
@@ -118,55 +128,60 @@ def shared_sku_links(spark: SparkSession, root: str) -> DataFrame:
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Price times units per consolidated product, negatives left out; staged."""
-    return _store(spark, root).write(_run(spark, root).revenue, "revenue")
+    return _staged(spark, root, "revenue").revenue
 
 
 def total_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _total_revenue(_run(spark, root).revenue)
+    return _total_revenue(_staged(spark, root).revenue)
 
 
 def negative_revenue_products(spark: SparkSession, root: str) -> DataFrame:
-    return _negative_revenue_products(_run(spark, root).consolidated)
+    return _negative_revenue_products(_staged(spark, root).consolidated)
 
 
 def revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return _revenue_ranking(_run(spark, root).revenue)
+    return _revenue_ranking(_staged(spark, root).revenue)
 
 
 def top_revenue_products(spark: SparkSession, root: str) -> DataFrame:
-    return _top_revenue_products(_run(spark, root).revenue, 100)
+    return _top_revenue_products(_staged(spark, root).revenue, 100)
+
+
+def core_revenue_products(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest best sellers that bring in 80% of revenue."""
+    return _core_revenue_products(_staged(spark, root).revenue)
 
 
 def revenue_by_product_grouped(spark: SparkSession, root: str) -> DataFrame:
-    return _revenue_by_product_grouped(_run(spark, root).revenue)
+    return _revenue_by_product_grouped(_staged(spark, root).revenue)
 
 
 def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return _revenue_by_segment(_run(spark, root).scored)
+    return _revenue_by_segment(_staged(spark, root, "revenue").scored)
 
 
 # -------------------------------------------------------------- segments ---
 
 def price_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).stats
+    return _staged(spark, root).stats
 
 
 def price_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).quartiles
+    return _staged(spark, root, "revenue").quartiles
 
 
 def price_zscores(spark: SparkSession, root: str) -> DataFrame:
-    return _price_zscores(_run(spark, root).revenue)
+    return _price_zscores(_staged(spark, root, "revenue").revenue)
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return _iqr_outliers(_run(spark, root).revenue)
+    return _iqr_outliers(_staged(spark, root, "revenue").revenue)
 
 
 def price_segments(spark: SparkSession, root: str) -> DataFrame:
     """Scored revenue rows with their segment; staged with the premium and ordinary splits."""
     store = _store(spark, root)
-    scored = store.write(_run(spark, root).scored, "scores")
+    scored = _staged(spark, root, "scores").scored
     premium, ordinary = split_segments(scored)
     store.write(premium, "premium")
     store.write(ordinary, "ordinary")
@@ -174,18 +189,18 @@ def price_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_metrics(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root, "scores")
     return _segment_metrics(r.scored, r.stats)
 
 
 def audited_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segments under the audited rules: sample deviation, negatives kept, z-score only."""
-    return _run(spark, root, AUDITED).scored
+    return _staged(spark, root, "revenue", AUDITED).scored
 
 
 def first_seen_segments(spark: SparkSession, root: str) -> DataFrame:
     """Scored revenue rows under the first-seen rules."""
-    return _run(spark, root, FIRST_SEEN).scored
+    return _staged(spark, root, "revenue", FIRST_SEEN).scored
 
 
 # --------------------------------------------------------------- quality ---
@@ -203,26 +218,24 @@ def link_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root, "consolidated")
     return quality.join_checks(r.valid, r.erp, r.web, r.consolidated)
 
 
 def score_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root, "scores")
     return quality.score_checks(r.revenue, r.scored)
 
 
 def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every check of the run as rows; raises naming the failed error checks.
+    """Every check of the run as rows; raises naming the failed error checks of the first stage that has any."""
+    return pipeline.gate_stages(_run(spark, root), _store(spark, root))
 
-    The checks read the run's stage tables (written once, replacing earlier
-    versions) rather than recomputing each stage for every check.
-    """
-    report = _run(spark, root).staged(_store(spark, root), resume=False).quality_report()
-    rows = report.collect()
-    checked = spark.createDataFrame(rows, pipeline.REPORT_SCHEMA)
-    quality.enforce(checked)
-    return checked
+
+def audited_gate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every gate of a run under the audited rules, join coverage included; none stops the run."""
+    run = _staged(spark, root, "scores", AUDITED)
+    return quality.audited_gates(run, profiling.validate_inputs(run.ex))
 
 
 # ------------------------------------------------------------- profiling ---
@@ -260,7 +273,7 @@ def bad_value_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root)
     return profiling.invalid_row_counts(r.ex, r.consolidated)
 
 
@@ -274,7 +287,7 @@ METRICS_SCHEMA = "stage string, metric string, value bigint"
 
 def cleaning_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-stage audit figures; each stage's metrics are written as a JSON audit record."""
-    r = _run(spark, root)
+    r = _staged(spark, root, "consolidated")
     out = profiling.cleaning_metrics(r.ex, r.erp, r.web, r.links, r.valid, r.consolidated)
     path = _store(spark, root).path("_audit/cleaning_metrics")
     out.write.mode("overwrite").partitionBy("stage").json(path)
@@ -283,7 +296,7 @@ def cleaning_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_metrics_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning metrics written as JSON audit records and read back with a declared schema."""
-    r = _run(spark, root)
+    r = _staged(spark, root, "consolidated")
     out = profiling.cleaning_metrics(r.ex, r.erp, r.web, r.links, r.valid, r.consolidated)
     path = _store(spark, root).path("_audit/metrics_roundtrip")
     write_audit(out, path)
@@ -324,29 +337,29 @@ def ingest_raw_extracts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- run level ---
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).summary()
+    return _staged(spark, root, "scores").summary()
 
 
 def expected_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Business targets against the run's actual figures, with a nested summary record written."""
-    r = _run(spark, root)
+    r = _staged(spark, root, "scores")
     out = pipeline.expected_vs_actual(r.ex.run_targets, r.actual_figures())
     path = _store(spark, root).path("_audit/dashboard")
     write_audit(out, f"{path}/comparison")
+    out = read_audit(spark, f"{path}/comparison", out.schema)
     write_audit(out.agg(F.collect_list(F.struct("metric", "actual")).alias("actual_figures")), f"{path}/summary")
-    return read_audit(spark, f"{path}/comparison",
-                      "metric string, expected double, actual double, difference double, matches boolean")
+    return out
 
 
 def export_segment_csvs(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
+    r = _staged(spark, root, "revenue")
     return _export_segment_csvs(r.scored, _store(spark, root).path("_exports/segments"))
 
 
 def export_results(spark: SparkSession, root: str) -> DataFrame:
     """Publish the four outputs after the gates pass; nothing is written on a failed gate."""
-    r = _run(spark, root).staged(_store(spark, root), resume=False)
-    quality.enforce(r.quality_report())
+    r = _run(spark, root)
+    pipeline.gate_stages(r, _store(spark, root))
     return _export_results(r, _store(spark, root).path("_exports/results"))
 
 
@@ -382,19 +395,26 @@ def reconcile_first_seen(spark: SparkSession, root: str) -> DataFrame:
     scored = result.run.scored
     _revenue_by_product_grouped(result.run.revenue).write.mode("overwrite").parquet(
         f"{store_root}/_exports/revenue_grouped")
+    scored.write.mode("overwrite").parquet(f"{store_root}/_exports/scores")
     _export_segment_csvs(scored, f"{store_root}/_exports/segments", bom=True)
     return scored
 
 
+def _audited_run(spark: SparkSession, root: str) -> tuple[Reconciliation, DataFrame]:
+    ex, store = read_extracts(spark, root), _store(spark, root, AUDITED)
+    run = pipeline.run(spark, ex, AUDITED, resume=False, store=store).run
+    gates = quality.audited_gates(run, profiling.validate_inputs(ex))
+    return run, publish_audited(run, ex.run_targets, gates, store)
+
+
 def reconcile_audited(spark: SparkSession, root: str) -> DataFrame:
-    """The run under the audited rules: gates reported, dashboard and segment files published; returns the scores."""
-    ex = read_extracts(spark, root)
-    store_root = default_stage_root(spark, root, AUDITED)
-    result = pipeline.run(spark, ex, AUDITED, stage_root=store_root, resume=False, enforce_gates=False)
-    dashboard = pipeline.expected_vs_actual(ex.run_targets, result.run.actual_figures())
-    write_audit(dashboard, f"{store_root}/_audit/dashboard")
-    _export_segment_csvs(result.run.scored, f"{store_root}/_exports/segments")
-    return result.run.scored
+    """The run under the audited rules: gates reported, all outputs published; returns the scores."""
+    return _audited_run(spark, root)[0].scored
+
+
+def publish_audited_run(spark: SparkSession, root: str) -> DataFrame:
+    """The six published outputs of a run under the audited rules, with their rows."""
+    return _audited_run(spark, root)[1].select("output", "rows")
 
 
 def resume_reconcile_after_stop(spark: SparkSession, root: str) -> DataFrame:
@@ -409,10 +429,9 @@ def resume_reconcile_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_profile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of the three rule sets side by side."""
-    ex = read_extracts(spark, root)
     out = None
     for profile in (RANKED, FIRST_SEEN, AUDITED):
-        r = Reconciliation(ex, profile)
+        r = _staged(spark, root, "revenue", profile)
         row = r.scored.agg(
             F.count("*").alias("revenue_rows"), money_sum("revenue").alias("total_revenue"),
             F.count_if(F.col("segment") == PREMIUM).alias("premium_count"),
@@ -423,8 +442,7 @@ def cross_profile_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_disagreements(spark: SparkSession, root: str) -> DataFrame:
     """Products whose segment or presence differs between the three rule sets."""
-    ex = read_extracts(spark, root)
-    seg = {p.name: Reconciliation(ex, p).scored.select("product_id", F.col("segment").alias(f"segment_{p.name}"))
+    seg = {p.name: _staged(spark, root, "revenue", p).scored.select("product_id", F.col("segment").alias(f"segment_{p.name}"))
            for p in (RANKED, FIRST_SEEN, AUDITED)}
     joined = seg["ranked"].join(seg["first_seen"], "product_id", "full").join(seg["audited"], "product_id", "full")
     a, b, c = F.col("segment_ranked"), F.col("segment_first_seen"), F.col("segment_audited")
@@ -432,13 +450,28 @@ def profile_disagreements(spark: SparkSession, root: str) -> DataFrame:
         "product_id", "segment_ranked", "segment_first_seen", "segment_audited")
 
 
+def link_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Links added, removed or re-pointed since the link table landed a month earlier."""
+    before, after = (candidates_links(read_table(spark, root, name)) for name in (PREVIOUS_LINKS, LINKS))
+    return _link_changes(before, after)
+
+
+def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that cleaning leaves out, with the reason; written with all their cells, one table per source."""
+    store, out = _store(spark, root), None
+    for source, rows in rejected_rows(read_extracts(spark, root)).items():
+        part = store.write(rows, f"quarantine_{source}").select(
+            F.lit(source).alias("source"), "source_file", "source_row", "reason", "bad_columns")
+        out = part if out is None else out.unionByName(part)
+    return out
+
 
 # --------------------------------------------------- sketches and graphs ---
 
 def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
     from cellarsync.operators.sketches import approx_price_quartiles as run
 
-    return run(_run(spark, root).revenue)
+    return run(_staged(spark, root, "revenue").revenue)
 
 
 def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -473,7 +506,7 @@ def export_workbook_shards(spark: SparkSession, root: str) -> DataFrame:
     from cellarsync.session import run_folder
     from cellarsync.sources.workbook import write_workbooks
 
-    catalog = _run(spark, root).consolidated
+    catalog = _staged(spark, root).consolidated
     return write_workbooks(catalog, run_folder(spark, "catalog-workbooks"), CONSOLIDATED_COLUMNS,
                            sheet="catalog", prefix="catalog", order_by=["product_id"])
 
@@ -529,7 +562,7 @@ def price_band_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Products, units and revenue per unit-price band."""
     from cellarsync.operators.catalog import price_band_revenue as run
 
-    return run(_run(spark, root).revenue)
+    return run(_staged(spark, root).revenue)
 
 
 def stock_value_by_status(spark: SparkSession, root: str) -> DataFrame:
@@ -543,12 +576,12 @@ def status_mismatch_products(spark: SparkSession, root: str) -> DataFrame:
     """Consolidated products whose stock state and shop publication disagree."""
     from cellarsync.operators.catalog import status_mismatch_products as run
 
-    return run(_run(spark, root).consolidated)
+    return run(_staged(spark, root).consolidated)
 
 
 def link_key_repairs(spark: SparkSession, root: str) -> DataFrame:
     """Links that miss their web SKU only through key formatting, with the SKU they meant."""
     from cellarsync.operators.reconcile import link_key_repairs as run
 
-    r = _run(spark, root)
+    r = _staged(spark, root)
     return run(r.links, r.web)

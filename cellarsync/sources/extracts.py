@@ -11,12 +11,17 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellarsync.session import materialize
+from cellarsync.sources.workbook import read_workbook_headers, read_workbooks
 
 ERP = "erp_stock"
 SHOP = "shop_posts"
 LINKS = "product_links"
 LANDED_FILES = "landed_files"
 RUN_TARGETS = "run_targets"
+PREVIOUS_LINKS = "previous_links"  # the link table as it landed a month earlier
 
 # Landing columns added when a sheet row is staged; not business data.
 LANDING_COLUMNS = ("erp_line_id", "shop_line_id", "source_file", "source_row", "landed_at")
@@ -49,6 +54,7 @@ SCHEMAS = {
          "stock_quantity string, stock_status string",
     SHOP: f"shop_line_id bigint, {_LANDING}, " + ", ".join(f"{c} string" for c in _SHOP_CELLS),
     LINKS: f"{_LANDING}, product_id string, id_web string",
+    PREVIOUS_LINKS: f"{_LANDING}, product_id string, id_web string",
     LANDED_FILES: "file_name string, source string, landed_at timestamp, sheet_name string, byte_size bigint, "
                   "header array<string>",
     RUN_TARGETS: "metric string, expected double",
@@ -102,6 +108,41 @@ def read_extracts(spark: SparkSession, root: str, with_logs: bool = True) -> Ext
     return Extracts(spark, root, with_logs)
 
 
+class LandedWorkbooks(Extracts):
+    """The three extracts from a folder of spreadsheet workbooks, told apart by their file names.
+
+    Each workbook is parsed once, into a table that all later steps read.
+    """
+
+    PATTERNS = {"erp": "erp*.xlsx", "shop": "shop*.xlsx", "links": "links*.xlsx"}
+
+    def _rows(self, source: str) -> DataFrame:
+        cells = {"erp": REQUIRED_COLUMNS["erp"], "shop": _SHOP_CELLS, "links": REQUIRED_COLUMNS["links"]}[source]
+        return materialize(read_workbooks(self.spark, self.root, cells, self.PATTERNS[source]), f"landed-{source}")
+
+    @cached_property
+    def erp(self) -> DataFrame:
+        return self._rows("erp")
+
+    @cached_property
+    def shop(self) -> DataFrame:
+        return self._rows("shop")
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return self._rows("links")
+
+    @cached_property
+    def landed_files(self) -> DataFrame:
+        out = None
+        for source, pattern in self.PATTERNS.items():
+            part = read_workbook_headers(self.spark, self.root, pattern).withColumn("source", F.lit(source))
+            out = part if out is None else out.unionByName(part)
+        return materialize(out, "landed-files")
+
+    run_targets = None
+
+
 def business_columns(df: DataFrame) -> list[str]:
     """Columns of a raw extract other than the landing columns, in table order."""
     return [c for c in df.columns if c not in LANDING_COLUMNS]

@@ -176,7 +176,8 @@ def write_workbooks(df: DataFrame, root: str, columns: list[str], sheet: str = "
     By default rows are range-partitioned on ``order_by`` and each partition
     becomes ``{prefix}-{partition}-{k}.xlsx``, so file-name order is row order.
     With ``file_column`` each distinct value names its own workbook, and
-    ``row_column`` places each row at that sheet row.
+    ``row_column`` places each row at that sheet row; a null there makes no row,
+    so a file can have just its header.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -214,6 +215,8 @@ def write_workbooks(df: DataFrame, root: str, columns: list[str], sheet: str = "
                     close()
                     current_name = f"{prefix}-{part:05d}-{shard:03d}.xlsx"
                     current, shard, next_row = _WorkbookStream(fs, f"{base}/{current_name}", sheet, columns), shard + 1, 2
+                if row_column and rec[row_column] is None:
+                    continue
                 row_number = int(rec[row_column]) if row_column else next_row
                 current.write(row_number, [rec[c] for c in columns])
                 next_row = row_number + 1
@@ -282,6 +285,23 @@ def iter_sheet_rows(content: bytes):
         el.clear()
 
 
+def read_workbook_headers(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """One row per workbook under ``path``: file_name, landed_at, byte_size and header, the texts of its first row."""
+    ship_package(spark)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path))
+
+    def decode(batches):
+        for batch in batches:
+            first = [next(iter_sheet_rows(content), (1, {}))[1] for content in batch.column("content").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "file_name": [posixpath.basename(p) for p in batch.column("path").to_pylist()],
+                "landed_at": batch.column("modificationTime"), "byte_size": batch.column("length"),
+                "header": pa.array([[cells[i] for i in sorted(cells)] for cells in first], pa.list_(pa.string()))})
+
+    return files.mapInArrow(decode, "file_name string, landed_at timestamp, byte_size bigint, header array<string>")
+
+
 def read_workbooks(spark: SparkSession, path: str, columns: list[str], pattern: str = "*.xlsx",
                    batch_rows: int = 10_000) -> DataFrame:
     """Read every workbook under ``path`` into (source_file, source_row, *columns) as text."""
@@ -321,4 +341,4 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str], pattern:
     return files.mapInArrow(decode, ddl)
 
 
-__all__ = ["read_workbooks", "write_workbooks", "MAX_DATA_ROWS"]
+__all__ = ["read_workbook_headers", "read_workbooks", "write_workbooks", "MAX_DATA_ROWS"]
