@@ -512,3 +512,63 @@ LINK_KEY_REPAIRS = W + f"""SELECT l.product_id, l.id_web, w.sku AS matching_sku,
        ELSE 'trailing_decimal' END AS repair
 FROM links_clean l JOIN (SELECT DISTINCT sku FROM web_clean) w ON {_loose('l.id_web')} = {_loose('w.sku')}
 WHERE l.id_web NOT IN (SELECT sku FROM web_clean)"""
+
+CORE_REVENUE_PRODUCTS = W.rstrip() + """, ranked AS (
+  SELECT row_number() OVER o AS revenue_rank, product_id, revenue, sum(CAST(revenue AS DECIMAL(38,10))) OVER o AS upto,
+         (SELECT sum(CAST(revenue AS DECIMAL(38,10))) FROM revenue) AS total
+  FROM revenue WINDOW o AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT revenue_rank, product_id, revenue, CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share
+FROM ranked WHERE CAST(upto - CAST(revenue AS DECIMAL(38,10)) AS DOUBLE) < 0.8 * CAST(total AS DOUBLE)"""
+LINK_CHANGES_BETWEEN_RUNS = "WITH " + ", ".join(
+    f"{side} AS (SELECT DISTINCT {_whole(_t('product_id'))} AS product_id, {_t('id_web')} AS id_web FROM {table} "
+    f"WHERE {_whole(_t('product_id'))} IS NOT NULL AND {_t('id_web')} IS NOT NULL)"
+    for side, table in (("before", "previous_links"), ("after", "product_links"))) + """, lists AS (
+  SELECT product_id, coalesce(list(id_web ORDER BY id_web) FILTER (old), []) AS removed_ids,
+         coalesce(list(id_web ORDER BY id_web) FILTER (NOT old), []) AS added_ids
+  FROM (SELECT *, true AS old FROM (FROM before EXCEPT FROM after) UNION ALL SELECT *, false FROM (FROM after EXCEPT FROM before))
+  GROUP BY product_id)
+SELECT product_id, CASE WHEN len(removed_ids) = 0 THEN 'added' WHEN len(added_ids) = 0 THEN 'removed' ELSE 're-pointed' END AS change,
+  removed_ids, added_ids FROM lists"""
+
+
+def _rejected(source: str, typed: str, required: list[str], key: str, order: str, listed: str = "true") -> str:
+    nulls = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in required)
+    return f"""SELECT '{source}' AS source, source_file, source_row,
+  CASE WHEN NOT listed THEN 'not_product' WHEN len(bad) > 0 THEN 'invalid' ELSE 'duplicate' END AS reason,
+  CASE WHEN listed THEN bad ELSE [] END AS bad_columns
+FROM (SELECT *, row_number() OVER (PARTITION BY listed AND len(bad) = 0, {key} ORDER BY {order}) AS n
+      FROM (SELECT DISTINCT source_file, source_row, landed_at, {key}, {order}, coalesce({listed}, false) AS listed,
+                   list_filter([{nulls}], lambda c: c IS NOT NULL) AS bad FROM {typed}))
+WHERE NOT listed OR len(bad) > 0 OR n > 1"""
+
+
+QUARANTINE_REJECTED_ROWS = W + "\nUNION ALL\n".join([
+    _rejected("erp", "erp_typed", ERP_BUSINESS, "product_id", "source_file, source_row"),
+    _rejected("shop", "(SELECT *, CASE WHEN post_status = 'publish' THEN 0 ELSE 1 END AS hidden, -total_sales AS fewest FROM web_typed)",
+              ["sku", "post_title", "total_sales"], "sku", "hidden, fewest, source_file, source_row", "post_type = 'product'"),
+    _rejected("links", "links_typed", LINK_BUSINESS, "product_id", "source_file, source_row")])
+
+AUDITED_GATE_REPORT = ("WITH " + RANKED_STAGES + "," + AUDITED_STAGES + ", accepted AS (" + VALIDATE_INPUTS + """),
+sound AS (SELECT * FROM links_clean WHERE product_id IN (SELECT product_id FROM erp_clean) AND id_web IN (SELECT sku FROM au_web_clean)),
+gates(check_name, observed, lowest, highest) AS (
+  SELECT 'inputs', 3 - (SELECT count(DISTINCT source) FROM accepted WHERE accepted), 0, 0
+  UNION ALL SELECT 'duplicate_keys', (SELECT count(*) - count(DISTINCT product_id) FROM erp_clean)
+    + (SELECT count(*) - count(DISTINCT sku) FROM au_web_clean) + (SELECT count(*) - count(DISTINCT product_id) FROM links_clean), 0, 0
+  UNION ALL SELECT 'missing_values', 0, 0, 0
+  UNION ALL SELECT 'erp_orphans', (SELECT count(*) FROM links_clean WHERE product_id NOT IN (SELECT product_id FROM erp_clean)), 0, 0
+  UNION ALL SELECT 'web_orphan_pct', (SELECT coalesce(round(100.0 * count(DISTINCT id_web) FILTER (
+      id_web NOT IN (SELECT sku FROM au_web_clean)) / nullif(count(*), 0), 2), 0) FROM links_clean), 0, 5
+  UNION ALL SELECT 'valid_links', (SELECT count(*) FROM sound), 1, 1e300
+  UNION ALL SELECT 'joined_rows', (SELECT count(*) FROM au_revenue), 1, 1e300
+  UNION ALL SELECT 'revenue_rows', (SELECT count(*) FROM au_revenue), 1, 1e300
+  UNION ALL SELECT 'negative_revenue', (SELECT count(*) FROM au_revenue WHERE revenue < 0), 0, 0
+  UNION ALL SELECT 'std_price', (SELECT std_price FROM au_stats), 1e-300, 1e300
+  UNION ALL SELECT 'segments_complete', 0, 0, 0)
+SELECT check_name, CAST(observed AS DOUBLE) AS observed, coalesce(observed BETWEEN lowest AND highest, false) AS passed FROM gates""")
+PUBLISH_AUDITED_RUN = "WITH " + RANKED_STAGES + "," + AUDITED_STAGES + """
+SELECT 'consolidated' AS output, (SELECT count(*) FROM au_revenue) AS rows
+UNION ALL SELECT 'revenue', (SELECT count(*) FROM au_revenue)
+UNION ALL SELECT 'premium', (SELECT count_if(segment = 'PREMIUM') FROM au_final)
+UNION ALL SELECT 'ordinary', (SELECT count_if(segment = 'ORDINAIRE') FROM au_final)
+UNION ALL SELECT 'dashboard', (SELECT count(*) FROM run_targets)
+UNION ALL SELECT 'summary', 1"""

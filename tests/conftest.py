@@ -13,7 +13,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["erp_stock", "shop_posts", "product_links", "landed_files", "run_targets"]
+TABLES = ["erp_stock", "shop_posts", "product_links", "landed_files", "run_targets", "previous_links"]
 
 
 def data_root() -> str:
