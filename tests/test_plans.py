@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from cellarsync.operators.clean import type_erp
 from cellarsync.plans.pipeline import Reconciliation
-from cellarsync.sources.extracts import read_extracts
+from cellarsync.session import run_folder
+from cellarsync.sources.extracts import Extracts, read_extracts
+from cellarsync.sources.stages import StageStore
 
 
 def _plan(df) -> str:
@@ -41,3 +46,37 @@ def test_join_chain_shuffles_four_times_without_broadcasts(spark, sf001):
             spark.conf.set(k, v)
     assert plan.count("Exchange hashpartitioning") == 4
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_each_number_cell_is_trimmed_once(spark, sf001):
+    raw = read_extracts(spark, sf001, with_logs=False).erp
+    plan = type_erp(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") <= 5
+
+
+def test_frequent_sku_is_split_in_staged_runs(spark):
+    n = 40_000
+    ex = Extracts(spark, "unused", with_logs=False)
+    rows = spark.range(n).select(F.lit("f").alias("source_file"), F.col("id").alias("source_row"),
+                                 F.col("id").cast("string").alias("key"))
+    ex.__dict__["erp"] = rows.selectExpr("*", "key AS product_id", "'1' AS onsale_web", "'2' AS price",
+                                         "'3' AS stock_quantity", "'instock' AS stock_status")
+    ex.__dict__["shop"] = rows.selectExpr("*", "key AS sku", "key AS post_title", "'publish' AS post_status",
+                                          "'product' AS post_type", "'1' AS total_sales")
+    ex.__dict__["links"] = rows.selectExpr("*", "key AS product_id", "if(source_row % 2 = 0, '7', key) AS id_web")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    keep = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        store = StageStore(spark, run_folder(spark, "frequent-sku"))
+        joined = Reconciliation(ex).staged(store, resume=False, until="links_clean").consolidated
+        assert len(joined.collect()) == n
+        assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in keep.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
