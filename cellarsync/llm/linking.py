@@ -25,19 +25,27 @@ from cellarsync.session import materialize
 _OUT = "id long, links long, root long"
 
 
-def centre_pairs(items: DataFrame) -> DataFrame:
-    """Distinct (id, centre) of items (id, keys) that share a key with their slot's centre."""
+def slot_members(items: DataFrame) -> DataFrame:
+    """(key, id, centre) of items (id, keys) that share a key with their slot's centre, but for the centre itself."""
     rows = items.select("id", F.explode("keys").alias("key"))
     # The order of the ids is another one in each slot, so centres differ from table to table.
     first = F.min(F.col("id").bitwiseXOR(F.col("key"))).alias("first")
     centres = rows.groupBy("key").agg(first, F.count("*").alias("n")).where("n > 1")
     centres = materialize(centres.select("key", F.col("first").bitwiseXOR(F.col("key")).alias("centre")), "centres")
-    return rows.join(centres, "key").where("id != centre").select("id", "centre").distinct()
+    return rows.join(centres, "key").where("id != centre").select("key", "id", "centre")
+
+
+def centre_pairs(items: DataFrame) -> DataFrame:
+    """Distinct (id, centre) of items (id, keys) that share a key with their slot's centre."""
+    return slot_members(items).select("id", "centre").distinct()
 
 
-def _cells(members: DataFrame, most_rows: int, most_weight: int) -> DataFrame:
-    """Members (cluster, id, weight) once for each cell they are compared in; ``bin`` names the task's group."""
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
+def compared_cells(members: DataFrame, most_rows: int, most_weight: int) -> DataFrame:
+    """Members (cluster, id, weight) once for each cell they are compared in; ``bin`` names the task's group.
+
+    Members that are alone in their cluster have nothing to be compared with, and go.
+    """
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).where("n > 1")
     sizes = materialize(sizes.select("cluster", "w", F.greatest(
         F.ceil(F.col("n") / most_rows), F.ceil(F.col("w") / most_weight), F.lit(1)).alias("parts")), "sizes")
     total = sizes.where("parts = 1").agg(F.sum("w")).first()[0] or 0
@@ -51,7 +59,7 @@ def _cells(members: DataFrame, most_rows: int, most_weight: int) -> DataFrame:
         F.xxhash64("cluster", "x", "y")).alias("bin"))
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
+def first_connected(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row that it is connected with."""
     label = np.arange(len(linked))
     while True:
@@ -77,7 +85,7 @@ def _compare(linked: Callable[[pa.Table], np.ndarray]) -> Callable[[pa.Table], p
                 part = rows["part"].to_numpy()
                 links &= part[:, None] != part[None, :]
             ids = rows["id"].to_numpy()
-            out.append((ids, links @ rows["copies"].to_numpy(), ids[_roots(links)]))
+            out.append((ids, links @ rows["copies"].to_numpy(), ids[first_connected(links)]))
         return pa.table({k: np.concatenate(v).astype(np.int64) for k, v in zip(("id", "links", "root"), zip(*out))})
     return run
 
@@ -94,7 +102,7 @@ def link_all(items: DataFrame, pairs: DataFrame, payload: DataFrame | Callable[[
         F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
     members = materialize(clusters.join(items.select("id", "copies", "weight"), "id"), "members")
     payload = payload(clusters.select("id")) if callable(payload) else payload
-    rows = _cells(members, most_rows, most_weight).join(members.select("id", "copies"), "id").join(payload, "id")
+    rows = compared_cells(members, most_rows, most_weight).join(members.select("id", "copies"), "id").join(payload, "id")
     found = materialize(rows.groupBy("bin").applyInArrow(_compare(linked), _OUT), "links")
     found = found.where("links > 0")
     components = connected_components(found, "id", "root")

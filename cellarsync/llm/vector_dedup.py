@@ -3,8 +3,12 @@
 A vector is turned at random (sign flips and a fast Hadamard transform, three times) and
 hashed to the axis it then points along most: its nearest corner of the cross-polytope.
 Three such hashes make a table key.  Multiprobing adds the keys with the second nearest
-corner in one of the three places, for vectors that lie near a border.  Vectors that
-meet in a table slot are compared by their cosine in double precision.
+corner in one of the three places, for vectors that lie near a border.
+
+In a slot every vector first meets one centre.  What lies within the limit of it is done:
+all that it could be linked with lies near that centre too.  Vectors around one topic share
+slots without being alike, so those that are left in a slot are compared with each other,
+in cells of bounded size.  All cosines are in double precision.
 """
 
 from __future__ import annotations
@@ -16,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.llm.linking import centre_pairs, label_rows, link_all
+from cellarsync.llm.linking import compared_cells, first_connected, label_rows, link_all, slot_members
 from cellarsync.llm.text_arrays import binary_column, mix
 from cellarsync.session import materialize, ship_package
 
 TABLES = 10
 TURNS = 3  # hashes in a key
 _SLICE = 2048  # vectors turned at a time
+_FEW = 16  # vectors in a cell that are compared row by row, for all such cells at once
+_SLACK = 1e-9  # of rounding, where a cosine only decides what is compared again
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -110,22 +116,64 @@ def _close(cosine: float):
     return linked
 
 
-def _near(angle_cosine: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(i).to_pylist() for i in (2, 3))
-            keep = [len(x) == len(y) and np.frombuffer(x) @ np.frombuffer(y) >= angle_cosine for x, y in zip(a, b)]
-            yield pa.record_batch({k: batch.column(k) for k in ("id", "centre")}).filter(pa.array(keep, pa.bool_()))
+def _to_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member's cosine to its slot's centre, and its size in bytes."""
+    for batch in batches:
+        a, b = (batch.column(i).to_pylist() for i in (3, 4))
+        cosines = [float(np.frombuffer(x) @ np.frombuffer(y)) if len(x) == len(y) else -1.0 for x, y in zip(a, b)]
+        yield pa.record_batch({**{k: batch.column(k) for k in ("key", "id", "centre")},
+                               "cosine": pa.array(cosines, pa.float64()), "weight": pa.array(map(len, a), pa.int64())})
+
+
+def _meet(cosine: float):
+    """Pairs (id, centre) that connect what is linked within each cell."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("cluster", "x", "y")])
+        ids, names = table["id"].to_numpy(), np.stack([table[c].to_numpy() for c in ("cluster", "x", "y")])
+        cell = np.concatenate([[0], np.cumsum((names[:, 1:] != names[:, :-1]).any(axis=0))])
+        vectors = [np.frombuffer(v) for v in table["vector"].to_pylist()]
+        size = np.array([len(v) for v in vectors])
+        pairs = [np.empty((2, 0), np.int64)]
+        for n in np.unique(size):
+            at = np.flatnonzero(size == n)
+            x, own = np.stack([vectors[i] for i in at]), cell[at]
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            sizes = np.diff(starts, append=len(own))
+            few = np.repeat(sizes <= _FEW, sizes)
+            for step in range(1, min(_FEW, len(own))):
+                i = np.flatnonzero(few[step:] & (own[step:] == own[:-step]))
+                i = i[np.einsum("ij,ij->i", x[i], x[i + step]) >= cosine]
+                pairs.append(ids[at[np.stack([i, i + step])]])
+            for start, end in zip(starts[sizes > _FEW], (starts + sizes)[sizes > _FEW]):
+                near = x[start:end] @ x[start:end].T >= cosine
+                np.fill_diagonal(near, False)
+                some = np.flatnonzero(near.any(axis=1))
+                member = ids[at[start + some]]
+                pairs.append(np.stack([member, member[first_connected(near[np.ix_(some, some)])]]))
+        return pa.table(dict(zip(("id", "centre"), np.concatenate(pairs, axis=1))))
     return run
 
 
+def _candidates(items: DataFrame, payload: DataFrame, cosine: float) -> DataFrame:
+    """Pairs (id, centre) that connect all vectors that share a slot and are linked."""
+    other = payload.select(F.col("id").alias("centre"), F.col("vector").alias("other"))
+    members = materialize(slot_members(items.select("id", "keys")), "members")
+    met = members.join(payload, "id").join(other, "centre").select("key", "id", "centre", "vector", "other")
+    met = materialize(met.mapInArrow(_to_centre, "key long, id long, centre long, cosine double, weight long"), "met")
+    # Two vectors closer than the limit lie within twice its angle of a centre near either.
+    near = met.where(F.col("cosine") >= 2 * cosine * cosine - 1 - _SLACK).select("id", "centre")
+    left = met.where(F.col("cosine") < cosine + _SLACK).select(F.col("key").alias("cluster"), "id", "weight")
+    cells = compared_cells(left, 1024, 1 << 25).join(payload, "id")
+    return near.unionByName(cells.groupBy("bin").applyInArrow(_meet(cosine - _SLACK), "id long, centre long"))
+
+
 def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
     """One row per vector: id, n_links, component_id and kept.
 
     Links join vectors of equal length whose cosine is at least ``cosine``; equal vectors
     are linked.  Null, empty and zero vectors, and those with a null or non-finite
     component, are linked with nothing.  Each link is verified; at a cosine of 0.95 the
-    tables miss fewer than one pair in a thousand.  Ids as in ``minhash.near_duplicates``.
+    tables miss fewer than one pair in a thousand, however the vectors are spread.  Ids as in ``minhash.near_duplicates``.
     """
     ship_package(vectors.sparkSession)
     chosen = vectors.select(F.col(id).cast("long").alias("row_id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -133,13 +181,8 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
     items = materialize(rows.where("item IS NOT NULL").groupBy(F.col("item").alias("id")).agg(
         F.min("row_id").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys"),
         F.first("vector").alias("vector")).withColumn("weight", F.lit(1)), "items")
-    pairs = materialize(centre_pairs(items.select("id", "keys")), "pairs")
     payload = items.select("id", "vector")
-    other = payload.select(F.col("id").alias("centre"), F.col("vector").alias("other"))
-    # Two vectors closer than the limit lie within twice its angle of a centre near either.
-    twice = 2 * cosine * cosine - 1
-    near = pairs.join(payload, "id").join(other, "centre").select("id", "centre", "vector", "other")
-    near = near.mapInArrow(_near(twice), "id long, centre long")
+    near = _candidates(items, payload, cosine)
     linked = link_all(items, near, payload, _close(cosine), 512, 1 << 20)
     return label_rows(rows.select("row_id", "item"), items, linked).select(
         F.col("row_id").alias(id), "n_links", "component_id", "kept")

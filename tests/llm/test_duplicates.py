@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellarsync.llm.minhash import drop_near_duplicates, near_duplicates
@@ -69,3 +70,17 @@ def test_vectors_match_all_pairs(spark, odd_vectors):
     assert sorted((r.vec_id or -1, r.n_links, r.component_id) for r in found) == sorted(
         (i or -1, n, c) for (i, _), n, c in zip(items, degree, label))
     assert near_vectors(odd_vectors.limit(0)).count() == 0
+
+
+def test_near_vectors_of_one_topic_are_linked(spark):
+    """Vectors at a mutual cosine of about 0.6 share slots without being alike; each of 300 has one near copy."""
+    draw = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = unit(np.sqrt(0.6) * unit(draw.normal(size=64)) + np.sqrt(0.4) * unit(draw.normal(size=(30_000, 64))))
+    x[-300:] = unit(x[:300] + 0.28 * unit(draw.normal(size=(300, 64))))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    products = x[:300] @ x.T >= 0.95
+    found = {r.vec_id: r.n_links for r in near_vectors(vectors).where("n_links > 0").collect()}
+    want = {i: int(n) - 1 for i, n in enumerate(products.sum(axis=1)) if n > 1}
+    assert len(want) > 290
+    assert sum(found.get(i) == n for i, n in want.items()) >= 0.99 * len(want)
