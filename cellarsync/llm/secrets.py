@@ -2,7 +2,8 @@
 
 Three patterns find what is known by its look: an assignment to a sensitive name, a cloud
 access key, a long run of hex digits.  Beyond them, assignments are lexed wherever they
-stand (``name = "x"``, ``"name": "x"``, ``name: x``, ``export NAME=x``), names are followed
+stand (``name = "x"``, ``"name": "x"``, ``name: x``, ``export NAME=x``, ``name: type = "x"``,
+``table["name"] = "x"``), names are followed
 through constants (``KEY = "x"`` and later ``client_secret = KEY``), and each literal is
 scored by the most sensitive name that it reaches.
 """
@@ -26,8 +27,13 @@ KINDS = ["assign", "access", "hex", "literal"]
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+# A type between a name and its value: str, string[], Optional[str], str | None, &'static str.
+_TYPE = (r"""&?(?:'\w++\x20)?[A-Za-z_][\w.]*+(?:\[[^\]="'\n]{0,60}\]++|<[^>="'\n]{0,60}>++)*+"""
+         r"""(?:\x20*+\|\x20*+[A-Za-z_][\w.]*+(?:\[\])*+)*+""")
 _PAIR = re.compile(
-    r"""(?a)(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]*+)["']?\x20*+(?::=|=>|[:=])(?!=)\x20*+"""
+    r"""(?a)(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]*+)(?:["']\]?)?"""
+    rf"""(?:(?:[?!]?\x20*+:\x20*+(?P<type>{_TYPE})|\x20++string)(?=\x20++=|=\x20*+["'])\x20*+(?==))?"""
+    r"""\x20*+(?::=|=>|[:=])(?!=)\x20*+"""
     r"""(?:"(?P<double>[^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'(?P<single>[^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|(?P<bare>[^\s"'#;,(){}\[\]]++))""")
 _NAME = re.compile(r"(?a)[A-Za-z_$][\w.$]*\Z")
 _PARTS = re.compile(r"(?a)[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
@@ -66,7 +72,9 @@ def lexed_literals(text: str) -> list[tuple[int, int, float]]:
         if match.lastgroup == "bare" and _NAME.match(value) and value in literals:
             span = literals[value]
         literals[match["name"]] = span
-        score = _sensitivity(match["name"]) * _randomness(text[slice(*span)])
+        # In "note: db_pwd = x" what looks like a type is the name.
+        sensitivity = max(_sensitivity(match["name"]), _sensitivity(match["type"] or ""))
+        score = sensitivity * _randomness(text[slice(*span)])
         if score >= LIMIT:
             found[span] = max(score, found.get(span, 0.0))
     return [(*span, score) for span, score in found.items()]

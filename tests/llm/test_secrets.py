@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cellarsync.llm.secrets import find_secrets, redact, redact_secrets, scan_secrets
 from odd_rows import no_docs, odd_docs
 
@@ -23,6 +25,16 @@ def test_constants_reach_sensitive_names():
     assert found == [RANDOM[::-1]]
 
 
+@pytest.mark.parametrize("line", [
+    'password: str = "{}"', 'const apiKey: string = "{}"', "pwd: Optional[str]='{}'", 'credentials: str | None = "{}"',
+    'const DB_PWD: &\'static str = "{}";', 'var dbPwd string = "{}"', 'os.environ["DB_PWD"] = "{}"', "note: db_pwd = {}",
+    'KEY: str = "{}"\nclient_credentials: str = KEY'])
+def test_typed_and_subscripted_names(line):
+    text = line.format(RANDOM)
+    assert RANDOM in [text[a:b] for kind, a, b in find_secrets(text) if kind == "literal"]
+    assert RANDOM not in redact(text)
+
+
 def test_redaction_leaves_the_rest():
     assert redact(f"a {KEY} b") == "a [access] b"
     assert redact("nothing here: 12") == "nothing here: 12"
