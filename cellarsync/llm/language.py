@@ -107,6 +107,14 @@ def _select(predict, least: float):
     return run
 
 
+def _lettered(column: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in T.slices(batches, column, 2 << 20):
+            _, bounds, letters = ngram_buckets(batch.column(column))
+            yield batch.filter(pa.array(T.per_text(np.logical_or, letters, bounds, False)))
+    return run
+
+
 def identify(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "text", language: str = "lang",
              rows: int = 20_000) -> DataFrame:
     """One row per document: id, lang_pred and score, the probability of the predicted language.
@@ -124,10 +132,13 @@ def identify(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "te
 def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang", least: float = 0.5, rows: int = 20_000) -> DataFrame:
     """The documents whose language is told with a probability of ``least`` or more, with all their columns.
 
-    Learns from the documents' own languages.  Texts that are null or have no letter go.
+    Learns from the documents' own languages; if none has one, no language can be told from
+    another, and all stay.  Texts that are null or have no letter go in any case.
     """
     ship_package(docs.sparkSession)
     docs = docs.withColumn(text, F.col(text).cast("string"))
     names, model = learn(docs, text, language, rows)
+    if not names:
+        return docs.mapInArrow(_lettered(docs.columns.index(text)), docs.schema)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(_select(_predict(names, shared, docs.columns.index(text)), least), docs.schema)

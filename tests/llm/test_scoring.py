@@ -35,6 +35,11 @@ def test_languages_of_odd_rows(odd_docs, no_docs):
     assert identify(no_docs, F.lit(True)).count() == 0
 
 
+def test_documents_without_any_language_stay(odd_docs):
+    kept = keep_identified(odd_docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 4  # those without letters
+
+
 @pytest.mark.parametrize("query, label", [("document_quality", "quality"), ("document_toxicity", "toxic")])
 def test_labels_of_held_out_documents(spark, query, label):
     folder = f"{data_root()}/sf0.1"
