@@ -87,9 +87,14 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The five embeddings of highest inner product with every fiftieth one, in whole steps of 1/256."""
+    """The five embeddings of highest inner product with every fiftieth one, in whole steps of 1/256.
+
+    Embeddings with a null or non-finite component take no part.
+    """
+    # floor() makes whole numbers of NaN and infinity, so these become null before it.
     vectors = _table(spark, folder, "embeddings").select("vec_id", F.transform(
-        F.col("embedding").cast("array<double>"), lambda x: F.floor(256 * x).cast("double")).alias("embedding"))
+        F.col("embedding").cast("array<double>"),
+        lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x).cast("double"))).alias("embedding"))
     queries = vectors.where("vec_id % 50 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
     found = vector_search.top_k(queries, vectors, k=5)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cellarsync.llm import queries as jobs
 from cellarsync.llm.vector_search import best_of_block, top_k
 from odd_rows import odd_vectors
 
@@ -32,3 +33,17 @@ def test_bounds_drop_no_winner():
         s = x @ x[i]
         s[i] = -np.inf
         assert c[q == i].tolist() == np.lexsort((ids, -s))[:7].tolist()
+
+
+def test_non_finite_embeddings_take_no_part(spark, odd_vectors, tmp_path):
+    bad = [(200 + i, [x] + [1.0] * 11) for i, x in enumerate([float("inf"), float("-inf"), float("nan"), None])]
+    whole = odd_vectors.unionByName(spark.createDataFrame(bad, odd_vectors.schema))
+    whole.write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = {r.vec_id: np.floor(256 * np.array(r.embedding)) for r in whole.collect() if r.vec_id is not None and r.embedding
+            and None not in r.embedding and np.isfinite(r.embedding).all()}
+    want = []
+    for q in (q for q in rows if q % 50 == 0):
+        scores = sorted((-int(rows[q] @ v), i) for i, v in rows.items() if i != q and len(v) == len(rows[q]))
+        want += [(q, k, i, -s) for k, (s, i) in enumerate(scores[:5], 1)]
+    found = [(r.query_id, r["rank"], r.vec_id, r.score) for r in jobs.nearest_vectors(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted(want)
