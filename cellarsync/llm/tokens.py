@@ -3,16 +3,19 @@
 The tokenizer first cuts a text into words, numbers, signs and spaces, and then encodes
 each piece by itself.  The cuts are found here for whole batches of texts with NumPy, and
 every distinct piece is encoded once.  The ids are those that the tokenizer gives to whole
-texts, at a tenth of the time.
+texts, at a tenth of the time.  Names of added tokens, such as ``<|endoftext|>``, have ids of
+their own wherever they stand, and the text on either side is cut by itself.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from cellarsync.llm.characters import LETTER, SPACE, classes, code_points
@@ -68,16 +71,31 @@ class Encoder:
                 or file["normalizer"] or ids != sorted(ids)):
             raise ValueError("a byte-level BPE tokenizer is needed, with ids in the order of its merges")
         letters = _byte_letters()
-        special = {t["content"] for t in file["added_tokens"]}  # their names in a text are text
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in file["added_tokens"]):
+            raise ValueError("added tokens must stand for their names alone")
+        special = self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
+        self.names = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         ranks = {bytes(letters[c] for c in token): id for token, id in model["vocab"].items() if token not in special}
         self.separator = ranks[b"\0"]
         self.pieces = tiktoken.Encoding("pieces", pat_str=r"[^\x00]+|\x00", mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
+    def _added(self, texts: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """Where names of added tokens begin and end, in characters of all texts together."""
+        named = np.zeros(len(texts), bool)
+        for name in self.special:
+            named |= pc.match_substring(texts, name).fill_null(False).to_numpy(zero_copy_only=False)
+        spans = [(bounds[i] + m.start(), bounds[i] + m.end())
+                 for i in np.flatnonzero(named) for m in self.names.finditer(texts[i].as_py())]
+        return np.array(spans, np.int64).reshape(-1, 2)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit numbers, and where each text's ids begin (one more offset ends the last)."""
         points, bounds = code_points(texts)
-        starts = piece_starts(points, bounds)
+        added = self._added(texts, bounds)
+        starts = piece_starts(points, np.union1d(bounds, added) if len(added) else bounds)
+        if len(added):  # each name is one piece
+            starts = starts[np.searchsorted(added[:, 0], starts) == np.searchsorted(added[:, 1], starts, "right")]
         factor = np.uint64(0xD6E8FEB86659FD93)
         hashes = run_hashes(points, starts, lambda part: (part.astype(np.uint64) + np.uint64(1)) * factor)
         distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
@@ -103,7 +121,8 @@ class Encoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Append the ids of new pieces, encoded as one text with zeros between them."""
-        odd = {i: self.pieces.encode_ordinary(piece) for i, piece in enumerate(pieces) if "\0" in piece}
+        odd = {i: [self.special[piece]] if piece in self.special else self.pieces.encode_ordinary(piece)
+               for i, piece in enumerate(pieces) if "\0" in piece or piece in self.special}
         joined = np.array(self.pieces.encode_ordinary("\0".join("" if i in odd else p for i, p in enumerate(pieces)) + "\0"), np.uint32)
         cut = np.flatnonzero(joined == self.separator)
         begin, size = np.concatenate([[0], cut[:-1] + 1]), np.diff(cut, prepend=-1) - 1

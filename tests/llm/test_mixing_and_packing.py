@@ -51,7 +51,6 @@ def test_mixture_of_odd_rows(odd_docs, no_docs):
 
 def test_ids_equal_the_tokenizers():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     draw = random.Random(1)
     signs = [*" \n\t'sdtmrevl'a1é.,!中٣ 　😀\0", "'s", "'re", "'ll", "  ", "\0\0\0\0", "<|endoftext|>", "the"]
     texts = [None, "", *("".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(3000))]
