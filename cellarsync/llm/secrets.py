@@ -36,30 +36,46 @@ _PAIR = re.compile(
     r"""\x20*+(?::=|=>|[:=])(?!=)\x20*+"""
     r"""(?:"(?P<double>[^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'(?P<single>[^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|(?P<bare>[^\s"'#;,(){}\[\]]++))""")
 _NAME = re.compile(r"(?a)[A-Za-z_$][\w.$]*\Z")
+_TURN = re.compile(r"(?a)[a-z](?=[A-Z\d])|[A-Z](?=[a-z\d])|\d(?=[A-Za-z])")
 _PARTS = re.compile(r"(?a)[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
 # How sensitive a part of a name is; the sum over its parts counts.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "token": 1.0, "apikey": 1.0,
     "credential": 1.0, "credentials": 1.0, "private": 0.6, "auth": 0.5, "access": 0.4, "api": 0.4, "client": 0.3,
-    "encryption": 0.6, "signing": 0.6, "key": 0.5, "pass": 0.7, "salt": 0.6,
+    "encryption": 0.6, "signing": 0.6, "key": 0.5, "pass": 1.0, "salt": 0.6,
 }
+# Names with these parts are common; they are secret if what they hold looks drawn at random.
+KEYS = {"key", "auth"}
+# What these hold may have several words.
+PHRASES = {"passphrase", "phrase", "password", "passwd", "pwd"}
 PLACEHOLDERS = {"changeme", "example", "none", "null", "true", "false", "placeholder", "redacted", "undefined", "xxxxxxxx"}
 LIMIT = 0.9
 
 
-def _sensitivity(name: str) -> float:
-    return sum(SENSITIVE.get(part.lower(), 0.0) for part in _PARTS.findall(name))
-
-
-def _randomness(literal: str) -> float:
-    """0 for what can't be a secret, near 1 for long and varied literals."""
-    if len(literal) < 6 or literal.lower() in PLACEHOLDERS or literal[0] in "$<{%" or " " in literal.strip():
+def _randomness(literal: str, phrase: bool = False) -> float:
+    """0 for what can't be a secret, near 1 for long and varied literals; only a ``phrase`` may have blanks inside."""
+    if len(literal) < 6 or literal.lower() in PLACEHOLDERS or literal[0] in "$<{%" or not phrase and " " in literal.strip():
         return 0.0
     shares = [n / len(literal) for n in Counter(literal).values()]
     return min(1.0, -sum(p * math.log2(p) for p in shares) / 2.5)
 
 
+def _drawn(literal: str) -> bool:
+    """Whether small letters, capitals and digits take turns more often than in words and numbers."""
+    turns = len(_TURN.findall(literal)) / max(1, len(literal) - 1)
+    return len(literal) >= 8 and turns >= (0.2 if any(c.isdigit() for c in literal) else 0.4)
+
+
+def _score(name: str, literal: str) -> float:
+    """How likely a literal under this name is a secret."""
+    parts = {part.lower() for part in _PARTS.findall(name)}
+    sensitivity = sum(SENSITIVE.get(part.lower(), 0.0) for part in _PARTS.findall(name))
+    if sensitivity < 1 and parts & KEYS and _drawn(literal):
+        sensitivity = 1.0
+    return sensitivity and sensitivity * _randomness(literal, bool(parts & PHRASES))
+
+
 def lexed_literals(text: str) -> list[tuple[int, int, float]]:
     """(start, end, score) of the literals that reach a sensitive name, directly or through constants."""
     if "=" not in text and ":" not in text:
@@ -73,8 +89,7 @@ def lexed_literals(text: str) -> list[tuple[int, int, float]]:
             span = literals[value]
         literals[match["name"]] = span
         # In "note: db_pwd = x" what looks like a type is the name.
-        sensitivity = max(_sensitivity(match["name"]), _sensitivity(match["type"] or ""))
-        score = sensitivity * _randomness(text[slice(*span)])
+        score = max(_score(name, text[slice(*span)]) for name in (match["name"], match["type"] or ""))
         if score >= LIMIT:
             found[span] = max(score, found.get(span, 0.0))
     return [(*span, score) for span, score in found.items()]

@@ -35,6 +35,21 @@ def test_typed_and_subscripted_names(line):
     assert RANDOM not in redact(text)
 
 
+@pytest.mark.parametrize("line, secret", [
+    ("DB_PASS=hunter2x", "hunter2x"), ("export SMTP_PASS='m4il-gate'", "m4il-gate"), (f"client_key: {RANDOM}", RANDOM),
+    (f'ssh_key = "{RANDOM}"', RANDOM), (f'"auth": "{RANDOM}"', RANDOM),
+    ('passphrase = "seven green rivers walk"', "seven green rivers walk"),
+    ('password: "seven green rivers walk"', "seven green rivers walk")])
+def test_common_names_of_secrets(line, secret):
+    assert secret in [line[a:b] for kind, a, b in find_secrets(line) if kind == "literal"]
+    assert not any(word in redact(line) for word in secret.split())
+
+
+def test_plain_values_of_keys_stay():
+    text = 'sort_key = "order_2024_item"\nprimary_key: customer_id\nkey: "customerOrderName"\nauth = "required"\n'
+    assert redact(text) == text
+
+
 def test_redaction_leaves_the_rest():
     assert redact(f"a {KEY} b") == "a [access] b"
     assert redact("nothing here: 12") == "nothing here: 12"
