@@ -120,8 +120,9 @@ def _held_out(tokens: int):
             single = np.log10(word / max(1, tokens - 1))
             double = np.log10(pair / np.maximum(context, 1))
         levels = [np.where(np.isfinite(x), np.round(-STEPS * x), -1).astype(np.int64) for x in (single, double)]
-        cells, n = np.unique(np.stack([_bucket(context), *levels]), axis=1, return_counts=True)
-        return pa.table({"bucket": cells[0].astype(np.int64), "single": cells[1], "double": cells[2], "n": n})
+        # One number for all three sorts much faster; 64-bit counts have less than 20 digits, so levels stay below 1023.
+        cells, n = np.unique((_bucket(context).astype(np.int64) << 20) + (levels[0] + 1 << 10) + levels[1] + 1, return_counts=True)
+        return pa.table({"bucket": cells >> 20, "single": (cells >> 10 & 1023) - 1, "double": (cells & 1023) - 1, "n": n})
     return run
 
 
@@ -152,13 +153,13 @@ def _score(weights: np.ndarray, words: int, tokens: int):
     return run
 
 
-def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "text", fit_chunks: int = 16) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, n_tokens, n_known, train_tokens, base_score and score.
 
     Words are split at ASCII white space, A-Z count as a-z, and every text ends in one more token;
     a null text has that one alone.  Counts come from all rows where ``train`` holds.  ``base_score``
     is the log10 probability by single words, with one added to each count; ``score`` is the
-    model's.  Mixture weights are fitted on ``fit_chunks`` random chunks of up to 4 MB of text.
+    model's, with mixture weights learned from all training tokens.
     Without training rows all words are equally likely.
     """
     ship_package(docs.sparkSession)
@@ -173,10 +174,9 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     words, tokens = words or 0, tokens or 0
     both = chunks.where("part = -1").select("chunk", "part", "n", "texts", F.lit(None).cast("binary").alias("totals")).unionByName(
         totals.where("chunk >= 0").select("chunk", "part", "n", F.lit(None).cast("binary").alias("texts"), "totals"))
-    some = [row[0] for row in chunks.where("part = -1").select("chunk").orderBy("chunk").limit(fit_chunks).collect()]
-    cells = both.where(F.col("chunk").isin(some)).groupBy("chunk").applyInArrow(
-        _held_out(tokens), "bucket long, single long, double long, n long")
+    cells = both.groupBy("chunk").applyInArrow(_held_out(tokens), "bucket long, single long, double long, n long")
     cells = cells.groupBy("bucket", "single", "double").agg(F.sum("n").alias("n")).toPandas()
+    cells = cells.sort_values(["bucket", "single", "double"])  # sums of floats depend on the order
     weights = learn_weights(cells[["bucket", "single", "double"]].to_numpy(np.int64), cells["n"].to_numpy(float), words)
     return both.groupBy("chunk").applyInArrow(_score(weights, words, tokens), (
         "row_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")).withColumnRenamed("row_id", id)

@@ -8,13 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cellarsync.llm import queries
+from cellarsync.llm import language_model, queries
 from cellarsync.llm.language import identify, keep_identified
 from cellarsync.llm.language_model import score_texts
 from cellarsync.llm.quality import score_quality
 from cellarsync.llm.toxicity import score_toxicity
 from conftest import data_root
-from odd_rows import no_docs, odd_docs
+from odd_rows import no_docs, odd_docs, sentence
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -73,6 +73,17 @@ def test_likelihood_matches_counting(odd_docs, no_docs):
     assert {r.n_known for r in score_texts(odd_docs, F.lit(False)).collect()} == {0}
 
 
+def test_weights_come_from_all_training_texts(spark, monkeypatch):
+    """In 40 partitions, and so in 40 chunks: each training token counts once, and scores repeat."""
+    learned = []
+    learn = language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda cells, n, words: learned.append(n.sum()) or learn(cells, n, words))
+    docs = spark.createDataFrame([(i, sentence(i)) for i in range(400)], "doc_id long, text string").repartition(40)
+    first, second = (sorted(map(tuple, score_texts(docs, F.col("doc_id") % 4 != 0).collect())) for _ in range(2))
+    assert first == second
+    assert learned == [first[0][3]] * 2 == [300 * 41] * 2
+
+
 def test_model_beats_single_words_on_held_out_documents(spark, sf001):
     base, score = queries.document_likelihood(spark, sf001).where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert score > 0.95 * base
