@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsync.llm import (
-    language, language_model, minhash, mixing, packing, quality, secrets, toxicity, vector_dedup, vector_search,
+    fill_in_middle, language, language_model, minhash, mixing, packing, quality, secrets, toxicity, url_filter, vector_dedup,
+    vector_search,
 )
+from cellarsync.llm.url_filter import Rule
 
 # Words that tell kinds of abuse apart in documents labelled as toxic.
 INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
 CONTEMPT = ["disgusting", "pathetic", "scum", "trash", "worthless"]
 
+SITE_RULES = [
+    Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -105,3 +112,16 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     found = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a training example, half of them with a gap to fill: where it was cut, and checksums of both texts."""
+    found = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, by their URLs: the site rules, and for other sites what trees learned from them."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), SITE_RULES)
