@@ -30,6 +30,8 @@ WHITESPACE = SPACE_SEPARATORS + "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\u2028\u2029"
 ANY_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # Optional sign, digits, optional fraction, optional exponent; nothing after them, not even a line break.
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Zero with an exponent, which a decimal rejects when the exponent is large.
+ZERO = r"^[+-]?[0.]+[eE]"
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,9 @@ def double_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
 
 
 def whole_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
-    return f"try_cast(try_cast({number_sql(expr, rule)} AS DECIMAL(38,0)) AS BIGINT)"
+    number = number_sql(expr, rule)
+    return (f"coalesce(try_cast(try_cast({number} AS DECIMAL(38,0)) AS BIGINT), "
+            f"CASE WHEN {number} RLIKE {sql_literal(ZERO)} THEN 0L END)")
 
 
 def unreadable_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
@@ -137,7 +141,8 @@ def parse_whole(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
     if isinstance(col, str):
         return F.expr(whole_sql(column_ref(col), rule))
     t = normalize_text(col, rule)
-    return F.when(is_number(t), t).try_cast("decimal(38,0)").try_cast("bigint")
+    whole = F.when(is_number(t), t).try_cast("decimal(38,0)").try_cast("bigint")
+    return F.coalesce(whole, F.when(is_number(t) & t.rlike(ZERO), F.lit(0).cast("bigint")))
 
 
 def unreadable_number(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:

@@ -268,7 +268,7 @@ def duplicate_survivor_audit(ex: Extracts) -> DataFrame:
     erp = audit("erp", candidates_erp(ex.erp), "product_id", pos)
     web_order = [
         F.when(F.col("post_status") == "publish", 0).otherwise(1).alias("status_rank"),
-        (-F.col("total_sales")).alias("neg_sales"),
+        F.bitwise_not("total_sales").alias("fewest_sales"),
         *pos,
     ]
     web = audit("web", candidates_web(ex.shop), "sku", web_order)

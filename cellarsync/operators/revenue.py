@@ -2,7 +2,8 @@
 
 Revenue is unit price times units sold, per consolidated product.  Totals are
 summed as ``decimal(38,10)`` so the figure does not depend on the order in
-which partitions are merged.
+which partitions are merged.  Amounts that a decimal total can't hold are summed
+as doubles beside it, so none is left out and none stops a run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from cellarsync.operators.profiles import RANKED, Profile
 
 REVENUE_COLUMNS = ["product_id", "sku", "post_title", "unit_price", "quantity", "revenue"]
 MONEY = "decimal(38,10)"
+MOST_EXACT = 1e17  # 10**11 amounts below this fit into a total of type MONEY
 
 
 def fit_for_revenue(profile: Profile = RANKED):
@@ -37,8 +39,10 @@ def product_revenue(consolidated: DataFrame, profile: Profile = RANKED) -> DataF
 
 
 def money_sum(col: str):
-    """Order-independent sum of a double money column, 0.0 when empty."""
-    return F.coalesce(F.sum(F.col(col).cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    """Sum of a double money column, 0.0 when empty; order matters only to amounts of 10**17 and more."""
+    exact = F.abs(F.col(col)) < MOST_EXACT
+    return (F.coalesce(F.sum(F.when(exact, F.col(col).try_cast(MONEY))).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(F.when(~exact, F.col(col))), F.lit(0.0)))
 
 
 def total_revenue(revenue: DataFrame) -> DataFrame:
@@ -77,12 +81,15 @@ def core_revenue_products(revenue: DataFrame, share: float = 0.8, block: int = 1
     """The fewest best sellers that bring in ``share`` of all revenue.
 
     Revenue is summed per block of ranks first; only blocks that begin below the share are
-    then summed row by row, each in a task of its own.
+    then summed row by row, each in a task of its own.  Shares don't depend on the unit of
+    money, so amounts too large for an exact total are all counted in a larger unit.
     """
     from pyspark.sql import Window
 
-    ranked = revenue_ranking(revenue).select("revenue_rank", "product_id", "revenue").withColumns({
-        "_block": F.floor((F.col("revenue_rank") - 1) / block), "_money": F.col("revenue").cast(MONEY)})
+    unit = revenue.agg(F.greatest(F.max("revenue") / MOST_EXACT, F.lit(1.0)).alias("_unit"))
+    ranked = revenue_ranking(revenue).select("revenue_rank", "product_id", "revenue").transform(with_row, unit).withColumns({
+        "_block": F.floor((F.col("revenue_rank") - 1) / block), "_money": (F.col("revenue") / F.col("_unit")).try_cast(MONEY)})
+    ranked = ranked.drop("_unit")
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
     sums = ranked.groupBy("_block").agg(F.sum("_money").alias("_sum"))
     sums = sums.withColumn("_above", F.coalesce(F.sum("_sum").over(before), F.lit(0).cast(MONEY)))

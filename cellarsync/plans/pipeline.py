@@ -30,6 +30,7 @@ from cellarsync.operators.segment import ORDINARY, PREMIUM, price_quartiles, pri
 from cellarsync.session import ensure_checkpoint_dir
 from cellarsync.sources.audit import write_audit
 from cellarsync.sources.extracts import Extracts
+from cellarsync.sources.files import file_versions
 from cellarsync.sources.stages import StageStore
 
 # Output columns of the scored table under each profile.
@@ -138,11 +139,22 @@ class Reconciliation:
             out._write_table(store, name, reuse)
         return out
 
-    def write_stages(self, store: StageStore, resume: bool = False, until: str | None = None) -> Iterator[str]:
-        """Write the run's tables in order; yield each gated stage once it is written, before the next starts."""
-        for name in STAGE_ORDER[: STAGE_ORDER.index(until or STAGE_ORDER[-1]) + 1]:
+    def write_stages(self, store: StageStore, resume: bool = False, until: str | None = None,
+                     at_once: bool = False) -> Iterator[str]:
+        """Write the run's tables in order; yield each gated stage once it is written, before the next starts.
+
+        With ``at_once`` the three sources are cleaned as concurrent jobs, before the gates of any.
+        """
+        names = STAGE_ORDER[: STAGE_ORDER.index(until or STAGE_ORDER[-1]) + 1]
+        reusable = {}
+        for name in names:
             resume = resume and store.is_complete(name)
-            self._write_table(store, name, resume)
+            reusable[name] = resume
+        together = [n for n in names if n in CLEAN_TABLES] if at_once else []
+        run_concurrently([lambda n=n: self._write_table(store, n, reusable[n]) for n in together])
+        for name in names:
+            if name not in together:
+                self._write_table(store, name, reusable[name])
             if name in GATED_STAGES:
                 yield GATED_STAGES[name]
 
@@ -227,20 +239,16 @@ def expected_vs_actual(targets: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def input_files(spark: SparkSession, ex: Extracts) -> str:
+def input_files(ex: Extracts) -> str:
     """A digest of what a run reads: names, sizes and times of the files, and how rows are chosen from them.
 
     Tables that don't come from files get another digest each time.
     """
-    conf, path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     seen = []
     for df in (ex.erp, ex.shop, ex.links):
-        files = sorted(df.inputFiles())
+        files = file_versions(df)
         seen.append(re.sub(r"#\d+L?", "", df._jdf.queryExecution().optimizedPlan().toString()) if files else uuid.uuid4().hex)
-        for name in files:
-            file = path(name)
-            status = file.getFileSystem(conf).getFileStatus(file)
-            seen.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+        seen += files
     return hashlib.sha256("\n".join(seen).encode()).hexdigest()
 
 
@@ -288,14 +296,15 @@ def gate_stages(run: Reconciliation, store: StageStore, resume: bool = False, un
                 enforce: bool = True) -> DataFrame:
     """Write a run's stages, each followed by its gates; return all check rows, which are also written.
 
-    With ``enforce``, a failed error check ends the run before the next stage starts.
+    With ``enforce``, a failed error check ends the run before the next stage starts.  Otherwise no
+    gate can stop the run, so the three sources are cleaned at once.
     """
     spark, rows, path = store.spark, [], store.path("_audit/quality_report")
 
     def report(found: list[Row]) -> DataFrame:
         return spark.createDataFrame(found, REPORT_SCHEMA)
 
-    for stage in run.write_stages(store, resume, until):
+    for stage in run.write_stages(store, resume, until, at_once=not enforce):
         checks = run.stage_checks(stage).collect()  # a handful of counts
         rows += checks
         if enforce and any(r["severity"] == quality.ERROR and not r["passed"] for r in checks):
@@ -320,7 +329,7 @@ def run(spark: SparkSession, ex: Extracts, profile: Profile = RANKED, stage_root
     store = store or StageStore(spark, stage_root or default_stage_root(spark, "adhoc", profile))
     if ex.landed_files is not None:
         check_inputs(ex, store.path("_audit"))
-    files = input_files(spark, ex)
+    files = input_files(ex)
     resume = resume and store.is_complete("_inputs") and store.read("_inputs").first()[0] == files
     if not resume:
         store.write(spark.createDataFrame([(files,)], "files string"), "_inputs")

@@ -56,7 +56,7 @@ def erp_upserts(raw: DataFrame) -> DataFrame:
 def web_upserts(raw: DataFrame) -> DataFrame:
     order = [
         F.when(F.col("post_status") == "publish", 0).otherwise(1).alias("status_rank"),
-        (-F.col("total_sales")).alias("neg_sales"), F.col("source_file"), F.col("source_row"),
+        F.bitwise_not("total_sales").alias("fewest_sales"), F.col("source_file"), F.col("source_row"),
     ]
     return _best_per_key(candidates_web(raw), "sku", order, WEB_COLUMNS)
 

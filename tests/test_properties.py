@@ -9,7 +9,7 @@ import re
 import unicodedata
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import example, given, HealthCheck, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -45,7 +45,8 @@ def ref_whole(s):
 
 def ref_double(s):
     t = None if s is None else _trim(s)
-    return float(t) if t and NUMBER.fullmatch(t) else None
+    d = float(t) if t and NUMBER.fullmatch(t) else None
+    return None if d is not None and math.isinf(d) else d
 
 
 cells = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-.eE ,\t x", max_size=10)),
@@ -54,14 +55,14 @@ cells = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-.eE ,\t x",
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=cells)
+@example(values=["0E40", "0E38", "0.0e50", "-0e99", "1e29", "9e999", "0x", "1E18", "00.5e1", "-9223372036854775808"])
 def test_number_rules_match_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = df.select(parse_whole("s").alias("w"), parse_double("s").alias("d")).collect()
     for v, row in zip(values, got):
         assert row.w == ref_whole(v), v
         want = ref_double(v)
-        assert (row.d is None and want is None) or row.d == want or (
-            row.d is not None and want is not None and math.isinf(row.d) and math.isinf(want)), v
+        assert row.d == want, v
 
 
 def _as_raw(clean, columns):
