@@ -302,12 +302,23 @@ def read_workbook_headers(spark: SparkSession, path: str, pattern: str = "*.xlsx
     return files.mapInArrow(decode, "file_name string, landed_at timestamp, byte_size bigint, header array<string>")
 
 
-def read_workbooks(spark: SparkSession, path: str, columns: list[str], pattern: str = "*.xlsx",
-                   batch_rows: int = 10_000) -> DataFrame:
-    """Read every workbook under ``path`` into (source_file, source_row, *columns) as text."""
-    ship_package(spark)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def stream_workbook_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The workbooks that land under ``path`` as a stream of whole files, for ``decode_workbooks``."""
+    reader = spark.readStream.format("binaryFile").schema(FILES).option("pathGlobFilter", "*.xlsx")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", "true").load(path)
+
+
+def decode_workbooks(files: DataFrame, columns: list[str], batch_rows: int = 10_000) -> DataFrame:
+    """The rows of workbooks given as (path, content), as text: (source_file, source_row, *columns).
+
+    Columns that a workbook's header lacks are null on its rows.
+    """
+    ship_package(files.sparkSession)
     schema = pa.schema([("source_file", pa.string()), ("source_row", pa.int64())] + [(c, pa.string()) for c in columns])
 
     def decode(batches):
@@ -338,7 +349,15 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str], pattern:
             yield flush()
 
     ddl = "source_file string, source_row bigint, " + ", ".join(f"`{c}` string" for c in columns)
-    return files.mapInArrow(decode, ddl)
+    return files.select("path", "content").mapInArrow(decode, ddl)
+
+
+def read_workbooks(spark: SparkSession, path: str, columns: list[str], pattern: str = "*.xlsx",
+                   batch_rows: int = 10_000) -> DataFrame:
+    """Read every workbook under ``path`` into (source_file, source_row, *columns) as text."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path))
+    return decode_workbooks(files, columns, batch_rows)
 
 
-__all__ = ["read_workbook_headers", "read_workbooks", "write_workbooks", "MAX_DATA_ROWS"]
+__all__ = ["decode_workbooks", "stream_workbook_files", "read_workbook_headers", "read_workbooks", "write_workbooks", "MAX_DATA_ROWS"]
