@@ -128,3 +128,25 @@ def revenue_by_segment(segments: DataFrame) -> DataFrame:
         F.when(F.col("_total") != 0, F.try_divide(F.col("revenue"), F.col("_total"))).alias("revenue_share"),
         "mean_unit_price",
     )
+
+
+def survivor_range(erp_rows: DataFrame, link_rows: DataFrame, web: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Products whose revenue depends on which of their valid ERP and link rows is kept, with the range it lies in.
+
+    ``erp_rows`` and ``link_rows`` are the rows that cleaning chooses from, ``web`` and ``revenue``
+    the chosen web rows and the resulting revenue.  A product's price and the sales of a SKU that
+    it may be linked to can be combined freely, so the extremes of both give those of revenue.
+    Negative prices or sales and unknown SKUs mean no revenue.
+    """
+    earns = F.col("price") >= 0
+    prices = erp_rows.groupBy("product_id").agg(
+        F.min(F.when(earns, F.col("price"))).alias("low_price"), F.max(F.when(earns, F.col("price"))).alias("high_price"),
+        F.max(~earns).alias("no_price"))
+    sales = web.select(F.col("sku").alias("id_web"), F.when(F.col("total_sales") >= 0, F.col("total_sales")).alias("sold"))
+    sold = link_rows.select("product_id", "id_web").distinct().join(sales, "id_web", "left").groupBy("product_id").agg(
+        F.min("sold").alias("low_sales"), F.max("sold").alias("high_sales"), F.max(F.col("sold").isNull()).alias("no_sales"))
+    low = F.when(F.col("no_price") | F.col("no_sales"), 0.0).otherwise(F.col("low_price") * F.col("low_sales"))
+    high = F.coalesce(F.col("high_price") * F.col("high_sales"), F.lit(0.0))
+    ranges = prices.join(sold, "product_id").select("product_id", low.alias("lowest_revenue"), high.alias("highest_revenue"))
+    return ranges.where("lowest_revenue != highest_revenue").join(revenue.select("product_id", "revenue"), "product_id", "left").select(
+        "product_id", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "lowest_revenue", "highest_revenue")

@@ -572,3 +572,54 @@ UNION ALL SELECT 'premium', (SELECT count_if(segment = 'PREMIUM') FROM au_final)
 UNION ALL SELECT 'ordinary', (SELECT count_if(segment = 'ORDINAIRE') FROM au_final)
 UNION ALL SELECT 'dashboard', (SELECT count(*) FROM run_targets)
 UNION ALL SELECT 'summary', 1"""
+
+
+# -- prices over time ----------------------------------------------------------------
+
+PRICE_PERIODS = """,
+landings AS (SELECT product_id, landed_at, price FROM erp_cand
+             QUALIFY row_number() OVER (PARTITION BY product_id, landed_at ORDER BY source_file, source_row) = 1),
+periods AS (SELECT product_id, price, landed_at AS valid_from,
+                   lead(landed_at) OVER (PARTITION BY product_id ORDER BY landed_at) AS valid_to
+            FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY landed_at) AS before FROM landings)
+            WHERE before IS DISTINCT FROM price)"""
+ERP_PRICE_HISTORY = W.rstrip() + PRICE_PERIODS + "\nSELECT * FROM periods"
+PRICE_WHEN_LINKED = W.rstrip() + PRICE_PERIODS + """,
+linked AS (SELECT product_id, id_web, min(landed_at) AS linked_at FROM links_cand GROUP BY ALL)
+SELECT l.*, a.price AS price_then, b.price AS price_now FROM linked l
+LEFT JOIN periods a ON a.product_id = l.product_id AND a.valid_from <= l.linked_at AND (a.valid_to > l.linked_at OR a.valid_to IS NULL)
+LEFT JOIN periods b ON b.product_id = l.product_id AND b.valid_to IS NULL"""
+PRICE_DRIFT_GATE = W.rstrip() + """,
+priced AS (SELECT source_file, price FROM erp_typed WHERE price > 0),
+named AS (SELECT source_file, min(landed_at) AS landed_at FROM erp_typed WHERE source_file IN (SELECT source_file FROM priced) GROUP BY ALL),
+pairs AS (SELECT a.source_file, b.source_file = a.source_file AS own, p.price
+          FROM named a JOIN named b ON (b.landed_at, b.source_file) <= (a.landed_at, a.source_file) JOIN priced p ON p.source_file = b.source_file),
+sizes AS (SELECT source_file, count_if(own) AS prices, count_if(NOT own) AS earlier_prices FROM pairs GROUP BY ALL),
+steps AS (SELECT source_file, price, sum(count_if(own)) OVER w AS own, sum(count_if(NOT own)) OVER w AS others
+          FROM pairs GROUP BY source_file, price WINDOW w AS (PARTITION BY source_file ORDER BY price))
+SELECT source_file, landed_at, prices, earlier_prices, drift, coalesce(drift <= 0.1, true) AS passed FROM (
+  SELECT source_file, max(abs(own / prices - others / nullif(earlier_prices, 0))) AS drift FROM steps JOIN sizes USING (source_file) GROUP BY ALL)
+JOIN sizes USING (source_file) JOIN named USING (source_file)"""
+
+REVENUE_SURVIVOR_RANGE = W.rstrip() + """,
+possible AS (SELECT e.product_id, CASE WHEN e.price >= 0 AND w.total_sales >= 0 THEN e.price * w.total_sales ELSE 0 END AS revenue
+             FROM erp_cand e JOIN links_cand l USING (product_id) LEFT JOIN web_clean w ON w.sku = l.id_web)
+SELECT p.product_id, coalesce(any_value(r.revenue), 0) AS revenue, min(p.revenue) AS lowest_revenue, max(p.revenue) AS highest_revenue
+FROM possible p LEFT JOIN revenue r USING (product_id) GROUP BY p.product_id HAVING min(p.revenue) <> max(p.revenue)"""
+
+
+def _outcomes(source: str, typed: str, required: str, key: str, order: str, product: str = "true") -> str:
+    rank = f"row_number() OVER (PARTITION BY {key}, coalesce({product}, false) AND {required} ORDER BY {order})"
+    return (f"SELECT '{source}' AS source, source_file, CASE WHEN NOT coalesce({product}, false) THEN 'not_product' "
+            f"WHEN NOT ({required}) THEN 'invalid' WHEN {rank} = 1 THEN 'kept' ELSE 'duplicate' END AS outcome FROM {typed}")
+
+
+ROW_OUTCOME_TOTALS = W.rstrip() + ", outcomes AS (" + " UNION ALL ".join([
+    _outcomes("erp", "erp_typed", " AND ".join(f"{c} IS NOT NULL" for c in ERP_BUSINESS), "product_id", "source_file, source_row"),
+    _outcomes("shop", "web_typed", "sku IS NOT NULL AND post_title IS NOT NULL AND total_sales IS NOT NULL", "sku",
+              "CASE WHEN post_status = 'publish' THEN 0 ELSE 1 END, total_sales DESC, source_file, source_row", "post_type = 'product'"),
+    _outcomes("links", "links_typed", "product_id IS NOT NULL AND id_web IS NOT NULL", "product_id", "source_file, source_row")]) + """),
+levels AS (SELECT 'file' AS level, source, source_file, outcome FROM outcomes UNION ALL SELECT 'source', source, NULL, outcome FROM outcomes
+           UNION ALL SELECT 'run', NULL, NULL, outcome FROM outcomes),
+totals AS (SELECT *, count(*) AS rows FROM levels GROUP BY ALL UNION ALL SELECT level, source, source_file, 'all', count(*) FROM levels GROUP BY ALL)
+SELECT *, rows / max(rows) OVER (PARTITION BY level, source, source_file) AS share FROM totals"""

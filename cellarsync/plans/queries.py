@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.frames import with_row
 from cellarsync.operators import profiling, quality
-from cellarsync.operators.clean import candidates_links
+from cellarsync.operators.clean import candidates_erp, candidates_links
+from cellarsync.operators.drift import price_drift
+from cellarsync.operators.outcomes import row_outcome_totals as _row_outcome_totals
+from cellarsync.operators.price_history import price_history
+from cellarsync.operators.price_history import price_when_linked as _price_when_linked
 from cellarsync.operators.profiles import AUDITED, FIRST_SEEN, RANKED
 from cellarsync.operators.quarantine import rejected_rows
 from cellarsync.operators.reconcile import (
@@ -27,7 +31,7 @@ from cellarsync.operators.reconcile import (
 from cellarsync.operators.revenue import (
     core_revenue_products as _core_revenue_products, money_sum, negative_revenue_products as _negative_revenue_products,
     revenue_by_product_grouped as _revenue_by_product_grouped, revenue_by_segment as _revenue_by_segment,
-    revenue_ranking as _revenue_ranking, top_revenue_products as _top_revenue_products,
+    revenue_ranking as _revenue_ranking, survivor_range, top_revenue_products as _top_revenue_products,
     total_revenue as _total_revenue,
 )
 from cellarsync.operators.segment import (
@@ -40,7 +44,7 @@ from cellarsync.plans.exports import export_segment_csvs as _export_segment_csvs
 from cellarsync.plans.exports import publish_audited
 from cellarsync.plans.pipeline import Reconciliation, default_stage_root
 from cellarsync.sources.audit import read_audit, write_audit
-from cellarsync.sources.extracts import LINKS, PREVIOUS_LINKS, read_extracts, read_table
+from cellarsync.sources.extracts import ERP, LINKS, PREVIOUS_LINKS, read_extracts, read_table
 from cellarsync.sources.stages import StageStore
 
 
@@ -585,3 +589,31 @@ def link_key_repairs(spark: SparkSession, root: str) -> DataFrame:
 
     r = _staged(spark, root)
     return run(r.links, r.web)
+
+
+def revenue_survivor_range(spark: SparkSession, root: str) -> DataFrame:
+    """How far each product's revenue depends on which of its conflicting ERP or link rows is kept."""
+    r = _staged(spark, root)
+    return survivor_range(candidates_erp(r.ex.erp), candidates_links(r.ex.links), r.web, r.revenue)
+
+
+# ----------------------------------------------------- prices over time ---
+
+def erp_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's unit price over time, as the ERP files landed."""
+    return price_history(read_table(spark, root, ERP))
+
+
+def price_when_linked(spark: SparkSession, root: str) -> DataFrame:
+    """The price in force when each link landed, beside the current one."""
+    return _price_when_linked(read_table(spark, root, LINKS), read_table(spark, root, ERP))
+
+
+def price_drift_gate(spark: SparkSession, root: str) -> DataFrame:
+    """ERP files whose prices are spread unlike those of earlier files."""
+    return price_drift(read_table(spark, root, ERP), max_drift=0.1)
+
+
+def row_outcome_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that cleaning keeps and rejects, by reason, per file, per source and in all."""
+    return _row_outcome_totals(read_extracts(spark, root, with_logs=False))
