@@ -129,3 +129,14 @@ def score_changes(first: DataFrame, final: DataFrame) -> DataFrame:
     same = (F.col("first_revenue").eqNullSafe(F.col("final_revenue"))
             & F.col("first_segment").eqNullSafe(F.col("final_segment")))
     return both.where(~same).select("product_id", "first_revenue", "first_segment", "final_revenue", "final_segment")
+
+
+def link_edit_effects(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Products whose presence, SKU, revenue or segment differs between the scored rows of two runs."""
+    figures = ["sku", "revenue", "segment"]
+    before = previous.select("product_id", *[F.col(c).alias(f"previous_{c}") for c in figures])
+    both = before.join(current.select("product_id", *figures), "product_id", "full")
+    same = F.lit(True)
+    for c in figures:
+        same = same & F.col(c).eqNullSafe(F.col(f"previous_{c}"))
+    return both.where(~same).select("product_id", *[f"previous_{c}" for c in figures], *figures)

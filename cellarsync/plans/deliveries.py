@@ -38,12 +38,12 @@ class MaintainedCatalog:
         self.clean, clean = {}, []
         for which, (table, key, best_rows, columns) in STREAMS.items():
             schema = best_rows(spark.createDataFrame([], SCHEMAS[table])).schema
-            self.clean[which] = LayeredTable(spark, f"{root}/{which}_clean", key, schema)
+            self.clean[which] = LayeredTable(spark, f"{root}/{which}_clean", [key], schema)
             clean.append(self._rows(which, before=0))
         schema = consolidate(clean[0], clean[2], clean[1]).schema
         changes = StructType([*schema.fields, StructField("change", StringType()),
                               StructField("changed_columns", ArrayType(StringType()))])
-        self._catalog = LayeredTable(spark, f"{root}/catalog", "product_id", changes)
+        self._catalog = LayeredTable(spark, f"{root}/catalog", ["product_id"], changes)
 
     def _rows(self, which: str, before: int | None = None) -> DataFrame:
         columns = STREAMS[which][3]

@@ -623,3 +623,13 @@ levels AS (SELECT 'file' AS level, source, source_file, outcome FROM outcomes UN
            UNION ALL SELECT 'run', NULL, NULL, outcome FROM outcomes),
 totals AS (SELECT *, count(*) AS rows FROM levels GROUP BY ALL UNION ALL SELECT level, source, source_file, 'all', count(*) FROM levels GROUP BY ALL)
 SELECT *, rows / max(rows) OVER (PARTITION BY level, source, source_file) AS share FROM totals"""
+
+LINK_EDIT_EFFECTS = f"""SELECT coalesce(a.product_id, b.product_id) AS product_id, a.sku AS previous_sku, a.revenue AS previous_revenue,
+  a.segment AS previous_segment, b.sku, b.revenue, b.segment
+FROM ({PRICE_SEGMENTS.replace("FROM product_links", "FROM previous_links")}) a FULL JOIN ({PRICE_SEGMENTS}) b ON a.product_id = b.product_id
+WHERE (a.sku, a.revenue, a.segment) IS DISTINCT FROM (b.sku, b.revenue, b.segment)"""
+OVERDUE_ORPHAN_LINKS = W.rstrip() + """,
+linked AS (SELECT product_id, id_web, min(landed_at) AS linked_at FROM links_cand GROUP BY ALL),
+checked AS (SELECT l.*, NOT EXISTS (SELECT 1 FROM erp_cand e WHERE e.product_id = l.product_id AND e.landed_at <= linked_at + INTERVAL 24 HOUR) AS missing_erp,
+  NOT EXISTS (SELECT 1 FROM web_cand w WHERE w.sku = l.id_web AND w.landed_at <= linked_at + INTERVAL 24 HOUR) AS missing_web FROM linked l)
+SELECT * FROM checked WHERE missing_erp OR missing_web"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.frames import with_row
 from cellarsync.operators.reconcile import CONSOLIDATED_COLUMNS
-from cellarsync.operators.revenue import revenue_order
+from cellarsync.operators.revenue import REVENUE_COLUMNS, revenue_order
 from cellarsync.operators.segment import ORDINARY, PREMIUM
 from cellarsync.session import materialize
 from cellarsync.sources.audit import write_audit
@@ -71,6 +71,25 @@ def export_results(run, root: str, bom: bool = False) -> DataFrame:
     return counts
 
 
+def publish_workbooks(run, store: StageStore) -> DataFrame:
+    """Publish consolidated and revenue as workbooks and both segments as CSV, all in a new folder.
+
+    Returns (output, rows, path), which is also written as the stage 'published'.
+    """
+    root = store.new_version("outputs")
+    books = {
+        "consolidated": write_workbooks(run.consolidated, f"{root}/consolidated", CONSOLIDATED_COLUMNS, sheet="catalog",
+                                        prefix="catalog", order_by=CONSOLIDATED_ORDER),
+        "revenue": write_workbooks(run.revenue, f"{root}/revenue", REVENUE_COLUMNS, sheet="revenue", prefix="revenue",
+                                   order_by=revenue_order()),
+    }
+    out = export_segment_csvs(run.scored, root).select(
+        F.when(F.col("segment") == PREMIUM, "premium").otherwise("ordinary").alias("output"), F.col("rows_written").alias("rows"))
+    for output, files in books.items():
+        out = out.unionByName(files.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).select(F.lit(output).alias("output"), "rows"))
+    return store.write(out.withColumn("path", F.concat(F.lit(f"{root}/"), "output")), "published")
+
+
 def publish_audited(run, targets: DataFrame, gates: DataFrame, store: StageStore) -> DataFrame:
     """Publish a run's six outputs and its gate report; returns (output, rows, path).
 

@@ -35,17 +35,20 @@ from cellarsync.operators.revenue import (
     total_revenue as _total_revenue,
 )
 from cellarsync.operators.segment import (
-    PREMIUM, iqr_outliers as _iqr_outliers, price_zscores as _price_zscores,
+    PREMIUM, iqr_outliers as _iqr_outliers, link_edit_effects as _link_edit_effects, price_zscores as _price_zscores,
     segment_metrics as _segment_metrics, split_segments,
 )
 from cellarsync.plans import pipeline
 from cellarsync.plans.exports import export_results as _export_results
 from cellarsync.plans.exports import export_segment_csvs as _export_segment_csvs
-from cellarsync.plans.exports import publish_audited
+from cellarsync.plans.exports import publish_audited, publish_workbooks
 from cellarsync.plans.pipeline import Reconciliation, default_stage_root
+from cellarsync.plans.progress import delivery_progress as _delivery_progress
+from cellarsync.session import materialize, run_folder
 from cellarsync.sources.audit import read_audit, write_audit
 from cellarsync.sources.extracts import ERP, LINKS, PREVIOUS_LINKS, read_extracts, read_table
 from cellarsync.sources.stages import StageStore
+from cellarsync.streaming.state import state_folder
 
 
 def _run(spark: SparkSession, root: str, profile=RANKED) -> Reconciliation:
@@ -517,25 +520,24 @@ def export_workbook_shards(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- streaming ---
 
-STREAM_STATE_VERSION = "v1"
-
-
-def _stream_state(spark: SparkSession, root: str) -> str:
-    return f"{default_stage_root(spark, root, RANKED)}/_streams/{STREAM_STATE_VERSION}"
+def _state(spark: SparkSession, root: str, job: str, *tables: str) -> str:
+    """Where a job keeps its state about tables under ``root``; it starts afresh once one of them was replaced."""
+    inputs = [spark.read.parquet(f"{root.rstrip('/')}/{table}*.parquet") for table in tables]
+    return state_folder(spark, f"{default_stage_root(spark, root, RANKED)}/_state/{job}", inputs)
 
 
 def stream_clean_erp(spark: SparkSession, root: str) -> DataFrame:
     """The clean ERP table kept current from the landing stream of ERP files."""
     from cellarsync.streaming.jobs import maintain_clean_table
 
-    return maintain_clean_table(spark, root, "erp", _stream_state(spark, root))
+    return maintain_clean_table(spark, root, "erp", _state(spark, root, "erp", "erp_stock"))
 
 
 def stream_clean_web(spark: SparkSession, root: str) -> DataFrame:
     """The clean web table kept current from the landing stream of shop export files."""
     from cellarsync.streaming.jobs import maintain_clean_table
 
-    return maintain_clean_table(spark, root, "web", _stream_state(spark, root))
+    return maintain_clean_table(spark, root, "web", _state(spark, root, "web", "shop_posts"))
 
 
 def stream_orphan_links(spark: SparkSession, root: str) -> DataFrame:
@@ -543,21 +545,21 @@ def stream_orphan_links(spark: SparkSession, root: str) -> DataFrame:
     from cellarsync.streaming.jobs import stream_orphan_links as run
 
     ex = read_extracts(spark, root, with_logs=False)
-    return run(spark, root, _stream_state(spark, root), ex.erp, ex.shop)
+    return run(spark, root, _state(spark, root, "links", "product_links"), ex.erp, ex.shop)
 
 
 def stream_landing_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Rows and invalid rows per source and landing hour, updated as files arrive."""
     from cellarsync.streaming.jobs import stream_landing_metrics as run
 
-    return run(spark, root, _stream_state(spark, root))
+    return run(spark, root, _state(spark, root, "landings", "erp_stock", "shop_posts", "product_links"))
 
 
 def stream_total_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Total revenue kept current while the three extracts stream in."""
     from cellarsync.streaming.jobs import stream_total_revenue as run
 
-    return run(spark, root, _stream_state(spark, root))
+    return run(spark, root, _state(spark, root, "revenue", "erp_stock", "shop_posts", "product_links"))
 
 
 # ------------------------------------------------------- merchandising ---
@@ -617,3 +619,32 @@ def price_drift_gate(spark: SparkSession, root: str) -> DataFrame:
 def row_outcome_totals(spark: SparkSession, root: str) -> DataFrame:
     """Rows that cleaning keeps and rejects, by reason, per file, per source and in all."""
     return _row_outcome_totals(read_extracts(spark, root, with_logs=False))
+
+
+def delivery_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct keys and price quartiles of the month's delivery, file by file, from saved summaries."""
+    ex = read_extracts(spark, root)
+    return _delivery_progress(spark, ex, _state(spark, root, "progress", "erp_stock", "shop_posts", "product_links"))
+
+
+def overdue_orphan_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links whose ERP product or SKU was still missing 24 hours after they landed; each is reported once."""
+    from cellarsync.streaming.overdue import follow_overdue_links
+
+    return follow_overdue_links(spark, root, _state(spark, root, "overdue", "erp_stock", "shop_posts", "product_links"))
+
+
+def link_edit_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose SKU, revenue or segment changed through this month's edits to the link table.
+
+    Two runs use one store; the second replaces the first one's stages and outputs, which are then deleted.
+    """
+    store, scored = StageStore(spark, run_folder(spark, "link-edits")), []
+    for links in (PREVIOUS_LINKS, LINKS):
+        ex = read_extracts(spark, root, with_logs=False)
+        ex.__dict__["links"] = read_table(spark, root, links)
+        done = pipeline.run(spark, ex, store=store, resume=False).run
+        publish_workbooks(done, store)
+        scored.append(materialize(done.scored.select("product_id", "sku", "revenue", "segment"), "scores"))
+    store.drop_superseded()
+    return _link_edit_effects(*scored)

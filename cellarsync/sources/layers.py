@@ -18,10 +18,10 @@ _NUMBER = "_layer"
 
 
 class LayeredTable:
-    """A table at ``path`` with one row per ``key``; its layers are numbered from 0."""
+    """A table at ``path`` with one row for each value of ``keys``; its layers are numbered from 0."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType):
-        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
         self.schema = StructType([f for f in schema.fields if f.name != GONE]).add(GONE, "boolean")
 
     def _folder(self, kind: str, number: int) -> str:
@@ -35,6 +35,10 @@ class LayeredTable:
     def has(self, layer: int) -> bool:
         return layer in self._complete("layer")
 
+    def next_layer(self) -> int:
+        """The number after the last complete layer."""
+        return max(self._complete("layer"), default=-1) + 1
+
     def write(self, rows: DataFrame, layer: int) -> DataFrame:
         """Add changed rows as a layer and return them as written; rows may say that their key is ``_gone``."""
         if GONE not in rows.columns:
@@ -67,10 +71,10 @@ class LayeredTable:
             union = parts[0]
             for part in parts[1:]:
                 union = union.unionByName(part)
-            latest = Window.partitionBy(self.key).orderBy(F.desc(_NUMBER))
+            latest = Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER))
             new = union.withColumn(_NUMBER, F.row_number().over(latest)).where(f"{_NUMBER} = 1").drop(_NUMBER)
         kept = new.where(f"NOT {GONE}").select(columns)
-        return kept if old is None else old.join(new.select(self.key), self.key, "left_anti").select(columns).unionByName(kept)
+        return kept if old is None else old.join(new.select(self.keys), self.keys, "left_anti").select(columns).unionByName(kept)
 
     def compact(self, after: int = 16) -> None:
         """Write all rows anew once ``after`` layers have come since the last time."""

@@ -2,8 +2,9 @@
 
 Each write makes a new Parquet folder under the stage's name, so results that were
 returned earlier stay readable.  A version is complete once the job commit has written
-its ``_SUCCESS`` marker; one that was interrupted half way is never read.  Paths may be on
-any Hadoop-compatible file system.
+its ``_SUCCESS`` marker; one that was interrupted half way is never read.  A store deletes on
+request what it has itself replaced, and nothing else: versions of earlier runs stay until
+their folder is cleared.  Paths may be on any Hadoop-compatible file system.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ class StageStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -34,10 +36,24 @@ class StageStore:
     def is_complete(self, name: str) -> bool:
         return bool(_complete_versions(self.spark, self.path(name)))
 
+    def new_version(self, name: str) -> str:
+        """The path of a new version of ``name``, for the caller to fill."""
+        path = f"{self.path(name)}/version-{time.time_ns():020d}"
+        self._written.setdefault(name, []).append(path)
+        return path
+
+    def drop_superseded(self) -> None:
+        """Delete the versions that this store made and has since replaced; tables read from them are lost."""
+        sc = self.spark.sparkContext
+        for paths in self._written.values():
+            while len(paths) > 1:
+                old = sc._jvm.org.apache.hadoop.fs.Path(paths.pop(0))
+                old.getFileSystem(sc._jsc.hadoopConfiguration()).delete(old, True)
+
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the latest version of stage ``name`` and read it back."""
         self.spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        path = f"{self.path(name)}/version-{time.time_ns():020d}"
+        path = self.new_version(name)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
