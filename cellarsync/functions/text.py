@@ -31,7 +31,7 @@ ANY_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # Optional sign, digits, optional fraction, optional exponent; nothing after them, not even a line break.
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Zero with an exponent, which a decimal rejects when the exponent is large.
-ZERO = r"^[+-]?[0.]+[eE]"
+ZERO = r"^[+-]?[0.]+[eE].*"
 
 
 @dataclass(frozen=True)
@@ -91,9 +91,8 @@ def double_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
 
 
 def whole_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
-    number = number_sql(expr, rule)
-    return (f"coalesce(try_cast(try_cast({number} AS DECIMAL(38,0)) AS BIGINT), "
-            f"CASE WHEN {number} RLIKE {sql_literal(ZERO)} THEN 0L END)")
+    number = f"regexp_replace({number_sql(expr, rule)}, {sql_literal(ZERO)}, '0')"
+    return f"try_cast(try_cast({number} AS DECIMAL(38,0)) AS BIGINT)"
 
 
 def unreadable_sql(expr: str, rule: TextRule = SQL_TRIM) -> str:
@@ -141,8 +140,7 @@ def parse_whole(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:
     if isinstance(col, str):
         return F.expr(whole_sql(column_ref(col), rule))
     t = normalize_text(col, rule)
-    whole = F.when(is_number(t), t).try_cast("decimal(38,0)").try_cast("bigint")
-    return F.coalesce(whole, F.when(is_number(t) & t.rlike(ZERO), F.lit(0).cast("bigint")))
+    return F.regexp_replace(F.when(is_number(t), t), ZERO, "0").try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def unreadable_number(col: Column | str, rule: TextRule = SQL_TRIM) -> Column:

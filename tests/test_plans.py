@@ -8,7 +8,8 @@ from cellarsync.operators.clean import type_erp
 from cellarsync.plans.pipeline import Reconciliation
 from cellarsync.session import run_folder
 from cellarsync.sources.extracts import Extracts, read_extracts
-from cellarsync.sources.stages import StageStore
+from cellarsync.sources.stages import StageStore, _bucketed
+from conftest import assert_same_rows
 
 
 def _plan(df) -> str:
@@ -80,3 +81,20 @@ def test_frequent_sku_is_split_in_staged_runs(spark):
     finally:
         for k, v in keep.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_stages_stored_by_key_join_without_a_shuffle(spark, sf001):
+    store = StageStore(spark, run_folder(spark, "by-key"))
+    ex = read_extracts(spark, sf001, with_logs=False)
+    Reconciliation(ex).staged(store, resume=False, until="links_clean")
+    keep = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in ("erp_clean", "links_clean"):  # as another session would find them
+            spark.sql(f"DROP TABLE {_bucketed(store._written[table][-1])[0]}")
+        joined = store.read("erp_clean").join(store.read("links_clean"), "product_id")
+        plan = _plan(joined)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert_same_rows(joined.collect(), Reconciliation(ex).erp.join(Reconciliation(ex).links, "product_id").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", keep)
