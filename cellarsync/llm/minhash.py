@@ -7,7 +7,7 @@ Two texts of similarity 0.8 share a key with a probability above 0.999.
 
 Texts with the same set of shingles are one item from the start, so a text copied by a
 third of all rows costs no more than a single one.  Which items to compare comes from the
-tables (see ``linking``); a link is confirmed on full sets, in whole numbers.
+tables (see ``merging``); a link is confirmed on full sets, in whole numbers.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.llm import text_arrays as T
-from cellarsync.llm.linking import centre_pairs, label_rows, link_all
+from cellarsync.llm.linking import centre_pairs, label_rows
+from cellarsync.llm.merging import merge_similar
 from cellarsync.session import materialize, ship_package
 
 BANDS = 8  # in each of the two collections
 MIN_HASHES = 4 * BANDS
-ROUGH = MIN_HASHES // 2  # equal min-hashes of a centre pair that joins a cluster
+ROUGH = MIN_HASHES // 2  # equal min-hashes of a pair that is worth confirming; similar ones have fewer once in 10,000 pairs
+GOOD = MIN_HASHES * 4 // 5  # and of one that will most likely be confirmed
 _FACTORS = np.random.default_rng(2).integers(1, 1 << 62, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CODES = T.byte_codes(T.WHITE_SPACE)
 
@@ -65,39 +67,32 @@ def _shingles(shingle: int):
     return run
 
 
-def _similar(percent: int):
-    def linked(rows: pa.Table) -> np.ndarray:
-        """Which sets share ``percent`` of their union, by products of 0-1 matrices of common shingles."""
-        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
-        size = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), size)
-        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        common = times > 1
-        column, owner = (np.cumsum(common) - 1)[column[common[column]]], owner[common[column]]
-        order = np.argsort(column, kind="stable")
-        column, owner = column[order], owner[order]
-        shared = np.zeros((len(sets), len(sets)))
-        step = 4096
-        for low in range(0, int(common.sum()), step):
-            i, j = np.searchsorted(column, (low, low + step))
-            has = np.zeros((len(sets), step), np.float32)
-            has[owner[i:j], column[i:j] - low] = 1
-            shared += has @ has.T
-        return 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
-    return linked
+def _confirm(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs whose sets (sorted, without repeats) share ``percent`` of their union."""
+        for batch in batches:
+            linked = []
+            for x, y in zip(batch["shingles_a"], batch["shingles_b"]):
+                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                both = np.concatenate([x, y])
+                both.sort(kind="stable")  # merges the two sorted runs
+                shared = int((both[1:] == both[:-1]).sum())
+                linked.append(100 * shared >= percent * (len(both) - shared))
+            yield batch.select(["component_a", "component_b"]).filter(pa.array(linked, pa.bool_()))
+    return run
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
-    """One row per document: id, n_shingles, n_links, component_id and kept.
+    """One row per document: id, n_shingles, component_id and kept.
 
     Documents are linked when their sets of ``shingle``-word runs share at least
     ``percent`` of their union; words are split at ASCII white space, A-Z count as a-z.
     A text of fewer words is one shingle.  Null, empty and blank texts have none and are
     linked with nothing.  ``component_id`` is the smallest id reachable over links, and
-    ``kept`` marks the document that bears it; ``n_links`` counts linked documents.  Rows
-    that repeat an id count as documents with that id.  A null id names no component; such
-    a row is kept only if its component has no id at all.
+    ``kept`` marks the document that bears it.  Rows that repeat an id count as documents
+    with that id.  A null id names no component; such a row is kept only if its component
+    has no id at all.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id).cast("long").alias("row_id"), F.col(text).cast("string").alias("text"))
@@ -109,21 +104,25 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
     keys = F.expr(f"flatten(transform(slice(bands, 1, {BANDS}), (a, i) -> "
                   f"transform(slice(bands, {BANDS + 1}, {BANDS}), (b, j) -> xxhash64(a, b, i, j))))")
-    pairs = materialize(centre_pairs(items.select("id", keys.alias("keys"))), "pairs")
-    marks = items.select("id", "marks")
-    others = items.select(F.col("id").alias("centre"), F.col("marks").alias("others"))
-    alike = f"size(filter(zip_with(marks, others, (a, b) -> a = b), x -> x)) >= {ROUGH}"
-    rough = pairs.join(marks, "id").join(others, "centre").where(alike).select("id", "centre")
-
-    def sets(ids: DataFrame) -> DataFrame:
+    keyed = items.select("id", keys.alias("keys"), "bands", "marks")
+    pairs = materialize(centre_pairs(keyed).select(F.col("id").alias("a"), F.col("centre").alias("b")), "centre-pairs")
+    ends = [items.select(F.col("id").alias(x), F.col("marks").alias(f"marks_{x}"), F.col("weight").alias(f"size_{x}")) for x in "ab"]
+    equal = F.expr("size(filter(zip_with(marks_a, marks_b, (a, b) -> a = b), x -> x))")
+    sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    centres = pairs.join(ends[0], "a").join(ends[1], "b").where(sizes).select("a", "b", equal.alias("equal")).where(f"equal >= {ROUGH}")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         wanted = items.join(ids, "id", "left_semi").select("first").distinct()
         chosen = texts.join(wanted, F.col("row_id").eqNullSafe(F.col("first")), "left_semi").select("row_id", "text")
-        found = materialize(chosen.mapInArrow(_shingles(shingle), "id long, shingles binary"), "shingles")
-        return found.dropDuplicates(["id"])
-
-    linked = link_all(items, rough, sets, _similar(percent), 128, 1 << 20)
-    return label_rows(rows.select("row_id", "item", F.col("size").alias("n_shingles")), items, linked).select(
-        F.col("row_id").alias(id), "n_shingles", "component_id", "kept", "n_links")
+        found = materialize(chosen.mapInArrow(_shingles(shingle), "id long, shingles binary").dropDuplicates(["id"]), "shingles")
+        for x in "ab":
+            pairs = pairs.join(found.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}")), x)
+        return pairs.mapInArrow(_confirm(percent), "component_a long, component_b long")
+
+    merged = merge_similar(keyed, centres, ROUGH, GOOD, confirmed)
+    return label_rows(rows.select("row_id", "item", F.col("size").alias("n_shingles")), items, merged.withColumn("links", F.lit(1))).select(
+        F.col("row_id").alias(id), "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:

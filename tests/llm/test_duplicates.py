@@ -41,13 +41,31 @@ def test_documents_match_all_pairs(spark, odd_docs, width):
     real = spark.read.parquet(f"{data_root()}/odd/documents.parquet").limit(300)
     docs = odd_docs.select("doc_id", "text").unionByName(real.selectExpr("doc_id + 1000 AS doc_id", "text")).collect()
     items = [(r.doc_id, shingles(r.text, width)) for r in docs]
-    label, degree = groups(items, lambda a, b: bool(a) and 100 * len(a & b) >= 80 * len(a | b))
-    want = sorted((i or -1, len(s), n, c or -1) for (i, s), n, c in zip(items, degree, label))
+    label, _ = groups(items, lambda a, b: bool(a) and 100 * len(a & b) >= 80 * len(a | b))
+    want = sorted((i or -1, len(s), c or -1) for (i, s), c in zip(items, label))
     found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), shingle=width).collect()
-    assert sorted((r.doc_id or -1, r.n_shingles, r.n_links, r.component_id or -1) for r in found) == want
+    assert sorted((r.doc_id or -1, r.n_shingles, r.component_id or -1) for r in found) == want
     assert all(r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
 
 
+def test_texts_of_stock_passages_are_told_apart(spark):
+    """Every text is made of a few of 80 passages, so all share slots with many; each of 200 has a near copy."""
+    draw = np.random.default_rng(6)
+    passages = [" ".join(f"w{x}" for x in draw.integers(0, 1 << 30, 12)) for _ in range(80)]
+    texts = [" ".join(passages[i] for i in draw.choice(80, 8, replace=False)) for _ in range(12_000)]
+    texts += [" ".join(t.split()[:-4]) + " one two three four" for t in texts[:200]]
+    docs = spark.createDataFrame(pa.table({"doc_id": np.arange(len(texts)), "text": texts}))
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle=2).collect()}
+    assert sum(found[12_000 + i] == found[i] for i in range(200)) >= 198
+    sets = {i: shingles(texts[i], 2) for i in range(len(texts))}
+    groups_ = {}
+    for i, c in found.items():
+        groups_.setdefault(c, []).append(i)
+    for members in groups_.values():  # a member of a group has a link in it
+        assert len(members) == 1 or all(any(i != j and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) for j in members)
+                                        for i in members)
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
