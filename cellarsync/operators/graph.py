@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.session import materialize
+from cellarsync.session import discard, materialize
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -41,13 +41,15 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             .join(picks[-1].select(F.col("node").alias("b"), F.col("pick").alias("y")), "b")
             .where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         )
-        edges = materialize(merged.distinct(), "edges")
+        last, edges = edges, materialize(merged.distinct(), "edges")
+        discard(last)
     if not picks:
         return edges.select(F.col("a").alias("node"), F.col("a").alias("component"))
     roots = picks[-1].select("node", F.col("pick").alias("root"))
     for earlier in reversed(picks[:-1]):
-        later = roots.select(F.col("node").alias("pick"), "root")
+        last, later = roots, roots.select(F.col("node").alias("pick"), "root")
         roots = materialize(earlier.join(later, "pick", "left").select(
             "node", F.coalesce("root", "pick").alias("root")), "roots")
+        discard(last, earlier)
     names = materialize(roots.groupBy("root").agg(F.min("node").alias("component")), "names")
     return roots.join(names, "root").select("node", "component")

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cellarsync.operators.reconcile import CONSOLIDATED_COLUMNS, consolidate
 from cellarsync.plans.pipeline import run_concurrently
-from cellarsync.session import materialize
+from cellarsync.session import discard, materialize
 from cellarsync.sources.extracts import SCHEMAS, Extracts
 from cellarsync.sources.layers import GONE, LayeredTable
 from cellarsync.streaming.jobs import STREAMS
@@ -94,5 +94,6 @@ class MaintainedCatalog:
             F.when(F.col("change") == UPDATED, differ).otherwise(none).alias("changed_columns"),
             (F.col("change") == DELETED).alias(GONE))
         self._catalog.write(rows, delivery)
+        discard(affected, touched)
         run_concurrently([table.compact for table in (*self.clean.values(), self._catalog)])
         return self.changes(delivery)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Folders written by ``materialize``, for ``discard``.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cellarsync") -> SparkSession:
     """A local session with the recommended settings (tests and single-machine runs)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
@@ -78,7 +83,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{run_folder(df.sparkSession, name)}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        if path := _folders.pop(table, None):
+            sc = table.sparkSession.sparkContext
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path).getParent()
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ship_package(spark: SparkSession) -> None:
