@@ -9,7 +9,8 @@ Counts cover the whole corpus, and looking each one up by a join would move ever
 twice.  Texts are therefore handled in chunks of a few megabytes.  A chunk sends each
 distinct word and pair once, sorted and cut into ranges of hashes; a task adds up one range
 over all chunks and answers with totals in the same order.  Then each chunk meets its totals
-and is scored.
+and is scored.  A range covers a fixed amount of text, and once there are thousands of ranges
+chunks grow with them, so the number of parts stays in proportion to the text.
 """
 
 from __future__ import annotations
@@ -22,13 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.llm import text_arrays as T
-from cellarsync.session import materialize, ship_package
+from cellarsync.session import discard, materialize, ship_package
 
 BUCKETS = 24  # of the context's count
 STEPS = 8  # per power of ten, to which probabilities are rounded while weights are learned
 _CODES = T.byte_codes(T.WHITE_SPACE)
 _EDGE = np.uint64(0x5851F42D4C957F2D)  # ends every text, and so stands before the next one's first word
 _LOW = np.uint64(0xFFFF)
+RANGE_BYTES = 16 << 20  # of text for each range of hashes
+CHUNK_BYTES = 4 << 20  # of text in a chunk at least
+PART_BYTES = 1 << 10  # of a chunk's text for each range at least
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +62,7 @@ def _chunks(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.random.default_rng()
         cuts = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-        for batch in T.slices(batches, 2):
+        for batch in T.slices(batches, 2, max(CHUNK_BYTES, ranges * PART_BYTES)):
             keys, words, pairs, bounds = _grams(batch.column(2))
             learned = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(bounds))
             times = np.bincount(words[learned], minlength=len(keys)) + np.bincount(pairs[learned], minlength=len(keys))
@@ -165,14 +169,17 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     ship_package(docs.sparkSession)
     chosen = docs.select(F.col(id).cast("long").alias("row_id"), F.coalesce(train, F.lit(False)).alias("train"),
                          F.col(text).cast("string").alias("text"))
-    ranges = max(64, chosen.count() // 8192)
-    chunks = materialize(chosen.mapInArrow(_chunks(ranges), (
+    ranges = max(64, (chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES)
+    written = materialize(chosen.mapInArrow(_chunks(ranges), (
         "chunk long, part long, n long, keys binary, times binary, texts binary")), "chunks")
-    totals = materialize(chunks.where("part >= 0").select("chunk", "part", "n", "keys", "times").groupBy("part").applyInArrow(
+    totals = materialize(written.where("part >= 0").select("chunk", "part", "n", "keys", "times").groupBy("part").applyInArrow(
         _total, "chunk long, part long, n long, totals binary, words long, tokens long"), "totals")
+    # The texts alone are needed from here on; keys take up more room than all else.
+    chunks = materialize(written.where("part = -1").select("chunk", "part", "n", "texts"), "chunk-texts")
+    discard(written)
     words, tokens = totals.where("chunk = -1").agg(F.sum("words"), F.sum("tokens")).first()
     words, tokens = words or 0, tokens or 0
-    both = chunks.where("part = -1").select("chunk", "part", "n", "texts", F.lit(None).cast("binary").alias("totals")).unionByName(
+    both = chunks.select("chunk", "part", "n", "texts", F.lit(None).cast("binary").alias("totals")).unionByName(
         totals.where("chunk >= 0").select("chunk", "part", "n", F.lit(None).cast("binary").alias("texts"), "totals"))
     cells = both.groupBy("chunk").applyInArrow(_held_out(tokens), "bucket long, single long, double long, n long")
     cells = cells.groupBy("bucket", "single", "double").agg(F.sum("n").alias("n")).toPandas()

@@ -115,7 +115,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         wanted = items.join(ids, "id", "left_semi").select("first").distinct()
         chosen = texts.join(wanted, F.col("row_id").eqNullSafe(F.col("first")), "left_semi").select("row_id", "text")
-        found = materialize(chosen.mapInArrow(_shingles(shingle), "id long, shingles binary").dropDuplicates(["id"]), "shingles")
+        found = chosen.mapInArrow(_shingles(shingle), "id long, shingles binary").dropDuplicates(["id"])
+        found = materialize(found, "shingles")
         for x in "ab":
             pairs = pairs.join(found.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}")), x)
         return pairs.mapInArrow(_confirm(percent), "component_a long, component_b long")
