@@ -97,6 +97,11 @@ def discard(*tables: DataFrame) -> None:
             folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that are no longer used, which waits for the JVM's garbage collection."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers (once per session).
 
