@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.llm import text_arrays as T
-from cellarsync.session import discard, materialize, ship_package
+from cellarsync.session import discard, materialize, release_shuffles, ship_package
 
 BUCKETS = 24  # of the context's count
 STEPS = 8  # per power of ten, to which probabilities are rounded while weights are learned
@@ -177,6 +177,7 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     # The texts alone are needed from here on; keys take up more room than all else.
     chunks = materialize(written.where("part = -1").select("chunk", "part", "n", "texts"), "chunk-texts")
     discard(written)
+    release_shuffles(docs.sparkSession)
     words, tokens = totals.where("chunk = -1").agg(F.sum("words"), F.sum("tokens")).first()
     words, tokens = words or 0, tokens or 0
     both = chunks.select("chunk", "part", "n", "texts", F.lit(None).cast("binary").alias("totals")).unionByName(
@@ -184,6 +185,7 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     cells = both.groupBy("chunk").applyInArrow(_held_out(tokens), "bucket long, single long, double long, n long")
     cells = cells.groupBy("bucket", "single", "double").agg(F.sum("n").alias("n")).toPandas()
     cells = cells.sort_values(["bucket", "single", "double"])  # sums of floats depend on the order
+    release_shuffles(docs.sparkSession)
     weights = learn_weights(cells[["bucket", "single", "double"]].to_numpy(np.int64), cells["n"].to_numpy(float), words)
     return both.groupBy("chunk").applyInArrow(_score(weights, words, tokens), (
         "row_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")).withColumnRenamed("row_id", id)

@@ -35,11 +35,6 @@ def slot_members(items: DataFrame) -> DataFrame:
     return rows.join(centres, "key").where("id != centre").select("key", "id", "centre")
 
 
-def centre_pairs(items: DataFrame) -> DataFrame:
-    """Distinct (id, centre) of items (id, keys) that share a key with their slot's centre."""
-    return slot_members(items).select("id", "centre").distinct()
-
-
 def compared_cells(members: DataFrame, most_rows: int, most_weight: int) -> DataFrame:
     """Members (cluster, id, weight) once for each cell they are compared in; ``bin`` names the task's group.
 

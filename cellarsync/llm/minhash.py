@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.llm import text_arrays as T
-from cellarsync.llm.linking import centre_pairs, label_rows
-from cellarsync.llm.merging import merge_similar
+from cellarsync.llm.linking import label_rows
+from cellarsync.llm.merging import merge_similar, popular_centres
 from cellarsync.session import materialize, ship_package
 
 BANDS = 8  # in each of the two collections
 MIN_HASHES = 4 * BANDS
 ROUGH = MIN_HASHES // 2  # equal min-hashes of a pair that is worth confirming; similar ones have fewer once in 10,000 pairs
-GOOD = MIN_HASHES * 4 // 5  # and of one that will most likely be confirmed
 _FACTORS = np.random.default_rng(2).integers(1, 1 << 62, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CODES = T.byte_codes(T.WHITE_SPACE)
 
@@ -105,7 +104,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     keys = F.expr(f"flatten(transform(slice(bands, 1, {BANDS}), (a, i) -> "
                   f"transform(slice(bands, {BANDS + 1}, {BANDS}), (b, j) -> xxhash64(a, b, i, j))))")
     keyed = items.select("id", keys.alias("keys"), "bands", "marks")
-    pairs = materialize(centre_pairs(keyed).select(F.col("id").alias("a"), F.col("centre").alias("b")), "centre-pairs")
+    pairs = popular_centres(keyed)
     ends = [items.select(F.col("id").alias(x), F.col("marks").alias(f"marks_{x}"), F.col("weight").alias(f"size_{x}")) for x in "ab"]
     equal = F.expr("size(filter(zip_with(marks_a, marks_b, (a, b) -> a = b), x -> x))")
     sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
@@ -121,7 +120,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
             pairs = pairs.join(found.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}")), x)
         return pairs.mapInArrow(_confirm(percent), "component_a long, component_b long")
 
-    merged = merge_similar(keyed, centres, ROUGH, GOOD, confirmed)
+    merged = merge_similar(keyed, centres, ROUGH, confirmed)
     return label_rows(rows.select("row_id", "item", F.col("size").alias("n_shingles")), items, merged.withColumn("links", F.lit(1))).select(
         F.col("row_id").alias(id), "n_shingles", "component_id", "kept")
 
