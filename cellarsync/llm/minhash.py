@@ -110,17 +110,19 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
     centres = pairs.join(ends[0], "a").join(ends[1], "b").where(sizes).select("a", "b", equal.alias("equal")).where(f"equal >= {ROUGH}")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    def sets(ids: DataFrame) -> DataFrame:
         wanted = items.join(ids, "id", "left_semi").select("first").distinct()
         chosen = texts.join(wanted, F.col("row_id").eqNullSafe(F.col("first")), "left_semi").select("row_id", "text")
         found = chosen.mapInArrow(_shingles(shingle), "id long, shingles binary").dropDuplicates(["id"])
-        found = materialize(found, "shingles")
+        return materialize(found, "shingles")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        found = sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         for x in "ab":
             pairs = pairs.join(found.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}")), x)
         return pairs.mapInArrow(_confirm(percent), "component_a long, component_b long")
 
-    merged = merge_similar(keyed, centres, ROUGH, percent, confirmed)
+    merged = merge_similar(keyed, centres, ROUGH, percent, confirmed, sets)
     return label_rows(rows.select("row_id", "item", F.col("size").alias("n_shingles")), items, merged.withColumn("links", F.lit(1))).select(
         F.col("row_id").alias(id), "n_shingles", "component_id", "kept")
 

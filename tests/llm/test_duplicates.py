@@ -66,6 +66,22 @@ def test_texts_of_stock_passages_are_told_apart(spark):
                                         for i in members)
 
 
+def test_many_copies_just_short_of_a_link(spark):
+    """Copies of one text with 1 to 13 of 120 words changed: some are linked with many others, some with none."""
+    draw = np.random.default_rng(9)
+    base = [f"w{x}" for x in draw.integers(0, 1 << 30, 120)]
+    texts = []
+    for i in range(700):
+        words = list(base)
+        for at in draw.choice(120, draw.integers(1, 14), replace=False):
+            words[at] = f"x{draw.integers(0, 1 << 30)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(pa.table({"doc_id": np.arange(len(texts)), "text": texts}))
+    label, degree = groups([(i, shingles(t, 2)) for i, t in enumerate(texts)], lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
+    assert min(degree) == 0 and max(degree) > 50
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, shingle=2).collect()} == dict(enumerate(label))
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
