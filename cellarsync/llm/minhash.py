@@ -77,7 +77,7 @@ def _confirm(percent: int):
                 both.sort(kind="stable")  # merges the two sorted runs
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["component_a", "component_b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return run
 
 
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
         found = sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         for x in "ab":
             pairs = pairs.join(found.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}")), x)
-        return pairs.mapInArrow(_confirm(percent), "component_a long, component_b long")
+        return pairs.mapInArrow(_confirm(percent), "a long, b long")
 
     merged = merge_similar(keyed, centres, ROUGH, percent, confirmed, sets)
     return label_rows(rows.select("row_id", "item", F.col("size").alias("n_shingles")), items, merged.withColumn("links", F.lit(1))).select(
