@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -106,8 +108,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(spans)
-    spans += [("literal", a, b) for a, b, _ in lexed_literals(text) if not any(s <= a and b <= e for _, s, e in known)]
+    known = sorted((start, end) for _, start, end in spans)
+    furthest = list(accumulate((end for _, end in known), max))  # end of all spans up to each one
+    for start, end, _ in lexed_literals(text):
+        before = bisect_right(known, (start, len(text)))
+        if not before or furthest[before - 1] < end:
+            spans.append(("literal", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+import time
+
 import pytest
 
 from cellarsync.llm.secrets import find_secrets, redact, redact_secrets, scan_secrets
@@ -55,6 +60,40 @@ def test_redaction_leaves_the_rest():
     assert redact("nothing here: 12") == "nothing here: 12"
 
 
+def plain_spans(text):
+    """The three patterns by trying every start in turn."""
+    found = []
+    for kind, pattern, group, least in (
+            ("assign", r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 1, 6),
+            ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24)):
+        pattern, at = re.compile(pattern, re.ASCII | (re.IGNORECASE if kind == "assign" else 0)), 0
+        while at < len(text):
+            match = pattern.match(text, at)
+            if match and len(match[group]) >= least:
+                found.append((match.start(), kind, match.end()))
+            at = match.end() if match else at + 1
+    return sorted(found, key=lambda s: (s[0], ["assign", "access", "hex"].index(s[1])))
+
+
+def test_spans_and_digests_match_a_plain_scan(spark):
+    draw = random.Random(4)
+    parts = ["password", "Token", "api_key", "apikey", '"', "'", " ", "=", ":", "\n", "é", "AKIA", "Q7" * 8, "0a" * 12, "f", "abc", RANDOM]
+    texts = ["".join(draw.choices(parts, k=60)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in scan_secrets(docs).collect():
+        spans = plain_spans(texts[row.doc_id])
+        digest = ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
+        assert row.base_sha256 == hashlib.sha256(digest.encode()).hexdigest(), texts[row.doc_id]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(s[1] == k for s in spans) for k in ("assign", "access", "hex"))
+
+
+def test_long_text_full_of_secrets():
+    lines = [f'db_pwd = "{RANDOM}{i}"\npassword = "{RANDOM}{i}"\n' for i in range(80_000)]  # about 4 MB
+    started = time.monotonic()
+    assert len(find_secrets("".join(lines))) == 160_000
+    assert time.monotonic() - started < 60  # with the square of the number of secrets it would be hours
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert scan_secrets(odd_docs).where("spans = ''").count() == odd_docs.count()
     assert sorted(map(repr, redact_secrets(odd_docs).collect())) == sorted(map(repr, odd_docs.collect()))
