@@ -65,7 +65,7 @@ def learn(texts: DataFrame, text: str, language: str, rows: int = 20_000) -> tup
     """
     known = texts.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     share = rows / max(1, known.count())
-    drawn = known if share >= 1 else known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20)))
+    drawn = known if share >= 1 else known.where(F.shiftrightunsigned(F.xxhash64(text), 1) < int(share * (1 << 63)))
     counts = drawn.select(F.col(language).cast("string"), F.col(text).cast("string")).mapInArrow(
         _count, "language string, bucket long, times long")
     found = counts.groupBy("language", "bucket").agg(F.sum("times").alias("times")).toPandas()
