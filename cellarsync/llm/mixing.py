@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cellarsync.session import materialize
 
 BLOCKS = 1024
+NEW = ["mix_source", "mix_weight", "mix_pass", "mix_block", "mix_order"]  # columns of a mixture
 
 
 def temperature_weights(tokens: np.ndarray, repetition: float | None = None, entropy: float | None = None) -> np.ndarray:
@@ -65,15 +66,19 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     ``budget`` in tokens, it is the least with which every document is read at least once; a
     smaller one leaves documents out.  A document comes once in each pass that reaches it;
     within a pass, blocks and then ``mix_order`` give the random order.  Null is a source of its own.  One row
-    per source goes to the driver; more than ``most_sources`` are an error.
+    per source goes to the driver; more than ``most_sources`` are an error.  Columns of ``docs`` that bear the
+    names of the new ones are replaced.
     """
+    id, text, source = (F.col("doc")[name] for name in (id, text, source))
+
     def count_tokens() -> Column:
         words = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1
         return F.coalesce(words, F.lit(1)).cast("long")
 
-    place = F.xxhash64(F.col(id), F.octet_length(text), F.lit(seed))
-    name = F.to_json(F.struct(F.col(source).cast("string").alias("source")))  # tells null from any text
-    rows = docs.withColumns({"mix_source": name, "_place": place, "_block": F.pmod(place, F.lit(BLOCKS))})
+    place = F.xxhash64(id, F.octet_length(text), F.lit(seed))
+    name = F.to_json(F.struct(source.cast("string").alias("source")))  # tells null from any text
+    columns = [c for c in docs.columns if c not in NEW]
+    rows = docs.select(F.struct(*columns).alias("doc")).withColumns({"mix_source": name, "_place": place, "_block": F.pmod(place, F.lit(BLOCKS))})
     blocks = materialize(rows.groupBy("mix_source", "_block").agg(F.sum(count_tokens()).alias("tokens")), "blocks")
     totals = blocks.groupBy("mix_source").agg(F.sum("tokens").alias("tokens")).limit(most_sources + 1).toPandas()
     if len(totals) > most_sources:
@@ -106,4 +111,4 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     cuts = materialize(cuts.join(ends, ["mix_source", "mix_pass"], "left").drop("_room"), "plan")
     mixed = rows.join(cuts, ["mix_source", "_block"]).withColumn("mix_order", mix_order)
     return mixed.where("_whole OR mix_order <= _end").select(
-        *docs.columns, "mix_source", "mix_weight", "mix_pass", "mix_block", "mix_order")
+        "doc.*", *NEW)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellarsync.llm.text_arrays import slices
 from cellarsync.llm.tokens import encoder
@@ -140,7 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
     ``ids`` are unsigned 32-bit little-endian numbers: those of the text, by the byte-level BPE
     tokenizer in the file ``tokenizer``, then ``end``.  Only longer documents are cut, so that all
     pieces but the first are full.  A null text is an empty one; names of special tokens in a
-    text are ordinary text.
+    text become these tokens.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
@@ -187,12 +188,14 @@ def _assign(places):
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """The pieces with sequence_id and offset; their tokens fill each sequence from 0 without gaps.
 
-    ``pieces`` needs a column ``length`` from 1 to ``capacity``; all others are kept.  Full pieces
-    are sequences of their own.  Which of equal lengths goes where is arbitrary.
+    ``pieces`` needs a column ``length`` from 1 to ``capacity``; all others are kept, but for older
+    ones named sequence_id or offset.  Full pieces are sequences of their own.  Which of equal
+    lengths goes where is arbitrary.
     """
     ship_package(pieces.sparkSession)
-    pieces = materialize(pieces.withColumn("length", F.col("length").cast("long")).withColumn(
-        "_group", (F.rand(0) * GROUPS).cast("int")), "pieces")
+    row = F.struct(*[c for c in pieces.columns if c not in ("sequence_id", "offset")])
+    pieces = materialize(pieces.select(row.alias("row"), F.col("length").cast("long").alias("length"), (
+        F.rand(0) * GROUPS).cast("int").alias("_group")), "pieces")
     full, rest = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
     full = full.drop("_group").withColumns({
         "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
@@ -209,5 +212,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     numbered = rest.withColumn("_rank", F.row_number().over(within)).join(
         F.broadcast(starts.select("length", "_group", "_before")), ["length", "_group"])
     numbered = numbered.withColumn("number", F.col("_before") + F.col("_rank") - 1).drop("_before", "_rank", "_group")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema if f.name != "number")
-    return full.unionByName(numbered.mapInArrow(_assign(places), schema + ", sequence_id long, offset long"))
+    schema = StructType([f for f in numbered.schema if f.name != "number"]).add("sequence_id", "long").add("offset", "long")
+    return full.unionByName(numbered.mapInArrow(_assign(places), schema)).select("row.*", "sequence_id", "offset")

@@ -49,6 +49,17 @@ def test_mixture_of_odd_rows(odd_docs, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_columns_with_names_of_working_columns_stay(odd_docs):
+    docs = odd_docs.withColumns({c: F.lit(7) for c in ("_block", "_place", "_whole", "tokens", "_group", "_before", "number", "row")})
+    mixed = mix_sources(mix_sources(docs))  # the second run replaces the first one's columns
+    assert mixed.columns == [*docs.columns, "mix_source", "mix_weight", "mix_pass", "mix_block", "mix_order"]
+    assert mixed.where("_block = 7 AND _place = 7 AND _whole = 7 AND tokens = 7").count() == mixed.count() > 0
+    pieces = docs.select("_group", "_before", "number", "row", F.lit(5).alias("length"), F.lit("x").alias("offset"))
+    packed = pack_pieces(pieces, 16)
+    assert packed.columns == ["_group", "_before", "number", "row", "length", "sequence_id", "offset"]
+    assert packed.where("_group = 7 AND _before = 7 AND number = 7 AND row = 7 AND offset % 5 = 0").count() == docs.count()
+
+
 def test_ids_equal_the_tokenizers():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     draw = random.Random(1)
