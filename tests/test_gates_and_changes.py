@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
+from cellarsync.functions.words import shared_word_keys
 from cellarsync.operators import quality
 from cellarsync.operators.reconcile import link_changes
 from cellarsync.operators.revenue import core_revenue_products
@@ -64,3 +67,23 @@ def test_equal_titles_are_paired_with_each_other_and_with_near_ones(spark):
     found = near_duplicate_titles(web).collect()
     assert sorted(found) == sorted(near_duplicate_titles_exact(web).collect())
     assert len(found) == 15
+
+
+def test_titles_that_differ_in_a_few_words_are_all_paired(spark):
+    """Made-up titles of 3 to 40 words, each with copies that lack or replace up to a fifth of the words."""
+    draw, titles = Random(5), []
+    for n in range(3, 41):
+        words = [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+        for k in range(n // 5 + 1):
+            gone = set(draw.sample(range(n), k))
+            titles.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+            titles.append(" ".join(f"x{draw.randrange(10 ** 9)}" if i in gone else w for i, w in enumerate(words)))
+    web = spark.createDataFrame([(f"S{i}", t) for i, t in enumerate(titles)], "sku string, post_title string")
+    assert sorted(near_duplicate_titles(web).collect()) == sorted(near_duplicate_titles_exact(web).collect())
+
+
+def test_titles_with_common_words_do_not_make_candidates(spark):
+    """Six words that all titles share and two of their own: far from similar, so none may meet under a key."""
+    sets = [sorted(["chateau", "grand", "premier", "cru", "de", "la", f"n{i}", f"v{i}"]) for i in range(500)]
+    keys = [set(shared_word_keys(words, 4, 5).tolist()) for words in sets]
+    assert len(set().union(*keys)) == sum(map(len, keys))
