@@ -4,8 +4,8 @@ Vectors are stored column by column.  Scores grow by a block of dimensions at a
 each block, what the other dimensions can still add is bounded by the lengths of the
 remaining parts, and candidates that can't reach the best k any more are compacted away.
 
-Queries and candidates are cut into blocks of bounded size, and a task compares a few
-queries with one block of candidates.  It returns k rows per query at most.
+Queries and candidates are cut into blocks of bounded size, and a task compares one block
+of queries with one of candidates.  It returns k rows per query at most.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from cellarsync.session import materialize, ship_package
 
-CANDIDATES = 8192
-QUERIES = 1024
+BLOCK = 8192  # vectors
+QUERIES = 1024  # compared at a time
 DIMENSIONS = 16  # in a block
 
 
@@ -66,8 +66,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 "columns": [np.ascontiguousarray(rows.T).tobytes()]})
 
     for batch in batches:
-        for low in range(0, batch.num_rows, CANDIDATES):
-            part = batch.slice(low, CANDIDATES)
+        for low in range(0, batch.num_rows, BLOCK):
+            part = batch.slice(low, BLOCK)
             vectors = part.column(1)
             lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             values = vectors.flatten().to_numpy(zero_copy_only=False)
@@ -78,7 +78,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fine = np.isfinite(rows).all(axis=1)
                 if fine.any():
                     held.setdefault(size, []).append((part.column(0).to_numpy()[at[fine]], rows[fine]))
-                    if sum(len(i) for i, _ in held[size]) >= CANDIDATES:
+                    if sum(len(i) for i, _ in held[size]) >= BLOCK:
                         yield block(size)
     yield from map(block, list(held))
 
@@ -106,19 +106,16 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, query_id: str = "query
     query, rows that repeat a vector's id and score as one result.
     """
     ship_package(vectors.sparkSession)
-    blocks, counts = [], []
-    for rows, name, most in ((queries, query_id, QUERIES), (vectors, id, CANDIDATES)):
+    blocks = []
+    for rows, name in ((queries, query_id), (vectors, id)):
         chosen = rows.where(F.col(name).isNotNull()).select(F.col(name).cast("long"), F.col(vector).cast("array<double>"))
-        full = chosen.repartition(max(1, -(-chosen.count() // most)))
-        blocks.append(materialize(full.mapInArrow(_pack, "size int, ids binary, columns binary"), "blocks"))
-        counts.append(max(1, blocks[-1].count()))
-    # Every block of queries meets every block of candidates, each pair of groups under a key of its own.
-    def dealt(rows: DataFrame, own: str, other: str, parts: int, others: int) -> DataFrame:
-        return rows.withColumn(own, F.pmod(F.xxhash64("ids"), F.lit(parts))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
-
-    asked = dealt(blocks[0], "x", "y", *counts).select("size", "x", "y", F.col("ids").alias("own"), F.col("columns").alias("asked"))
-    pairs = asked.join(dealt(blocks[1], "y", "x", *counts[::-1]), ["size", "x", "y"])
+        full = chosen.repartition(max(1, -(-chosen.count() // BLOCK)))
+        packed = materialize(full.mapInArrow(_pack, "size int, ids binary, columns binary"), "blocks")
+        blocks.append(packed.repartition(max(1, packed.count())))
+    # Every block of queries meets every block of candidates.  Tasks fetch the blocks of their pair, so that none is
+    # copied for each of the others, nor sent through the driver.
+    asked = blocks[0].select("size", F.col("ids").alias("own"), F.col("columns").alias("asked"))
+    pairs = asked.join(blocks[1].hint("shuffle_replicate_nl"), "size")
     found = pairs.select("size", "own", "asked", "ids", "columns").mapInArrow(_search(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

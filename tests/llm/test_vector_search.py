@@ -47,3 +47,9 @@ def test_non_finite_embeddings_take_no_part(spark, odd_vectors, tmp_path):
         want += [(q, k, i, -s) for k, (s, i) in enumerate(scores[:5], 1)]
     found = [(r.query_id, r["rank"], r.vec_id, r.score) for r in jobs.nearest_vectors(spark, str(tmp_path)).collect()]
     assert sorted(found) == sorted(want)
+
+
+def test_no_vectors_pass_through_the_driver(odd_vectors):
+    """Blocks of queries, once for every block of candidates, outgrow the driver if they are broadcast."""
+    found = top_k(odd_vectors.withColumnRenamed("vec_id", "query_id"), odd_vectors, 5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
