@@ -7,9 +7,9 @@ changed copies of one text that is the text itself, so that about n comparisons
 
 Two like items may still meet only in slots with other centres.  Such slots show
 by holding more than one component.  Only in these, and only between components, are all
-sketches compared.  Slots that hold many items are first split by longer keys.  What may be
-linked by its sketch is gathered in clusters, cut into cells of bounded size, and compared
-there on full sets; no table ever has a row per pair.  This stays in proportion to the number
+sketches compared, all with all however many a slot holds.  What may be linked by its sketch
+is gathered in clusters and compared on full sets.  Slots and clusters are cut into cells of
+bounded size for that; no table ever has a row per pair.  This stays in proportion to the number
 of items unless very many are nearly alike and yet not linked.
 """
 
@@ -26,8 +26,6 @@ from cellarsync.llm.linking import compared_cells, first_connected
 from cellarsync.operators.graph import connected_components
 from cellarsync.session import discard, materialize
 
-ROOMY = 64  # items that a slot may hold without a longer key
-LONGER = 4  # parts added to a key at most; each keeps a quarter of the items that are half alike
 CELL = 512  # items in each of the two parts that are compared at a time
 SHINGLES = 1 << 20  # of all items in such a part, about
 BEST = 2  # centres that an item is held against before its slots are looked at
@@ -135,23 +133,18 @@ def _link(least_equal: int, percent: int):
 def open_slots(items: DataFrame, merged: DataFrame, least_equal: int, percent: int) -> DataFrame:
     """(id, root) of items that may be linked with an item of another component; rows that share a root belong together.
 
-    ``items`` has id, size, keys, bands (what longer keys are made of) and marks (the sketch).
+    ``items`` has id, size, keys and marks (the sketch).
     """
     named = materialize(items.join(merged, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"), "keys"), "named")
     rows = named.select("id", "component", F.explode("keys").alias("key"))
-    slots = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    slots = materialize(slots.where("low != high").select("key", "n"), "open-slots")
-    members = rows.join(slots, "key")
-    longer = f"least({LONGER}, cast(ceil(log(4, n / {ROOMY})) AS int))"
-    key = F.expr(f"CASE WHEN n > {ROOMY} THEN xxhash64(key, transform(sequence(1, {longer}), "
-                 f"i -> bands[pmod(xxhash64(key, i), size(bands))])) ELSE key END")
-    split = members.join(items.select("id", "bands"), "id").select("id", key.alias("cluster"), F.lit(1).alias("weight"))
-    split = materialize(split.distinct(), "split-members")
-    cells = compared_cells(split, CELL, 1 << 15)
+    slots = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    slots = materialize(slots.where("low != high").select("key"), "open-slots")
+    members = materialize(rows.join(slots, "key").select("id", F.col("key").alias("cluster"), F.lit(1).alias("weight")), "slot-members")
+    cells = compared_cells(members, CELL, 1 << 15)
     cells = cells.join(named.select("id", "component"), "id").join(items.select("id", "size", "marks"), "id")
     found = materialize(cells.groupBy("bin").applyInArrow(_gather(least_equal, percent), "id long, root long").distinct(), "open-items")
-    discard(named, slots, split)
+    discard(named, slots, members)
     return found
 
 

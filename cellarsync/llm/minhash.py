@@ -103,7 +103,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
     keys = F.expr(f"flatten(transform(slice(bands, 1, {BANDS}), (a, i) -> "
                   f"transform(slice(bands, {BANDS + 1}, {BANDS}), (b, j) -> xxhash64(a, b, i, j))))")
-    keyed = items.select("id", F.col("weight").alias("size"), keys.alias("keys"), "bands", "marks")
+    keyed = items.select("id", F.col("weight").alias("size"), keys.alias("keys"), "marks")
     pairs = popular_centres(keyed)
     ends = [items.select(F.col("id").alias(x), F.col("marks").alias(f"marks_{x}"), F.col("weight").alias(f"size_{x}")) for x in "ab"]
     equal = F.expr("size(filter(zip_with(marks_a, marks_b, (a, b) -> a = b), x -> x))")

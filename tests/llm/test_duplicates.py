@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cellarsync.llm.merging import open_slots
 from cellarsync.llm.minhash import drop_near_duplicates, near_duplicates
 from cellarsync.llm.vector_dedup import near_vectors
 from conftest import data_root
@@ -82,6 +83,18 @@ def test_many_copies_just_short_of_a_link(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, shingle=2).collect()} == dict(enumerate(label))
 
 
+def test_like_items_meet_in_a_slot_of_any_size(spark):
+    """A thousand items share one slot and no band; the sketches of two agree in half their places."""
+    draw = np.random.default_rng(3)
+    marks = draw.integers(0, 1 << 15, (1000, 32), dtype=np.int16)
+    marks[700, :16] = marks[20, :16]
+    items = spark.createDataFrame(pa.table({
+        "id": np.arange(1000), "size": np.full(1000, 50), "keys": [[7]] * 1000,
+        "bands": list(draw.integers(0, 1 << 60, (1000, 16))), "marks": list(marks)}))
+    found = open_slots(items, items.limit(0).selectExpr("id", "id AS component"), 16, 80)
+    assert {r.id for r in found.collect()} == {20, 700}
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
