@@ -16,10 +16,10 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellarsync.llm.text_arrays import slices
 from cellarsync.llm.tokens import encoder
@@ -109,7 +109,7 @@ def plan_patterns(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[in
 
 def _encode(capacity: int, end: int, layout):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, 1 << 20):  # arrays of its letters and ids take many times a text's room
             ids, bounds = encoder(layout.value).encode(batch.column(1))
             stops = bounds[1:]
             ids = np.insert(ids, stops, np.uint32(end)).astype("<u4")
@@ -122,9 +122,9 @@ def _encode(capacity: int, end: int, layout):
             start = np.where(piece == 0, 0, first[row] + (piece - 1) * capacity)
             cuts = np.concatenate([[0], np.cumsum(length)])
             # A few pieces at a time: the ids take more room than the texts.
-            for low in range(0, len(row), 4096):
-                part = slice(low, low + 4096)
-                high = min(low + 4096, len(row))
+            for low in range(0, len(row), 1024):
+                part = slice(low, low + 1024)
+                high = min(low + 1024, len(row))
                 offsets = ((cuts[low:high + 1] - cuts[low]) * 4).astype(np.int32)
                 values = pa.Array.from_buffers(pa.binary(), high - low, [
                     None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(ids[cuts[low]:cuts[high]]))])
@@ -164,25 +164,23 @@ def _places(plan: list[tuple[int, tuple[int, ...]]]) -> pa.Table:
             offset += each * length
         sequence += times
     names = ["length", "first", "stop", "each", "sequence", "offset"]
-    return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(names, zip(*rows) if rows else [[]] * 6)})
+    table = pa.table({n: pa.array(c, pa.int64()) for n, c in zip(names, zip(*rows) if rows else [[]] * 6)})
+    return table.sort_by([("length", "ascending"), ("first", "ascending")])
 
 
 def _assign(places):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {c: places.value[c].to_numpy() for c in places.value.column_names}
-        order = np.lexsort((table["first"], table["length"]))
-        length, first, each, sequence, offset = (table[c][order] for c in ("length", "first", "each", "sequence", "offset"))
+    """Pandas UDF: the place of the piece with a number among those of its length."""
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(size: pd.Series, number: pd.Series) -> pd.DataFrame:
+        length, first, each, sequence, offset = (
+            places.value[c].to_numpy() for c in ("length", "first", "each", "sequence", "offset"))
+        size, number = size.to_numpy(), number.to_numpy()
         top = np.int64(1) << np.int64(44)
-        for batch in batches:
-            names = batch.schema.names
-            size, number = (batch.column(names.index(c)).to_numpy() for c in ("length", "number"))
-            at = np.searchsorted(length * top + first, size * top + number, "right") - 1
-            within = number - first[at]
-            yield pa.record_batch({
-                **{n: batch.column(i) for i, n in enumerate(names) if n != "number"},
-                "sequence_id": sequence[at] + within // each[at],
-                "offset": offset[at] + within % each[at] * size})
-    return run
+        at = np.searchsorted(length * top + first, size * top + number, "right") - 1
+        within = number - first[at]
+        return pd.DataFrame({"sequence_id": sequence[at] + within // each[at], "offset": offset[at] + within % each[at] * size})
+
+    return place
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -212,5 +210,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     numbered = rest.withColumn("_rank", F.row_number().over(within)).join(
         F.broadcast(starts.select("length", "_group", "_before")), ["length", "_group"])
     numbered = numbered.withColumn("number", F.col("_before") + F.col("_rank") - 1).drop("_before", "_rank", "_group")
-    schema = StructType([f for f in numbered.schema if f.name != "number"]).add("sequence_id", "long").add("offset", "long")
-    return full.unionByName(numbered.mapInArrow(_assign(places), schema)).select("row.*", "sequence_id", "offset")
+    # Only lengths and numbers go to Python; the rows, which may hold all token ids, stay where they are.
+    placed = numbered.withColumn("_place", _assign(places)("length", "number")).select("row", "length", "_place.*")
+    return full.unionByName(placed).select("row.*", "sequence_id", "offset")
