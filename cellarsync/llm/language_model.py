@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.llm import text_arrays as T
-from cellarsync.session import discard, materialize, release_shuffles, ship_package
+from cellarsync.session import materialize, release_shuffles, ship_package
 
 BUCKETS = 24  # of the context's count
 STEPS = 8  # per power of ten, to which probabilities are rounded while weights are learned
@@ -58,26 +58,36 @@ def _widen(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
-def _chunks(ranges: int):
+def _chunks(most_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.random.default_rng()
-        cuts = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-        for batch in T.slices(batches, 2, max(CHUNK_BYTES, ranges * PART_BYTES)):
-            keys, words, pairs, bounds = _grams(batch.column(2))
-            learned = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(bounds))
-            times = np.bincount(words[learned], minlength=len(keys)) + np.bincount(pairs[learned], minlength=len(keys))
+        for batch in T.slices(batches, 2, most_bytes):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(batch)
+            yield pa.record_batch({"chunk": [int(names.integers(1 << 62))], "texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+    return run
+
+
+def _rows(texts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
+
+
+def _parts(ranges: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chunk's distinct keys and how often training texts hold them, cut into ranges."""
+        cuts = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+        for chunk, texts in ((c, t) for batch in batches for c, t in zip(*batch.columns)):
+            rows = _rows(texts)
+            keys, words, pairs, bounds = _grams(rows.column(2))
+            learned = np.repeat(rows.column(1).to_numpy(zero_copy_only=False), np.diff(bounds))
+            times = np.bincount(words[learned], minlength=len(keys)) + np.bincount(pairs[learned], minlength=len(keys))
             edge = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
             parts = [(r, a, b) for r, (a, b) in enumerate(zip(edge, edge[1:])) if b > a]
-            chunk = int(names.integers(1 << 62))
             yield pa.record_batch({
-                "chunk": [chunk] * (len(parts) + 1), "part": [-1, *(r for r, _, _ in parts)],
-                "n": [batch.num_rows, *(b - a for _, a, b in parts)],
-                "keys": pa.array([None, *(_squeeze(keys[a:b]) for _, a, b in parts)], pa.binary()),
-                "times": pa.array([None, *(_squeeze(times[a:b].astype(np.uint64)) for _, a, b in parts)], pa.binary()),
-                "texts": pa.array([sink.getvalue().to_pybytes(), *[None] * len(parts)], pa.binary())})
+                "chunk": [chunk.as_py()] * len(parts), "part": [r for r, _, _ in parts], "n": [b - a for _, a, b in parts],
+                "keys": pa.array([_squeeze(keys[a:b]) for _, a, b in parts], pa.binary()),
+                "times": pa.array([_squeeze(times[a:b].astype(np.uint64)) for _, a, b in parts], pa.binary())})
     return run
 
 
@@ -100,7 +110,7 @@ def _total(table: pa.Table) -> pa.Table:
 def _met(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's rows and, for each token, the counts of its word, its pair and the word before; the texts' bounds."""
     table = table.sort_by("part")
-    rows = pa.ipc.open_stream(table["texts"][0].as_py()).read_next_batch()
+    rows = _rows(table["texts"][0])
     totals = np.concatenate([_widen(t, n) for t, n in zip(table["totals"].to_pylist()[1:], table["n"].to_pylist()[1:])])
     keys, words, pairs, bounds = _grams(rows.column(2))
     totals = totals.astype(np.int64)
@@ -170,17 +180,16 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     chosen = docs.select(F.col(id).cast("long").alias("row_id"), F.coalesce(train, F.lit(False)).alias("train"),
                          F.col(text).cast("string").alias("text"))
     ranges = max(64, (chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES)
-    written = materialize(chosen.mapInArrow(_chunks(ranges), (
-        "chunk long, part long, n long, keys binary, times binary, texts binary")), "chunks")
-    totals = materialize(written.where("part >= 0").select("chunk", "part", "n", "keys", "times").groupBy("part").applyInArrow(
+    # Keys take up more room than all else, so they are never written, only shuffled.
+    chunks = materialize(chosen.mapInArrow(_chunks(max(CHUNK_BYTES, ranges * PART_BYTES)), "chunk long, texts binary"), "chunks")
+    parts = chunks.mapInArrow(_parts(ranges), "chunk long, part long, n long, keys binary, times binary")
+    totals = materialize(parts.groupBy("part").applyInArrow(
         _total, "chunk long, part long, n long, totals binary, words long, tokens long"), "totals")
-    # The texts alone are needed from here on; keys take up more room than all else.
-    chunks = materialize(written.where("part = -1").select("chunk", "part", "n", "texts"), "chunk-texts")
-    discard(written)
     release_shuffles(docs.sparkSession)
     words, tokens = totals.where("chunk = -1").agg(F.sum("words"), F.sum("tokens")).first()
     words, tokens = words or 0, tokens or 0
-    both = chunks.select("chunk", "part", "n", "texts", F.lit(None).cast("binary").alias("totals")).unionByName(
+    both = chunks.select("chunk", F.lit(-1).cast("long").alias("part"), F.lit(0).cast("long").alias("n"), "texts",
+                         F.lit(None).cast("binary").alias("totals")).unionByName(
         totals.where("chunk >= 0").select("chunk", "part", "n", F.lit(None).cast("binary").alias("texts"), "totals"))
     cells = both.groupBy("chunk").applyInArrow(_held_out(tokens), "bucket long, single long, double long, n long")
     cells = cells.groupBy("bucket", "single", "double").agg(F.sum("n").alias("n")).toPandas()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -84,6 +85,22 @@ def test_weights_come_from_all_training_texts(spark, monkeypatch):
     assert learned == [first[0][3]] * 2 == [300 * 41] * 2
 
 
+def test_little_is_written_beside_the_texts(spark, monkeypatch):
+    """Keys of words and pairs take more room than the texts; what is written holds texts and counts alone."""
+    written = []
+    write = language_model.materialize
+
+    def measured(table, name):
+        done = write(table, name)
+        written.append(sum(os.path.getsize(f.removeprefix("file://")) for f in done.inputFiles()))
+        return done
+
+    monkeypatch.setattr(language_model, "materialize", measured)
+    docs = spark.createDataFrame([(i, sentence(i)) for i in range(4000)], "doc_id long, text string").repartition(2)
+    assert score_texts(docs, F.col("doc_id") % 4 != 0).count() == 4000
+    assert sum(written) < docs.agg(F.sum(F.length("text"))).first()[0]
+
+
 def test_model_beats_single_words_on_held_out_documents(spark, sf001):
     base, score = queries.document_likelihood(spark, sf001).where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert score > 0.95 * base
