@@ -7,10 +7,11 @@ changed copies of one text that is the text itself, so that about n comparisons
 
 Two like items may still meet only in slots with other centres.  Such slots show
 by holding more than one component.  Only in these, and only between components, are all
-sketches compared, all with all however many a slot holds.  What may be linked by its sketch
-is gathered in clusters and compared on full sets.  Slots and clusters are cut into cells of
-bounded size for that; no table ever has a row per pair.  This stays in proportion to the number
-of items unless very many are nearly alike and yet not linked.
+sketches compared, all with all however many a slot holds; slots with mostly the same items
+are compared as one.  What may be linked by its sketch is gathered in clusters and compared
+on full sets.  Slots and clusters are cut into cells of bounded size for that; no table ever
+has a row per pair.  This stays in proportion to the number of items unless very many are
+nearly alike and yet not linked.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from cellarsync.llm.linking import compared_cells, first_connected
 from cellarsync.operators.graph import connected_components
 from cellarsync.session import discard, materialize
 
-CELL = 512  # items in each of the two parts that are compared at a time
+CELL = 1024  # items in each of the two parts that are compared at a time
+BIN = 1 << 13  # items of small clusters that a task's group holds, about
 SHINGLES = 1 << 20  # of all items in such a part, about
 BEST = 2  # centres that an item is held against before its slots are looked at
 
@@ -130,6 +132,21 @@ def _link(least_equal: int, percent: int):
     return run
 
 
+def joined_slots(members: DataFrame, slots: DataFrame) -> DataFrame:
+    """(id, cluster) such that all items that share a slot share a cluster.
+
+    Nearly alike items meet again in most of their slots.  ``slots`` (key, low, n) with the same first
+    component ``low`` therefore become one cluster, unless comparing them one by one takes fewer comparisons.
+    ``members`` has id, key and low.
+    """
+    apart = slots.groupBy("low").agg(F.sum(F.col("n") * F.col("n")).alias("apart"))
+    together = members.groupBy("low").agg(F.count_distinct("id").alias("n"))
+    joined = together.join(apart, "low").select("low", (F.col("n") * F.col("n") <= F.col("apart")).alias("joined"))
+    named = slots.join(joined, "low").select("key", F.when(F.col("joined"), F.col("low")).otherwise(F.col("key")).alias("cluster"))
+    # By slot, as a single component may be the first one of most members.
+    return members.join(named, "key").select("id", "cluster").distinct()
+
+
 def open_slots(items: DataFrame, merged: DataFrame, least_equal: int, percent: int) -> DataFrame:
     """(id, root) of items that may be linked with an item of another component; rows that share a root belong together.
 
@@ -138,13 +155,14 @@ def open_slots(items: DataFrame, merged: DataFrame, least_equal: int, percent: i
     named = materialize(items.join(merged, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"), "keys"), "named")
     rows = named.select("id", "component", F.explode("keys").alias("key"))
-    slots = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    slots = materialize(slots.where("low != high").select("key"), "open-slots")
-    members = materialize(rows.join(slots, "key").select("id", F.col("key").alias("cluster"), F.lit(1).alias("weight")), "slot-members")
-    cells = compared_cells(members, CELL, 1 << 15)
+    slots = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    slots = materialize(slots.where("low != high").select("key", "low", "n"), "open-slots")
+    members = materialize(rows.join(slots, "key").select("id", "key", "low"), "slot-members")
+    clusters = materialize(joined_slots(members, slots), "slot-clusters")
+    cells = compared_cells(clusters.withColumn("weight", F.lit(1)), CELL, BIN)
     cells = cells.join(named.select("id", "component"), "id").join(items.select("id", "size", "marks"), "id")
     found = materialize(cells.groupBy("bin").applyInArrow(_gather(least_equal, percent), "id long, root long").distinct(), "open-items")
-    discard(named, slots, members)
+    discard(named, slots, members, clusters)
     return found
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cellarsync.llm.merging import open_slots
+from cellarsync.llm.merging import joined_slots, open_slots
 from cellarsync.llm.minhash import drop_near_duplicates, near_duplicates
 from cellarsync.llm.vector_dedup import near_vectors
 from conftest import data_root
@@ -95,6 +95,22 @@ def test_like_items_meet_in_a_slot_of_any_size(spark):
     assert {r.id for r in found.collect()} == {20, 700}
 
 
+def test_slots_with_the_same_items_are_compared_once(spark):
+    """Of 300 items, two thirds meet in each of 20 slots; 20 other slots have one item in common and no other."""
+    held = [(i, key, 0) for key in range(20) for i in range(300) if (i + key) % 3]
+    held += [(i, key, 1000) for key in range(100, 120) for i in (1000, 2 * key + 1001, 2 * key + 1002)]
+    members = spark.createDataFrame(held, "id long, key long, low long")
+    found = joined_slots(members, members.groupBy("key", "low").count().withColumnRenamed("count", "n")).collect()
+    assert len(found) == len(set(found)) == 300 + 60
+    clusters = {}
+    for r in found:
+        clusters.setdefault(r.cluster, set()).add(r.id)
+    assert sorted(map(len, clusters.values())) == [3] * 20 + [300]
+    for key in {k for _, k, _ in held}:  # whoever shares a slot is still compared
+        slot = {i for i, k, _ in held if k == key}
+        assert any(slot <= c for c in clusters.values())
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
